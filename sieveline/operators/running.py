@@ -5,7 +5,11 @@ which breaks down when one group (one model's test scores, one hot service, one
 log file) holds a large share of the rows. Here the rows are range-partitioned
 on (group, order) instead, so a big group is spread over many tasks:
 
-1. ``repartitionByRange`` over the group and order columns;
+1. ``repartitionByRange`` over the group and order columns, with each row's
+   slice (partition) number written into a reliable checkpoint in the shared
+   folder. Range bounds come from sampling, so the slice numbers must be
+   materialised once; two independent evaluations could sample different
+   bounds and disagree;
 2. a running sum inside each (group, partition) slice;
 3. per-slice totals, a small table with at most one row per slice, turned into
    offsets by a window over the slices of each group;
@@ -20,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieveline.functions.columns import null_safe_join_condition
+from sieveline.session import checkpoint
 
 _PID = "__slice"
 
