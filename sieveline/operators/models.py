@@ -1,46 +1,95 @@
 """Linear SVM, logistic regression and multinomial Naive Bayes on scalar feature columns.
 
 Training data is a DataFrame with one double column per feature and a 0/1
-label. Every fit is a sequence of grouped aggregates that return a handful of
-numbers (gradients, Hessian entries, per-class sums) to the driver; rows never
-leave the executors. Several models over different feature subsets (for
-example the top k features for a range of k) are advanced together, so one
-pass over the data serves all of them.
+label. Every fit is a sequence of distributed passes that return a vector of
+sums (gradients, Hessian entries, per-class sums) whose length depends only on
+the number of features; rows never leave the executors. Several models over
+different feature subsets (for example the top k features for a range of k)
+are advanced together, so one pass over the data serves all of them.
+
+The SVM and logistic passes evaluate each Arrow batch with NumPy inside the
+task (``mapInPandas``), emit one partial vector per partition as (index, value)
+rows and let Spark sum them with a grouped aggregate. Written as SQL
+aggregates, a sweep over 19 feature counts needs hundreds of sum expressions
+per pass whose literals change every step, and planning and compiling them
+costs far more than the arithmetic.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieveline.functions.columns import dot
 
-# Above this many aggregate expressions one pass is split into several jobs.
-AGGREGATES_PER_PASS = 1200
 
+def distributed_sums(
+    train: DataFrame,
+    features: Sequence[str],
+    kernel: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    size: int,
+    label_col: str = "label",
+) -> np.ndarray:
+    """Sum ``kernel(X, y)`` over all Arrow batches of ``train``.
+
+    ``kernel`` maps a batch's feature matrix and label vector to a vector of
+    ``size`` partial sums. Each task adds up its batches and emits ``size``
+    (partition, index, value) rows; a grouped aggregate adds the partitions'
+    values per index in partition order, and only the ``size`` totals reach
+    the driver.
+    """
+    features = list(features)
 
-def _signed(label_col: str) -> Column:
-    return F.lit(2.0) * F.col(label_col) - F.lit(1.0)
+    def per_partition(batches):
+        acc = np.zeros(size)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = pdf[features].to_numpy(dtype=float)
+            y = pdf[label_col].to_numpy(dtype=float)
+            acc += kernel(x, y)
+        part = TaskContext.get().partitionId()
+        yield pd.DataFrame({"part": np.full(size, part, dtype=np.int64), "i": np.arange(size, dtype=np.int64), "v": acc})
+
+    partial = train.select(label_col, *features).mapInPandas(per_partition, "part long, i long, v double")
+    # partials are added in partition order, so repeated fits give identical weights
+    ordered = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("part", "v"))), F.lit(0.0), lambda acc, x: acc + x["v"]
+    )
+    out = np.zeros(size)
+    for r in partial.groupBy("i").agg(ordered.alias("v")).collect():
+        out[int(r["i"])] = float(r["v"])
+    return out
 
 
-def _run_aggregates(df: DataFrame, exprs: dict[str, Column]) -> dict[str, float]:
-    """Evaluate named aggregate expressions, splitting very wide passes into chunks."""
-    names = list(exprs)
-    out: dict[str, float] = {}
-    for i in range(0, len(names), AGGREGATES_PER_PASS):
-        chunk = names[i : i + AGGREGATES_PER_PASS]
-        row = df.agg(*[exprs[n].alias(n) for n in chunk]).collect()[0]
-        for n in chunk:
-            v = row[n]
-            out[n] = 0.0 if v is None else float(v)
+def _ordered_dot(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Row-wise dot product summed feature by feature, in feature order."""
+    out = np.zeros(x.shape[0])
+    for j in range(x.shape[1]):
+        out = out + x[:, j] * w[j]
     return out
 
 
+def _index(features: Sequence[str], all_features: Sequence[str]) -> np.ndarray:
+    pos = {c: i for i, c in enumerate(all_features)}
+    return np.asarray([pos[c] for c in features], dtype=np.int64)
+
+
+def _union(feature_sets: Mapping[object, Sequence[str]]) -> list[str]:
+    seen: dict[str, None] = {}
+    for cols in feature_sets.values():
+        for c in cols:
+            seen.setdefault(c, None)
+    return list(seen)
+
+
 # ---------------------------------------------------------------------------
 # Linear SVM: full-batch sub-gradient descent on the hinge loss with L2 penalty
 # ---------------------------------------------------------------------------
@@ -68,39 +117,55 @@ def fit_linear_svm(
     g = mean(-s*x where s*(w.x) < 1, else 0) and w <- w*(1 - step*reg/sqrt(t)) - step*g/sqrt(t).
     From t = 2 a model stops once ||w_new - w|| < tol * max(||w_new||, 1).
     """
-    s = _signed(label_col)
     fits = {key: SvmFit(list(cols), [0.0] * len(cols)) for key, cols in feature_sets.items()}
-    active = {key for key, f in fits.items() if f.features}
-    n_rows = None
+    active = [key for key, f in fits.items() if f.features]
+    columns = _union(feature_sets)
+    if not active:
+        return fits
+    train = train.select(label_col, *columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _svm_steps(train, fits, active, columns, label_col, max_steps, reg, step_size, tol)
+    finally:
+        train.unpersist()
+    return fits
+
+
+def _svm_steps(train, fits, active, columns, label_col, max_steps, reg, step_size, tol) -> None:
+    n_rows = float(train.count())
     for t in range(1, max_steps + 1):
         if not active:
             break
-        exprs: dict[str, Column] = {}
-        if n_rows is None:
-            exprs["__n"] = F.count(F.lit(1))
-        keys = sorted(active, key=str)
-        for ki, key in enumerate(keys):
-            f = fits[key]
-            violated = s * dot(f.features, f.weights) < F.lit(1.0)
-            for j, c in enumerate(f.features):
-                exprs[f"g{ki}_{j}"] = F.sum(F.when(violated, -s * F.col(c)).otherwise(F.lit(0.0)))
-        sums = _run_aggregates(train, exprs)
-        if n_rows is None:
-            n_rows = sums.pop("__n")
+        plan = [(key, _index(fits[key].features, columns), np.asarray(fits[key].weights)) for key in active]
+        size = sum(len(idx) for _, idx, _ in plan)
+
+        def kernel(x, y, plan=plan, size=size):
+            s = 2.0 * y - 1.0
+            out = np.empty(size)
+            off = 0
+            for _, idx, w in plan:
+                xk = x[:, idx]
+                violated = (s * _ordered_dot(xk, w)) < 1.0
+                out[off : off + len(idx)] = -(s * violated) @ xk
+                off += len(idx)
+            return out
+
+        sums = distributed_sums(train, columns, kernel, size, label_col)
         scale = step_size / math.sqrt(t)
-        for ki, key in enumerate(keys):
-            f = fits[key]
-            w = np.asarray(f.weights, dtype=float)
-            g = np.asarray([sums[f"g{ki}_{j}"] for j in range(len(f.features))]) / max(n_rows, 1.0)
+        off = 0
+        still = []
+        for key, idx, w in plan:
+            g = sums[off : off + len(idx)] / max(n_rows, 1.0)
+            off += len(idx)
             w_new = w * (1.0 - scale * reg) - scale * g
             delta = float(np.linalg.norm(w_new - w))
             norm = float(np.linalg.norm(w_new))
             stopped = t >= 2 and delta < tol * max(norm, 1.0)
+            f = fits[key]
             f.weights = [float(v) for v in w_new]
             f.trace.append({"step": t, "weight_norm": norm, "delta_norm": delta, "stopped": stopped})
-            if stopped:
-                active.discard(key)
-    return fits
+            if not stopped:
+                still.append(key)
+        active = still
 
 
 # ---------------------------------------------------------------------------
@@ -117,12 +182,6 @@ class LogisticFit:
     log_likelihood: float = float("nan")
 
 
-def _log_sigmoid_terms(z: Column, label_col: str) -> Column:
-    # label*z - ln(1 + e^z), written to avoid overflow for large |z|
-    softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    return F.col(label_col) * z - softplus
-
-
 def fit_logistic(
     train: DataFrame,
     feature_sets: Mapping[object, Sequence[str]],
@@ -132,70 +191,94 @@ def fit_logistic(
 ) -> dict[object, LogisticFit]:
     """Maximise sum(label*(w.x) - ln(1 + e^(w.x))) for each feature set.
 
-    Each Newton iteration needs the gradient, the Hessian and the log-likelihood
-    at the current weights: one aggregate pass for all models still running
-    (split into several jobs when the pass would be very wide). A step that does
-    not raise the likelihood is halved. Singular Hessians (for example an
-    all-zero feature) are solved in the least-squares sense, leaving such
-    coefficients at 0.
+    Each Newton iteration needs the log-likelihood, gradient and Hessian at the
+    current weights: one distributed pass for all models still running. A step
+    that lowers the likelihood is halved and re-evaluated. Singular Hessians
+    (for example an all-zero feature) are solved in the least-squares sense,
+    leaving such coefficients at 0.
     """
     fits = {key: LogisticFit(list(cols), [0.0] * len(cols)) for key, cols in feature_sets.items()}
-    active = {key for key, f in fits.items() if f.features}
-    # pending trial step per model: (base weights, base ll, direction, step length)
+    active = [key for key, f in fits.items() if f.features]
+    columns = _union(feature_sets)
+    if not active:
+        return fits
+    train = train.select(label_col, *columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _newton_steps(train, fits, active, columns, label_col, max_iter, tol)
+    finally:
+        train.unpersist()
+    return fits
+
+
+def _newton_steps(train, fits, active, columns, label_col, max_iter, tol) -> None:
     pending: dict[object, tuple] = {}
+    n_rows = float(train.count())
     for _ in range(max_iter * 4):
         if not active:
             break
-        keys = sorted(active, key=str)
-        exprs: dict[str, Column] = {}
-        for ki, key in enumerate(keys):
+        plan = [(key, _index(fits[key].features, columns), np.asarray(fits[key].coefficients)) for key in active]
+        size = sum(1 + len(idx) + len(idx) ** 2 for _, idx, _ in plan)
+
+        def kernel(x, y, plan=plan, size=size):
+            out = np.empty(size)
+            off = 0
+            for _, idx, w in plan:
+                d = len(idx)
+                xk = x[:, idx]
+                z = xk @ w
+                p = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
+                out[off] = float(np.sum(y * z - np.logaddexp(0.0, z)))
+                out[off + 1 : off + 1 + d] = (y - p) @ xk
+                out[off + 1 + d : off + 1 + d + d * d] = (xk.T @ (xk * (p * (1.0 - p))[:, None])).ravel()
+                off += 1 + d + d * d
+            return out
+
+        sums = distributed_sums(train, columns, kernel, size, label_col)
+        off = 0
+        still = []
+        for key, idx, w in plan:
+            d = len(idx)
+            ll = sums[off]
+            g = sums[off + 1 : off + 1 + d]
+            h = sums[off + 1 + d : off + 1 + d + d * d].reshape(d, d)
+            off += 1 + d + d * d
             f = fits[key]
-            z = dot(f.features, f.coefficients)
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-            r = F.col(label_col) - p
-            v = p * (F.lit(1.0) - p)
-            exprs[f"ll{ki}"] = F.sum(_log_sigmoid_terms(z, label_col))
-            for a, ca in enumerate(f.features):
-                exprs[f"g{ki}_{a}"] = F.sum(r * F.col(ca))
-                for b in range(a, len(f.features)):
-                    exprs[f"h{ki}_{a}_{b}"] = F.sum(v * F.col(ca) * F.col(f.features[b]))
-        sums = _run_aggregates(train, exprs)
-        for ki, key in enumerate(keys):
-            f = fits[key]
-            d = len(f.features)
-            ll = sums[f"ll{ki}"]
-            w = np.asarray(f.coefficients, dtype=float)
             if key in pending:
                 base_w, base_ll, direction, length = pending.pop(key)
-                if not (ll >= base_ll - 1e-12 * max(1.0, abs(base_ll))) and length > 1e-8:
+                worse = not (ll >= base_ll - 1e-12 * max(1.0, abs(base_ll)))
+                if worse and length > 1e-8:
                     # the trial step lowered the likelihood: halve it and try again
                     length /= 2.0
                     f.coefficients = list(base_w + length * direction)
                     pending[key] = (base_w, base_ll, direction, length)
+                    still.append(key)
                     continue
-                if not (ll >= base_ll - 1e-12 * max(1.0, abs(base_ll))):
+                if worse:
                     f.coefficients = list(base_w)
                     f.converged = True
-                    active.discard(key)
                     continue
-            g = np.asarray([sums[f"g{ki}_{a}"] for a in range(d)])
-            h = np.zeros((d, d))
-            for a in range(d):
-                for b in range(a, d):
-                    h[a, b] = h[b, a] = sums[f"h{ki}_{a}_{b}"]
-            f.log_likelihood = ll
+            previous = f.log_likelihood
+            f.log_likelihood = float(ll)
+            if ll > -1e-9 * max(n_rows, 1.0):
+                # the classes are separated: no finite maximiser, the weights only grow
+                continue
+            if previous == previous and abs(ll - previous) <= 1e-13 * max(1.0, abs(ll)):
+                # the objective no longer moves
+                f.converged = True
+                continue
             direction = np.linalg.lstsq(h, g, rcond=1e-12)[0]
             f.iterations += 1
-            change = float(np.max(np.abs(direction) / np.maximum(np.abs(w), 1.0))) if d else 0.0
-            if change < tol or f.iterations >= max_iter or not np.all(np.isfinite(direction)):
-                f.converged = change < tol
-                if np.all(np.isfinite(direction)) and change < 1e-3:
+            finite = bool(np.all(np.isfinite(direction)))
+            change = float(np.max(np.abs(direction) / np.maximum(np.abs(w), 1.0))) if (d and finite) else 0.0
+            if not finite or change < tol or f.iterations >= max_iter:
+                f.converged = finite and change < tol
+                if finite and change < 1e-3:
                     f.coefficients = list(w + direction)
-                active.discard(key)
                 continue
             f.coefficients = list(w + direction)
             pending[key] = (w, ll, direction, 1.0)
-    return fits
+            still.append(key)
+        active = still
 
 
 # ---------------------------------------------------------------------------
@@ -281,3 +364,90 @@ def svm_margin(fit: SvmFit) -> Column:
 
 def logistic_probability(fit: LogisticFit) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-dot(fit.features, fit.coefficients)))
+
+
+# ---------------------------------------------------------------------------
+# Scoring many fitted models in one pass
+# ---------------------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class ScoreSpec:
+    """One fitted model to apply: a linear margin, a logistic probability or Naive Bayes.
+
+    ``kind`` is 'margin', 'probability', 'bayes_class' or 'bayes_posterior';
+    ``params`` holds the weights, or (prior_0, theta_0, prior_1, theta_1) for
+    Naive Bayes.
+    """
+
+    model: str
+    k: int
+    kind: str
+    features: tuple[str, ...]
+    params: tuple
+
+
+def svm_spec(model: str, k: int, fit: SvmFit) -> ScoreSpec:
+    return ScoreSpec(model, k, "margin", tuple(fit.features), tuple(fit.weights))
+
+
+def logistic_spec(model: str, k: int, fit: LogisticFit) -> ScoreSpec:
+    return ScoreSpec(model, k, "probability", tuple(fit.features), tuple(fit.coefficients))
+
+
+def bayes_spec(model: str, k: int, nb: "NaiveBayesModel", posterior: bool = False) -> ScoreSpec:
+    params = (nb.prior_log[0.0], tuple(nb.theta_log[0.0]), nb.prior_log[1.0], tuple(nb.theta_log[1.0]))
+    return ScoreSpec(model, k, "bayes_posterior" if posterior else "bayes_class", tuple(nb.features), params)
+
+
+SCORED_SCHEMA = "model string, k int, label double, score double, prediction double"
+
+
+def score_many(df: DataFrame, specs: Sequence[ScoreSpec], label_col: str = "label") -> DataFrame:
+    """(model, k, label, score, prediction) for every row of ``df`` and every spec.
+
+    All specs are evaluated per Arrow batch with NumPy in one pass over the
+    rows. Hard predictions: margin > 0, probability > 0.5, and for Naive Bayes
+    the class with the larger joint log-probability (ties to 0). A negative
+    feature value given to Naive Bayes is an error.
+    """
+    specs = list(specs)
+    columns = _union({i: s.features for i, s in enumerate(specs)})
+    plan = [(s, _index(s.features, columns)) for s in specs]
+
+    def per_partition(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = pdf[columns].to_numpy(dtype=float)
+            y = pdf[label_col].to_numpy(dtype=float)
+            parts = []
+            for spec, idx in plan:
+                xk = x[:, idx]
+                if spec.kind == "margin":
+                    score = _ordered_dot(xk, np.asarray(spec.params))
+                    pred = (score > 0).astype(float)
+                elif spec.kind == "probability":
+                    z = xk @ np.asarray(spec.params)
+                    score = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
+                    pred = (score > 0.5).astype(float)
+                else:
+                    if np.any(xk < 0):
+                        raise ValueError("Naive Bayes needs non-negative feature values")
+                    p0, t0, p1, t1 = spec.params
+                    a0 = p0 + xk @ np.asarray(t0)
+                    a1 = p1 + xk @ np.asarray(t1)
+                    pred = (a1 > a0).astype(float)
+                    if spec.kind == "bayes_class":
+                        score = pred
+                    else:
+                        score = 1.0 / (1.0 + np.exp(np.clip(a0 - a1, -700.0, 700.0)))
+                parts.append(
+                    pd.DataFrame(
+                        {"model": spec.model, "k": np.full(len(y), spec.k, dtype=np.int32), "label": y,
+                         "score": score, "prediction": pred}
+                    )
+                )
+            yield pd.concat(parts, ignore_index=True)
+
+    return df.select(label_col, *columns).mapInPandas(per_partition, SCORED_SCHEMA)

@@ -271,3 +271,205 @@ def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def f_measure_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 at every distinct threshold of the low-variance rule."""
     return curve_points(_low_variance_scores(spark, data_dir)).select("threshold", "f1")
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------------------
+# Independent statements of what some of the jobs above return, used by the tests.
+
+_KEYED_TRAIN = "(('0x' || substr(md5('11:' || reading_id), 1, 8))::BIGINT < 0.6 * 4294967296)"
+
+SEEDED_SPLIT_SQL = f"""
+SELECT reading_id, {_KEYED_TRAIN} AS is_train FROM banknote_readings
+"""
+
+SPLIT_BALANCE_SQL = f"""
+SELECT {_KEYED_TRAIN} AS is_train, class, count(*) AS rows FROM banknote_readings GROUP BY 1, 2
+"""
+
+_KEPT = f"""
+kept AS (
+  SELECT reading_id, {_KEYED_TRAIN} AS is_train, class AS label, variance, skewness, curtosis, entropy
+  FROM banknote_readings
+  WHERE variance IS NOT NULL AND skewness IS NOT NULL AND curtosis IS NOT NULL AND entropy IS NOT NULL)
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH {_KEPT},
+s AS (SELECT stddev_samp(variance) AS v, stddev_samp(skewness) AS s, stddev_samp(curtosis) AS c,
+             stddev_samp(entropy) AS e FROM kept WHERE is_train)
+SELECT reading_id, is_train,
+       CASE WHEN coalesce(s.v, 0) = 0 THEN 0.0 ELSE variance / s.v END AS variance,
+       CASE WHEN coalesce(s.s, 0) = 0 THEN 0.0 ELSE skewness / s.s END AS skewness,
+       CASE WHEN coalesce(s.c, 0) = 0 THEN 0.0 ELSE curtosis / s.c END AS curtosis,
+       CASE WHEN coalesce(s.e, 0) = 0 THEN 0.0 ELSE entropy / s.e END AS entropy
+FROM kept, s
+"""
+
+MINMAX_SCALE_SQL = f"""
+WITH {_KEPT},
+m AS (SELECT min(variance) AS v0, max(variance) AS v1, min(skewness) AS s0, max(skewness) AS s1,
+             min(curtosis) AS c0, max(curtosis) AS c1, min(entropy) AS e0, max(entropy) AS e1
+      FROM kept WHERE is_train)
+SELECT reading_id, is_train,
+       CASE WHEN v1 = v0 THEN 0.5 ELSE (variance - v0) / (v1 - v0) END AS variance,
+       CASE WHEN s1 = s0 THEN 0.5 ELSE (skewness - s0) / (s1 - s0) END AS skewness,
+       CASE WHEN c1 = c0 THEN 0.5 ELSE (curtosis - c0) / (c1 - c0) END AS curtosis,
+       CASE WHEN e1 = e0 THEN 0.5 ELSE (entropy - e0) / (e1 - e0) END AS entropy
+FROM kept, m
+"""
+
+L1_NORMALIZE_SQL = f"""
+WITH {_KEPT},
+n AS (SELECT *, abs(variance) + abs(skewness) + abs(curtosis) + abs(entropy) AS norm FROM kept)
+SELECT reading_id,
+       CASE WHEN norm = 0 THEN 0.0 ELSE variance / norm END AS variance,
+       CASE WHEN norm = 0 THEN 0.0 ELSE skewness / norm END AS skewness,
+       CASE WHEN norm = 0 THEN 0.0 ELSE curtosis / norm END AS curtosis,
+       CASE WHEN norm = 0 THEN 0.0 ELSE entropy / norm END AS entropy
+FROM n
+"""
+
+LINF_NORMALIZE_SQL = f"""
+WITH {_KEPT},
+n AS (SELECT *, greatest(abs(variance), abs(skewness), abs(curtosis), abs(entropy)) AS norm FROM kept)
+SELECT reading_id,
+       CASE WHEN norm = 0 THEN 0.0 ELSE variance / norm END AS variance,
+       CASE WHEN norm = 0 THEN 0.0 ELSE skewness / norm END AS skewness,
+       CASE WHEN norm = 0 THEN 0.0 ELSE curtosis / norm END AS curtosis,
+       CASE WHEN norm = 0 THEN 0.0 ELSE entropy / norm END AS entropy
+FROM n
+"""
+
+_SCORES = """
+scores AS (
+  SELECT 'variance' AS feature, variance AS score, class AS y FROM banknote_readings WHERE variance IS NOT NULL
+  UNION ALL SELECT 'skewness', skewness, class FROM banknote_readings WHERE skewness IS NOT NULL
+  UNION ALL SELECT 'curtosis', curtosis, class FROM banknote_readings WHERE curtosis IS NOT NULL
+  UNION ALL SELECT 'entropy', entropy, class FROM banknote_readings WHERE entropy IS NOT NULL),
+d AS (SELECT feature, score, sum(y) AS pos, count(*) - sum(y) AS neg FROM scores GROUP BY 1, 2),
+c AS (
+  SELECT feature, score, pos, neg,
+         sum(pos) OVER (PARTITION BY feature ORDER BY score DESC) AS tp,
+         sum(neg) OVER (PARTITION BY feature ORDER BY score DESC) AS fp,
+         sum(pos) OVER (PARTITION BY feature) AS p,
+         sum(neg) OVER (PARTITION BY feature) AS n
+  FROM d)
+"""
+
+AREA_UNDER_ROC_SQL = f"""
+WITH {_SCORES}
+SELECT feature,
+       CASE WHEN max(n) = 0 THEN 1.0 WHEN max(p) = 0 THEN 0.0
+            ELSE sum(neg / n * (tp + tp - pos) / (2.0 * p)) END AS auroc
+FROM c GROUP BY feature
+"""
+
+AREA_UNDER_PR_SQL = f"""
+WITH {_SCORES},
+t AS (
+  SELECT *, tp / (tp + fp) AS prec,
+         CASE WHEN tp - pos + fp - neg > 0 THEN (tp - pos) / (tp - pos + fp - neg) ELSE tp / (tp + fp) END AS prev
+  FROM c)
+SELECT feature,
+       CASE WHEN max(n) = 0 THEN 1.0 WHEN max(p) = 0 THEN 0.0
+            ELSE sum(pos / p * (prec + prev) / 2.0) END AS aupr
+FROM t GROUP BY feature
+"""
+
+_LOW_VARIANCE = """
+d AS (SELECT -variance AS threshold, sum(class) AS pos, count(*) - sum(class) AS neg
+      FROM banknote_readings WHERE variance IS NOT NULL GROUP BY 1),
+c AS (
+  SELECT threshold,
+         sum(pos) OVER (ORDER BY threshold DESC) AS tp, sum(neg) OVER (ORDER BY threshold DESC) AS fp,
+         sum(pos) OVER () AS p, sum(neg) OVER () AS n
+  FROM d)
+"""
+
+ROC_CURVE_POINTS_SQL = f"""
+WITH {_LOW_VARIANCE}
+SELECT threshold, tp::BIGINT AS tp, fp::BIGINT AS fp,
+       CASE WHEN p > 0 THEN tp / p END AS tpr, CASE WHEN n > 0 THEN fp / n END AS fpr
+FROM c
+"""
+
+PR_CURVE_POINTS_SQL = f"""
+WITH {_LOW_VARIANCE}
+SELECT threshold, CASE WHEN p > 0 THEN tp / p END AS recall, tp / (tp + fp) AS precision FROM c
+"""
+
+F_MEASURE_BY_THRESHOLD_SQL = f"""
+WITH {_LOW_VARIANCE},
+pr AS (SELECT threshold, p, tp / (tp + fp) AS pr, CASE WHEN p > 0 THEN tp / p END AS re FROM c)
+SELECT threshold, CASE WHEN p > 0 AND pr + re > 0 THEN 2 * pr * re / (pr + re) ELSE 0.0 END AS f1 FROM pr
+"""
+
+_SCALED = f"""
+{_KEPT},
+m AS (SELECT min(variance) AS v0, max(variance) AS v1, min(skewness) AS s0, max(skewness) AS s1,
+             min(curtosis) AS c0, max(curtosis) AS c1, min(entropy) AS e0, max(entropy) AS e1
+      FROM kept WHERE is_train),
+r AS (
+  SELECT reading_id, is_train, label,
+         CASE WHEN v1 = v0 THEN 0.5 ELSE (variance - v0) / (v1 - v0) END AS x1,
+         CASE WHEN s1 = s0 THEN 0.5 ELSE (skewness - s0) / (s1 - s0) END AS x2,
+         CASE WHEN c1 = c0 THEN 0.5 ELSE (curtosis - c0) / (c1 - c0) END AS x3,
+         CASE WHEN e1 = e0 THEN 0.5 ELSE (entropy - e0) / (e1 - e0) END AS x4
+  FROM kept, m),
+scaled AS (
+  SELECT reading_id, is_train, label,
+         CASE WHEN is_train THEN x1 ELSE least(greatest(x1, 0.0), 1.0) END AS x1,
+         CASE WHEN is_train THEN x2 ELSE least(greatest(x2, 0.0), 1.0) END AS x2,
+         CASE WHEN is_train THEN x3 ELSE least(greatest(x3, 0.0), 1.0) END AS x3,
+         CASE WHEN is_train THEN x4 ELSE least(greatest(x4, 0.0), 1.0) END AS x4
+  FROM r),
+sums AS (
+  SELECT label, count(*) AS n_c, sum(x1) AS s1, sum(x2) AS s2, sum(x3) AS s3, sum(x4) AS s4
+  FROM scaled WHERE is_train GROUP BY label),
+model AS (
+  SELECT label, ln((n_c + 1) / ((SELECT count(*) FROM scaled WHERE is_train) + 2)) AS prior_log,
+         ln((s1 + 1) / (s1 + s2 + s3 + s4 + 4)) AS t1, ln((s2 + 1) / (s1 + s2 + s3 + s4 + 4)) AS t2,
+         ln((s3 + 1) / (s1 + s2 + s3 + s4 + 4)) AS t3, ln((s4 + 1) / (s1 + s2 + s3 + s4 + 4)) AS t4
+  FROM sums)
+"""
+
+LABELED_VECTORS_SQL = f"""
+WITH {_SCALED}
+SELECT reading_id, is_train, label, [x1, x2, x3, x4] AS features FROM scaled
+"""
+
+NAIVE_BAYES_SQL = f"""
+WITH {_SCALED}
+SELECT label, 'variance' AS feature, 1 AS position, prior_log, t1 AS theta_log FROM model
+UNION ALL SELECT label, 'skewness', 2, prior_log, t2 FROM model
+UNION ALL SELECT label, 'curtosis', 3, prior_log, t3 FROM model
+UNION ALL SELECT label, 'entropy', 4, prior_log, t4 FROM model
+"""
+
+_JOINT = f"""
+WITH {_SCALED},
+joint AS (
+  SELECT s.reading_id, s.label,
+         m0.prior_log + m0.t1 * x1 + m0.t2 * x2 + m0.t3 * x3 + m0.t4 * x4 AS a0,
+         m1.prior_log + m1.t1 * x1 + m1.t2 * x2 + m1.t3 * x3 + m1.t4 * x4 AS a1
+  FROM scaled s, model m0, model m1
+  WHERE NOT s.is_train AND m0.label = 0 AND m1.label = 1)
+"""
+
+BAYES_HARD_PREDICTIONS_SQL = f"""
+{_JOINT}
+SELECT reading_id, label, CASE WHEN a1 > a0 THEN 1.0 ELSE 0.0 END AS prediction FROM joint
+"""
+
+BAYES_POSTERIOR_SCORES_SQL = f"""
+{_JOINT}
+SELECT reading_id, label, 1.0 / (1.0 + exp(a0 - a1)) AS posterior FROM joint
+"""
+
+ACCURACY_SQL = f"""
+{_JOINT}
+SELECT count(*) AS n_test,
+       count(*) FILTER (WHERE (CASE WHEN a1 > a0 THEN 1.0 ELSE 0.0 END) = label) AS correct,
+       count(*) FILTER (WHERE (CASE WHEN a1 > a0 THEN 1.0 ELSE 0.0 END) = label) / count(*) AS accuracy
+FROM joint
+"""

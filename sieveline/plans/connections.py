@@ -23,8 +23,8 @@ from sieveline.operators.chisquare import (
 )
 from sieveline.operators.features import CategoryCodes, category_counts, fit_category_codes
 from sieveline.operators.metrics import confusion_counts, curve_areas
-from sieveline.operators.models import fit_linear_svm, fit_logistic, naive_bayes_sums
-from sieveline.plans.experiment import feature_sets, score_long, sweep
+from sieveline.operators.models import bayes_spec, fit_linear_svm, fit_logistic, naive_bayes_sums, score_many
+from sieveline.plans.experiment import feature_sets, sweep
 from sieveline.plans.prepare import (
     PreparedSet,
     connection_features,
@@ -176,31 +176,36 @@ def unseen_test_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- feature profiles ----------------------------------------------------------
 
 
-def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features that take at most one distinct non-null value on train_full."""
-    net = load_netconn(spark, data_dir).where(_src(TRAIN_FULL))
-    feats = connection_features(net)
-    row = net.agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[F.count(c).alias(f"nn_{c}") for c in feats],
-        *[F.countDistinct(c).alias(f"nd_{c}") for c in feats],
-    )
-    stacked = row.select(
+def _long_values(net: DataFrame, feats: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """(keep..., feature, value) with every feature value as text (numbers via their exact string form)."""
+    types = dict(net.dtypes)
+    return net.select(
+        *keep,
         F.explode(
             F.array(
                 *[
                     F.struct(
                         F.lit(c).alias("feature"),
-                        F.col(f"nn_{c}").alias("non_null_rows"),
-                        (F.col("__n") - F.col(f"nn_{c}")).alias("null_rows"),
-                        F.col(f"nd_{c}").alias("distinct"),
+                        (F.col(c) if types[c] == "string" else F.col(c).cast("string")).alias("value"),
                     )
                     for c in feats
                 ]
             )
-        ).alias("s")
-    ).select("s.*")
-    return stacked.where(F.col("distinct") <= 1).select("feature", "non_null_rows", "null_rows")
+        ).alias("kv"),
+    ).select(*keep, "kv.feature", "kv.value")
+
+
+def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features that take at most one distinct non-null value on train_full."""
+    net = load_netconn(spark, data_dir).where(_src(TRAIN_FULL))
+    feats = connection_features(net)
+    per_value = _long_values(net, feats).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_feature = per_value.groupBy("feature").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("non_null_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_rows"),
+        F.count(F.col("value")).alias("distinct"),
+    )
+    return per_feature.where(F.col("distinct") <= 1).select("feature", "non_null_rows", "null_rows")
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,14 +243,17 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per feature and file."""
+    """HyperLogLog++ estimate of distinct non-null values per feature and file.
+
+    One sketch per (feature, file) over a long (feature, value) form, with
+    partial aggregation before the shuffle.
+    """
     net = load_netconn(spark, data_dir)
     feats = connection_features(net)
-    agg = net.groupBy("source").agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in feats])
-    return agg.select(
-        "source",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("approx_distinct")) for c in feats])).alias("s"),
-    ).select("s.feature", "source", "s.approx_distinct")
+    long = _long_values(net, feats, ("source",))
+    return long.groupBy("feature", "source").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")
+    )
 
 
 # --- chi-square ------------------------------------------------------------------
@@ -397,11 +405,8 @@ def kdd_bayes_posterior_sweep(spark: SparkSession, data_dir: str, ks=range(4, 41
     train = prep.train()
     sets = feature_sets(prep, list(ks), True, train)
     sums = naive_bayes_sums(train, prep.features)
-    entries = []
-    for k in ks:
-        m = sums.model(list(sets[k]))
-        entries.append(("bayes", k, m.posterior(), m.prediction()))
-    scored = score_long(prep.test(), entries)
+    specs = [bayes_spec("bayes", k, sums.model(list(sets[k])), posterior=True) for k in ks]
+    scored = score_many(prep.test(), specs)
     return curve_areas(scored, ["k"]).select(F.col("k").cast("int").alias("k"), "auroc", "aupr")
 
 
@@ -424,3 +429,125 @@ def connection_sweep(spark: SparkSession, data_dir: str, train_source: str, test
     prep = prepare_connections(net, _src(train_source), _src(test_source), "conn_id", code_rows=net.where(_src(train_source)))
     return sweep(prep, ks, with_chi)
 
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------------------
+# Independent statements of what some of the jobs above return, used by the tests.
+
+BINARIZE_LABEL_SQL = """
+SELECT conn_id, class, CASE WHEN class = 'normal' THEN 'normal' ELSE 'attack' END AS binary_class
+FROM netconn
+"""
+
+CLASS_VALUE_AUDIT_SQL = """
+WITH c AS (SELECT class, count(*) AS rows FROM netconn GROUP BY class),
+k AS (
+  SELECT class, rows,
+         CASE WHEN class = 'normal' THEN 'normal' ELSE 'attack' END AS binary_class,
+         regexp_replace(regexp_replace(lower(class), '^\\s+|\\s+$', '', 'g'), '\\.$', '') AS canonical
+  FROM c)
+SELECT class, rows, binary_class, canonical,
+       coalesce(canonical = 'normal' AND binary_class = 'attack', false) AS suspect
+FROM k
+"""
+
+CLASS_BALANCE_SQL = """
+WITH c AS (
+  SELECT source, count(*) AS rows, count(*) FILTER (WHERE class = 'normal') AS normal_rows
+  FROM netconn GROUP BY source)
+SELECT source, rows, normal_rows, rows - normal_rows AS attack_rows,
+       (rows - normal_rows) / rows AS attack_share,
+       CASE WHEN rows - normal_rows >= normal_rows THEN 'attack' ELSE 'normal' END AS majority
+FROM c
+"""
+
+LABEL_INDEX_SQL = """
+WITH c AS (
+  SELECT source, count(*) FILTER (WHERE class = 'normal') AS normal_rows,
+         count(*) FILTER (WHERE class IS DISTINCT FROM 'normal') AS attack_rows
+  FROM netconn GROUP BY source),
+u AS (
+  SELECT source, 'attack' AS binary_class, attack_rows AS rows,
+         CASE WHEN attack_rows >= normal_rows THEN 0 ELSE 1 END AS code FROM c
+  UNION ALL
+  SELECT source, 'normal', normal_rows, CASE WHEN attack_rows >= normal_rows THEN 1 ELSE 0 END FROM c)
+SELECT source, binary_class, rows, code::INTEGER AS code FROM u WHERE rows > 0
+"""
+
+SERVICE_ATTACK_RATES_SQL = """
+SELECT source, service, count(*) AS rows,
+       count(*) FILTER (WHERE class IS DISTINCT FROM 'normal') AS attack_rows,
+       count(*) FILTER (WHERE class IS DISTINCT FROM 'normal') / count(*) AS attack_share
+FROM netconn GROUP BY source, service
+"""
+
+PREDEFINED_SPLIT_SQL = """
+SELECT conn_id, source, source = 'train_full' AS is_train
+FROM netconn WHERE source IN ('train_full', 'test_full')
+"""
+
+CATEGORY_INDEX_SQL = """
+WITH t AS (SELECT protocol_type, service, flag FROM netconn WHERE source = 'train_full'),
+c AS (
+  SELECT 'protocol_type' AS "column", protocol_type AS category FROM t
+  UNION ALL SELECT 'service', service FROM t
+  UNION ALL SELECT 'flag', flag FROM t),
+g AS (SELECT "column", category, count(*) AS rows FROM c WHERE category IS NOT NULL GROUP BY 1, 2)
+SELECT "column", category, rows,
+       (row_number() OVER (PARTITION BY "column" ORDER BY rows DESC, category ASC) - 1)::INTEGER AS code
+FROM g
+"""
+
+CONTINGENCY_COUNTS_SQL = """
+WITH t AS (
+  SELECT protocol_type, service, flag,
+         CASE WHEN class = 'normal' THEN 'normal' ELSE 'attack' END AS binary_class
+  FROM netconn WHERE source = 'train_full'),
+c AS (
+  SELECT 'protocol_type' AS "column", protocol_type AS value, binary_class FROM t
+  UNION ALL SELECT 'service', service, binary_class FROM t
+  UNION ALL SELECT 'flag', flag, binary_class FROM t)
+SELECT "column", value, binary_class, count(*) AS rows FROM c GROUP BY 1, 2, 3
+"""
+
+UNSEEN_TEST_CATEGORIES_SQL = """
+WITH c AS (
+  SELECT source, 'protocol_type' AS "column", protocol_type AS category FROM netconn
+  UNION ALL SELECT source, 'service', service FROM netconn
+  UNION ALL SELECT source, 'flag', flag FROM netconn),
+train AS (SELECT DISTINCT "column", category FROM c WHERE source = 'train_full' AND category IS NOT NULL)
+SELECT "column", category, source, count(*) AS rows
+FROM c
+WHERE source IN ('test_full', 'test_21') AND category IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM train WHERE train."column" = c."column" AND train.category = c.category)
+GROUP BY 1, 2, 3
+"""
+
+FEATURE_PROFILE_SQL = """
+WITH u AS (
+  UNPIVOT INCLUDE NULLS (
+    SELECT * EXCLUDE (conn_id, capture_ts, class, level, protocol_type, service, flag) FROM netconn)
+  ON COLUMNS(* EXCLUDE (source)) INTO NAME feature VALUE value)
+SELECT feature, source, count(*) AS rows, count(*) - count(value) AS nulls,
+       count(DISTINCT value) AS "distinct", min(value) AS "min", max(value) AS "max",
+       avg(value) AS mean, stddev_samp(value) AS stddev
+FROM u GROUP BY feature, source
+"""
+
+PER_SERVICE_ROC_AUC_SQL = """
+WITH s AS (
+  SELECT service, serror_rate AS score, CASE WHEN class = 'normal' THEN 0 ELSE 1 END AS y
+  FROM netconn WHERE source = 'train_full' AND serror_rate IS NOT NULL),
+d AS (SELECT service, score, sum(y) AS pos, count(*) - sum(y) AS neg FROM s GROUP BY service, score),
+c AS (
+  SELECT service, pos, neg,
+         sum(pos) OVER (PARTITION BY service ORDER BY score DESC) AS tp,
+         sum(neg) OVER (PARTITION BY service ORDER BY score DESC) AS fp,
+         sum(pos) OVER (PARTITION BY service) AS p,
+         sum(neg) OVER (PARTITION BY service) AS n
+  FROM d)
+SELECT service, (max(p) + max(n))::BIGINT AS rows, max(p)::BIGINT AS positives,
+       CASE WHEN max(n) = 0 THEN 1.0 WHEN max(p) = 0 THEN 0.0
+            ELSE sum(neg / n * (tp + tp - pos) / (2.0 * p)) END AS auroc
+FROM c GROUP BY service
+"""

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from sieveline.operators.chisquare import chi_square_scores, select_top_k
 from sieveline.operators.metrics import curve_areas
 from sieveline.operators.models import (
+    bayes_spec,
     fit_linear_svm,
     fit_logistic,
-    logistic_probability,
+    logistic_spec,
     naive_bayes_sums,
-    svm_margin,
+    score_many,
+    svm_spec,
 )
 from sieveline.plans.prepare import PreparedSet
 
@@ -50,46 +52,27 @@ def sweep(
     train = prepared.train().select("label", *prepared.features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sets = feature_sets(prepared, ks, with_chi, train)
-        distinct_sets = {s: list(s) for s in set(sets.values())}
+        distinct_sets = {s: list(s) for s in dict.fromkeys(sets[k] for k in ks)}
         svm = fit_linear_svm(train, distinct_sets) if "svm" in models else {}
         logit = fit_logistic(train, distinct_sets) if "logistic" in models else {}
         nb_sums = naive_bayes_sums(train, prepared.features) if "bayes" in models else None
-        entries = []
+        specs = []
         for k in ks:
             s = sets[k]
             if "svm" in models:
-                m = svm_margin(svm[s])
-                entries.append(("svm", k, m, F.when(m > 0, 1.0).otherwise(0.0)))
+                specs.append(svm_spec("svm", k, svm[s]))
             if "logistic" in models:
-                p = logistic_probability(logit[s])
-                entries.append(("logistic", k, p, F.when(p > 0.5, 1.0).otherwise(0.0)))
+                specs.append(logistic_spec("logistic", k, logit[s]))
             if "bayes" in models:
-                nb = nb_sums.model(list(s))
-                c = nb.prediction()
-                entries.append(("bayes", k, c, c))
-        scored = score_long(prepared.test(), entries)
+                specs.append(bayes_spec("bayes", k, nb_sums.model(list(s))))
+        scored = score_many(prepared.test(), specs)
         return evaluate(scored).persist()
     finally:
         train.unpersist()
 
 
-def score_long(test: DataFrame, entries) -> DataFrame:
-    """(model, k, label, score, prediction): one row per test row and (model, k)."""
-    structs = [
-        F.struct(
-            F.lit(model).alias("model"),
-            F.lit(int(k)).alias("k"),
-            score.cast("double").alias("score"),
-            pred.cast("double").alias("prediction"),
-        )
-        for model, k, score, pred in entries
-    ]
-    return test.select("label", F.explode(F.array(*structs)).alias("s")).select(
-        "s.model", "s.k", "label", "s.score", "s.prediction"
-    )
-
-
 def evaluate(scored: DataFrame) -> DataFrame:
+    """Exact ROC/PR areas and accuracy per (model, k) from (model, k, label, score, prediction) rows."""
     areas = curve_areas(scored, ["model", "k"])
     acc = scored.groupBy("model", "k").agg(
         F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0)).alias("accuracy")

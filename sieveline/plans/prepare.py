@@ -29,6 +29,8 @@ class PreparedSet:
     frame: DataFrame
     features: list[str]
     id_col: str
+    codes: CategoryCodes | None = None
+    divisors: dict[str, float | None] | None = None
 
     def train(self) -> DataFrame:
         return self.frame.where(F.col("is_train"))
@@ -82,7 +84,21 @@ def prepare_connections(
     coded = codes.apply(kept, text)
     std = fit_std(coded.where(F.col("is_train")), features)
     frame = coded.select(id_col, "is_train", "label", *scale_by(features, std))
-    return PreparedSet(frame, features, id_col)
+    return PreparedSet(frame, features, id_col, codes, std)
+
+
+def prepared_columns(prep: PreparedSet) -> list[Column]:
+    """The fitted codes and scaling as expressions over raw feature columns (for streams)."""
+    text = set(prep.codes.sizes) if prep.codes else set()
+    coded = {c: (prep.codes.code_expr(c) if c in text else F.col(c)) for c in prep.features}
+    out = []
+    for c in prep.features:
+        s = (prep.divisors or {}).get(c)
+        if s is None or s == 0 or s != s:
+            out.append(F.when(coded[c].isNotNull(), F.lit(0.0)).alias(c))
+        else:
+            out.append((coded[c] / F.lit(float(s))).alias(c))
+    return out
 
 
 def banknote_rows(readings: DataFrame) -> DataFrame:

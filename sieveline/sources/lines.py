@@ -17,10 +17,18 @@ from sieveline.functions.columns import binary_class, is_decimal, parse_decimal
 from sieveline.sources.descriptor import LABEL_COLUMN, Layout
 
 
+_PARTS = "__fields"
+
+
 def _parts(line_col: str = "line") -> Column:
     return F.split(F.col(line_col), ",", -1)
 
 
+def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add the comma-separated fields once, so every field reads from one split."""
+    return lines if _PARTS in lines.columns else lines.withColumn(_PARTS, _parts(line_col))
+
+
 def _field(parts: Column, position: int) -> Column:
     return F.try_element_at(parts, F.lit(position))
 
@@ -37,7 +45,7 @@ def parse_lines(
     An empty line gives no row. With ``binarize`` the label becomes 'normal' when
     it is exactly 'normal' and 'attack' otherwise (null too).
     """
-    parts = _parts(line_col)
+    parts = F.col(_PARTS)
     out = [F.col(k) for k in key_cols]
     for pos, (name, typ, role) in enumerate(zip(layout.names, layout.types, layout.roles), start=1):
         if role == "dropped":
@@ -47,17 +55,17 @@ def parse_lines(
         if name == LABEL_COLUMN and binarize and typ == "string":
             value = binary_class(value)
         out.append(value.alias(name))
-    return lines.where(F.col(line_col) != "").select(*out)
+    return with_fields(lines, line_col).where(F.col(line_col) != "").select(*out)
 
 
 def field_count(line_col: str = "line") -> Column:
-    """Number of comma-separated fields; 0 for an empty line."""
-    return F.when(F.col(line_col) == "", F.lit(0)).otherwise(F.size(_parts(line_col))).cast("int")
+    """Number of comma-separated fields; 0 for an empty line (needs ``with_fields``)."""
+    return F.when(F.col(line_col) == "", F.lit(0)).otherwise(F.size(F.col(_PARTS))).cast("int")
 
 
 def first_bad_number(layout: Layout, line_col: str = "line") -> Column:
-    """Name of the first numeric field that is not a plain decimal number, else null."""
-    parts = _parts(line_col)
+    """Name of the first numeric field that is not a plain decimal number, else null (needs ``with_fields``)."""
+    parts = F.col(_PARTS)
     checks = [
         F.when(~F.coalesce(is_decimal(_field(parts, pos)), F.lit(False)), F.lit(layout.names[pos - 1]))
         for pos in layout.numeric_positions
@@ -94,9 +102,9 @@ def malformed_lines(
     ]
     if keep_text:
         cols.append(F.col(line_col))
-    return lines.select(*cols).where(F.col("problem").isNotNull())
+    return with_fields(lines, line_col).select(*cols).where(F.col("problem").isNotNull())
 
 
 def well_formed(lines: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
     """Only the lines that pass validation (a filter, no join against the report)."""
-    return lines.where(line_problem(layout, line_col).isNull())
+    return with_fields(lines, line_col).where(line_problem(layout, line_col).isNull())

@@ -108,12 +108,15 @@ def parse_result_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return results, quarantine
 
 
-@F.pandas_udf("string")
-def decimal_text(values: pd.Series) -> pd.Series:
-    """Shortest plain decimal that reads back to the same double; null as NaN."""
+def _decimal_texts(values: pd.Series) -> pd.Series:
     return values.map(lambda v: shortest_decimal(None if pd.isna(v) else float(v)))
 
 
+def decimal_text(col: Column | str) -> Column:
+    """Shortest plain decimal that reads back to the same double; null as NaN (Arrow-batched)."""
+    return F.pandas_udf(_decimal_texts, "string")(col)
+
+
 def render_result_logs(results: DataFrame) -> DataFrame:
     """Render result rows into log lines: (log_file, line_no, line).
 
