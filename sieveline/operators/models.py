@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 
 from sieveline.functions.columns import dot
 
+# Largest partitions x vector length whose per-partition partials are summed on the driver.
+DRIVER_REDUCE_LIMIT = 4_000_000
+
 
 def distributed_sums(
     train: DataFrame,
@@ -40,12 +43,17 @@ def distributed_sums(
     """Sum ``kernel(X, y)`` over all Arrow batches of ``train``.
 
     ``kernel`` maps a batch's feature matrix and label vector to a vector of
-    ``size`` partial sums. Each task adds up its batches and emits ``size``
-    (partition, index, value) rows; a grouped aggregate adds the partitions'
-    values per index in partition order, and only the ``size`` totals reach
-    the driver.
+    ``size`` partial sums, and each task adds up its batches. When
+    partitions x size is at most ``DRIVER_REDUCE_LIMIT`` each task returns its
+    vector and the driver adds them in partition order; otherwise tasks emit
+    (partition, index, value) rows that a grouped aggregate adds per index in
+    partition order, so only the ``size`` totals reach the driver. Either way
+    repeated fits give identical weights.
     """
     features = list(features)
+    data = train.select(label_col, *features)
+    parts = data.rdd.getNumPartitions()
+    direct = parts * size <= DRIVER_REDUCE_LIMIT
 
     def per_partition(batches):
         acc = np.zeros(size)
@@ -56,14 +64,23 @@ def distributed_sums(
             y = pdf[label_col].to_numpy(dtype=float)
             acc += kernel(x, y)
         part = TaskContext.get().partitionId()
-        yield pd.DataFrame({"part": np.full(size, part, dtype=np.int64), "i": np.arange(size, dtype=np.int64), "v": acc})
+        if direct:
+            yield pd.DataFrame({"part": [part], "v": [acc]})
+        else:
+            yield pd.DataFrame({"part": np.full(size, part, dtype=np.int64), "i": np.arange(size, dtype=np.int64), "v": acc})
 
-    partial = train.select(label_col, *features).mapInPandas(per_partition, "part long, i long, v double")
+    out = np.zeros(size)
+    if direct:
+        # one vector per partition, added on the driver in partition order
+        rows = data.mapInPandas(per_partition, "part long, v array<double>").collect()
+        for r in sorted(rows, key=lambda r: r["part"]):
+            out += np.asarray(r["v"], dtype=float)
+        return out
+    partial = data.mapInPandas(per_partition, "part long, i long, v double")
     # partials are added in partition order, so repeated fits give identical weights
     ordered = F.aggregate(
         F.array_sort(F.collect_list(F.struct("part", "v"))), F.lit(0.0), lambda acc, x: acc + x["v"]
     )
-    out = np.zeros(size)
     for r in partial.groupBy("i").agg(ordered.alias("v")).collect():
         out[int(r["i"])] = float(r["v"])
     return out

@@ -11,9 +11,12 @@ on (group, order) instead, so a big group is spread over many tasks:
    materialised once; two independent evaluations could sample different
    bounds and disagree;
 2. a running sum inside each (group, partition) slice;
-3. per-slice totals, a small table with at most one row per slice, turned into
-   offsets by a window over the slices of each group;
-4. offsets joined back, giving the running sum over the whole group.
+3. per-slice totals, a small table with at most one row per (group, slice),
+   turned into offsets: the sum of all earlier slices of the same group;
+4. offsets added to the in-slice sums, giving the running sum over the whole
+   group. Up to ``INLINE_OFFSETS`` slices the offsets are applied as a literal
+   map (the table is size-checked before it is collected); beyond that they are
+   joined back.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from sieveline.functions.columns import null_safe_join_condition
 from sieveline.session import checkpoint
 
 _PID = "__slice"
+# Up to this many (group, slice) pairs the offsets travel as a literal map; beyond it, by a join.
+INLINE_OFFSETS = 100_000
 
 
 def running_totals(
@@ -46,8 +51,10 @@ def running_totals(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols).withColumn(
-        _PID, F.spark_partition_id()
+    ranked = checkpoint(
+        df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols).withColumn(
+            _PID, F.spark_partition_id()
+        )
     )
     slice_keys = group_cols + [_PID]
     in_slice = (
@@ -55,30 +62,64 @@ def running_totals(
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.select(
-        "*", *[F.sum(v).over(in_slice).alias(f"__loc_{v}") for v in value_cols]
-    )
-    totals = ranged.groupBy(*slice_keys).agg(*[F.sum(v).alias(f"__tot_{v}") for v in value_cols])
-    before = (
-        Window.partitionBy(*group_cols)
-        .orderBy(_PID)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.select(
+    totals = ranked.groupBy(*slice_keys).agg(*[F.sum(v).alias(f"__tot_{v}") for v in value_cols])
+    # at most one row per slice and group: size-checked before it is collected
+    if totals.limit(INLINE_OFFSETS + 1).count() <= INLINE_OFFSETS:
+        offsets = _inline_offsets(totals.collect(), group_cols, value_cols)
+        return ranked.select(
+            *df.columns,
+            *[(F.sum(v).over(in_slice) + offsets[v]).alias(f"{prefix}{v}") for v in value_cols],
+        )
+    local = ranked.select("*", *[F.sum(v).over(in_slice).alias(f"__loc_{v}") for v in value_cols])
+    before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    table = totals.select(
         *[F.col(k).alias(f"__o_{k}") for k in slice_keys],
         *[F.coalesce(F.sum(f"__tot_{v}").over(before), F.lit(0)).alias(f"__off_{v}") for v in value_cols],
     )
     cond = F.lit(True)
     for k in slice_keys:
-        cond = cond & local[k].eqNullSafe(offsets[f"__o_{k}"])
-    joined = local.join(offsets, cond, "inner")
-    out_cols = [c for c in df.columns]
+        cond = cond & local[k].eqNullSafe(table[f"__o_{k}"])
+    joined = local.join(table, cond, "inner")
     return joined.select(
-        *out_cols,
+        *df.columns,
         *[(F.col(f"__loc_{v}") + F.col(f"__off_{v}")).alias(f"{prefix}{v}") for v in value_cols],
     )
 
 
+def _slice_key(values) -> str:
+    return "\x1f".join("\x00" if v is None else str(v) for v in values)
+
+
+def _slice_key_expr(cols: Sequence[str]) -> Column:
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in cols]
+    return F.concat_ws("\x1f", *parts)
+
+
+def _inline_offsets(rows, group_cols: Sequence[str], value_cols: Sequence[str]) -> dict[str, Column]:
+    """Per value column: the sum of all earlier slices of the row's group, as a map lookup."""
+    by_group: dict[tuple, list] = {}
+    for r in rows:
+        by_group.setdefault(tuple(r[g] for g in group_cols), []).append(r)
+    entries = {v: {} for v in value_cols}
+    for g, slices in by_group.items():
+        running = {v: 0 for v in value_cols}
+        for r in sorted(slices, key=lambda r: r[_PID]):
+            key = _slice_key([*g, r[_PID]])
+            for v in value_cols:
+                entries[v][key] = running[v]
+                running[v] += r[f"__tot_{v}"] or 0
+    key = _slice_key_expr([*group_cols, _PID])
+    out = {}
+    for v in value_cols:
+        items = entries[v]
+        if not items:
+            out[v] = F.lit(0)
+            continue
+        lookup = F.create_map(*[x for k, off in items.items() for x in (F.lit(k), F.lit(off))])
+        out[v] = F.coalesce(F.try_element_at(lookup, key), F.lit(0))
+    return out
+
+
 def group_totals(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str], prefix: str = "total_") -> DataFrame:
     """Attach per-group totals of the value columns through a grouped aggregate and join."""
     group_cols = list(group_cols)

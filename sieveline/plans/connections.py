@@ -524,14 +524,18 @@ GROUP BY 1, 2, 3
 """
 
 FEATURE_PROFILE_SQL = """
-WITH u AS (
-  UNPIVOT INCLUDE NULLS (
-    SELECT * EXCLUDE (conn_id, capture_ts, class, level, protocol_type, service, flag) FROM netconn)
-  ON COLUMNS(* EXCLUDE (source)) INTO NAME feature VALUE value)
-SELECT feature, source, count(*) AS rows, count(*) - count(value) AS nulls,
-       count(DISTINCT value) AS "distinct", min(value) AS "min", max(value) AS "max",
-       avg(value) AS mean, stddev_samp(value) AS stddev
-FROM u GROUP BY feature, source
+WITH src AS (SELECT * EXCLUDE (conn_id, capture_ts, class, level, protocol_type, service, flag) FROM netconn),
+u AS (SELECT * FROM (UNPIVOT src ON COLUMNS(* EXCLUDE (source)) INTO NAME feature VALUE value)),
+sources AS (SELECT source, count(*) AS rows FROM netconn GROUP BY source),
+feats AS (SELECT DISTINCT feature FROM u),
+stats AS (
+  SELECT feature, source, count(*) AS non_null, count(DISTINCT value) AS "distinct", min(value) AS "min",
+         max(value) AS "max", avg(value) AS mean, stddev_samp(value) AS stddev
+  FROM u GROUP BY feature, source)
+SELECT f.feature, s.source, s.rows, s.rows - coalesce(st.non_null, 0) AS nulls,
+       coalesce(st."distinct", 0) AS "distinct", st."min", st."max", st.mean, st.stddev
+FROM feats f CROSS JOIN sources s
+LEFT JOIN stats st ON st.feature = f.feature AND st.source = s.source
 """
 
 PER_SERVICE_ROC_AUC_SQL = """

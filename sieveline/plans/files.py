@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sieveline.plans.experiment import MODELS, sweep
 from sieveline.plans.prepare import PreparedSet, prepare_banknotes, prepare_connections
-from sieveline.session import job_dir, read_table, table_path
+from sieveline.session import fresh_dir, job_dir, read_table, table_path
 from sieveline.sources.descriptor import Layout, descriptor_schema as build_descriptor_schema
 from sieveline.sources.lines import malformed_lines, parse_lines, well_formed
 from sieveline.sources.result_logs import parse_result_logs, render_result_logs
@@ -59,7 +59,7 @@ def results_store(spark: SparkSession, data_dir: str) -> ResultStore:
 
 def _quarantine(spark: SparkSession, store: ResultStore, lines: DataFrame, layout: Layout, tag: str) -> None:
     bad = malformed_lines(lines, layout, keep_text=True)
-    bad.write.mode("overwrite").parquet(f"{store.root}/quarantine/{tag}")
+    bad.write.parquet(fresh_dir(f"{store.root}/quarantine/{tag}"))
 
 
 def prepared_connection_lines(
@@ -68,9 +68,14 @@ def prepared_connection_lines(
     """Parse both files, leave out malformed lines (quarantined when a store is given) and prepare on train."""
     layout = connection_layout(spark, data_dir)
     lines = read_table(spark, data_dir, "netconn_lines").where(F.col("source").isin(train_source, test_source))
-    if store is not None:
-        _quarantine(spark, store, lines, layout, f"{train_source}__{test_source}")
     parsed = parse_lines(well_formed(lines, layout), layout)
+    if store is not None:
+        tag = f"{train_source}__{test_source}"
+        _quarantine(spark, store, lines, layout, tag)
+        # land the parsed rows once; every fitting pass then reads typed columns
+        landed = fresh_dir(f"{store.root}/parsed/{tag}")
+        parsed.write.parquet(landed)
+        parsed = spark.read.parquet(landed)
     src = F.col("source")
     return prepare_connections(
         parsed, src == train_source, src == test_source, "line_id", features=layout.features
@@ -183,9 +188,9 @@ def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per logged (model, run, k); unparseable lines go to a quarantine table."""
     results, quarantine = parse_result_logs(read_table(spark, data_dir, "result_lines"))
-    root = out_dir or job_dir(spark, "result_log_ingest", [table_path(data_dir, "result_lines")])
-    results.write.mode("overwrite").partitionBy("model").parquet(f"{root}/results")
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    root = fresh_dir(out_dir or job_dir(spark, "result_log_ingest", [table_path(data_dir, "result_lines")]))
+    results.write.partitionBy("model").parquet(f"{root}/results")
+    quarantine.write.parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/results").select(
         "model", "run_seq", "dataset", "train_source", "test_source", "k", "auroc", "aupr"
     )
@@ -244,3 +249,113 @@ def results_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         new = lines
     new.write.mode("append").partitionBy("log_file").parquet(path)
     return lines
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------------------
+# Independent statements of what some of the jobs above return, used by the tests.
+
+DESCRIPTOR_SCHEMA_SQL = """
+SELECT dataset, position::INTEGER AS position, name,
+       CASE WHEN dataset = 'kdd' AND name IN ('protocol_type', 'service', 'flag', 'class') THEN 'string'
+            ELSE 'double' END AS spark_type,
+       CASE WHEN name = 'class' THEN 'label' WHEN dataset = 'kdd' AND name = 'level' THEN 'dropped'
+            ELSE 'feature' END AS role
+FROM field_specs
+"""
+
+MALFORMED_LINE_REPORT_SQL = """
+WITH l AS (
+  SELECT line_id, source, line, CASE WHEN line = '' THEN [] ELSE string_split(line, ',') END AS f
+  FROM netconn_lines),
+spec AS (
+  SELECT position, name FROM field_specs
+  WHERE dataset = 'kdd' AND name NOT IN ('protocol_type', 'service', 'flag', 'class')),
+width AS (SELECT count(*) AS w FROM field_specs WHERE dataset = 'kdd'),
+bad AS (
+  SELECT l.line_id, min(spec.position) AS pos
+  FROM l JOIN spec ON spec.position <= len(l.f)
+  WHERE NOT regexp_full_match(l.f[spec.position], '-?[0-9]+(\\.[0-9]*)?')
+  GROUP BY l.line_id),
+r AS (
+  SELECT l.line_id, l.source, len(l.f)::INTEGER AS n_fields,
+         CASE WHEN l.line = '' THEN 'empty' WHEN len(l.f) < w THEN 'missing_fields'
+              WHEN len(l.f) > w THEN 'extra_fields' WHEN bad.pos IS NOT NULL THEN 'bad_number' END AS problem,
+         bad.pos
+  FROM l CROSS JOIN width LEFT JOIN bad ON bad.line_id = l.line_id)
+SELECT r.line_id, r.source, r.n_fields, r.problem,
+       CASE WHEN r.problem = 'bad_number' THEN spec.name END AS bad_field
+FROM r LEFT JOIN spec ON spec.position = r.pos
+WHERE r.problem IS NOT NULL
+"""
+
+_NUMBER_RE = "(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|NaN)"
+
+_INGEST_CTE = f"""
+t AS (
+  SELECT line_id, log_file, line,
+         CASE WHEN regexp_full_match(line, 'Dataset: (.+)') THEN 'dataset'
+              WHEN regexp_full_match(line, 'Train dataset: (.+); Test dataset: (.+)') THEN 'pair'
+              WHEN regexp_full_match(line, 'chiSqNum: (-?[0-9]+) {_NUMBER_RE} {_NUMBER_RE}') THEN 'k' END AS kind,
+         row_number() OVER (PARTITION BY log_file ORDER BY line_id) AS idx
+  FROM result_lines),
+s AS (
+  SELECT *, sum(CASE WHEN kind = 'dataset' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY log_file ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS run_seq
+  FROM t),
+b AS (
+  SELECT log_file, run_seq,
+         max(CASE WHEN kind = 'dataset' THEN regexp_extract(line, 'Dataset: (.+)', 1) END) AS dataset,
+         arg_min(CASE WHEN kind = 'pair' THEN line END, CASE WHEN kind <> 'dataset' THEN idx END) AS pair_line
+  FROM s WHERE run_seq > 0 GROUP BY log_file, run_seq),
+ingested AS (
+  SELECT regexp_replace(s.log_file, '\\.log$', '') AS model, s.run_seq::INTEGER AS run_seq, b.dataset,
+         nullif(regexp_extract(b.pair_line, 'Train dataset: (.+); Test dataset: (.+)', 1), '') AS train_source,
+         nullif(regexp_extract(b.pair_line, 'Train dataset: (.+); Test dataset: (.+)', 2), '') AS test_source,
+         regexp_extract(s.line, '^chiSqNum: (-?[0-9]+) (\\S+) (\\S+)$', 1)::INTEGER AS k,
+         CASE WHEN regexp_extract(s.line, '^chiSqNum: (-?[0-9]+) (\\S+) (\\S+)$', 2) = 'NaN' THEN NULL
+              ELSE regexp_extract(s.line, '^chiSqNum: (-?[0-9]+) (\\S+) (\\S+)$', 2)::DOUBLE END AS auroc,
+         CASE WHEN regexp_extract(s.line, '^chiSqNum: (-?[0-9]+) (\\S+) (\\S+)$', 3) = 'NaN' THEN NULL
+              ELSE regexp_extract(s.line, '^chiSqNum: (-?[0-9]+) (\\S+) (\\S+)$', 3)::DOUBLE END AS aupr
+  FROM s LEFT JOIN b ON b.log_file = s.log_file AND b.run_seq = s.run_seq
+  WHERE s.kind = 'k' AND s.run_seq > 0)
+"""
+
+RESULT_LOG_INGEST_SQL = f"""
+WITH {_INGEST_CTE}
+SELECT model, run_seq, dataset, train_source, test_source, k, auroc, aupr FROM ingested
+"""
+
+RESULTS_SUMMARY_SQL = f"""
+WITH {_INGEST_CTE},
+r AS (SELECT * FROM ingested WHERE auroc IS NOT NULL),
+best AS (
+  SELECT dataset, train_source, test_source, model, count(DISTINCT run_seq) AS runs, max(auroc) AS best_auroc
+  FROM r GROUP BY ALL),
+bk AS (
+  SELECT best.*, (SELECT min(k) FROM r WHERE r.dataset IS NOT DISTINCT FROM best.dataset
+                    AND r.train_source IS NOT DISTINCT FROM best.train_source
+                    AND r.test_source IS NOT DISTINCT FROM best.test_source
+                    AND r.model = best.model AND r.auroc = best.best_auroc) AS best_k
+  FROM best)
+SELECT dataset, train_source, test_source, model, runs, best_auroc, best_k::INTEGER AS best_k,
+       (SELECT max(aupr) FROM r WHERE r.dataset IS NOT DISTINCT FROM bk.dataset
+          AND r.train_source IS NOT DISTINCT FROM bk.train_source
+          AND r.test_source IS NOT DISTINCT FROM bk.test_source
+          AND r.model = bk.model AND r.auroc = bk.best_auroc AND r.k = bk.best_k) AS aupr_at_best
+FROM bk
+"""
+
+BEST_K_PER_RUN_SQL = f"""
+WITH {_INGEST_CTE},
+info AS (
+  SELECT model, run_seq, any_value(dataset) AS dataset, any_value(train_source) AS train_source,
+         any_value(test_source) AS test_source, count(*) AS ks
+  FROM ingested GROUP BY model, run_seq),
+ranked AS (
+  SELECT model, run_seq, k, auroc, aupr,
+         row_number() OVER (PARTITION BY model, run_seq ORDER BY auroc DESC, k ASC, aupr DESC NULLS LAST) AS rn
+  FROM ingested WHERE auroc IS NOT NULL)
+SELECT i.model, i.run_seq, i.dataset, i.train_source, i.test_source, i.ks,
+       r.k AS best_k, r.auroc AS best_auroc, r.aupr AS aupr_at_best
+FROM info i LEFT JOIN ranked r ON r.model = i.model AND r.run_seq = i.run_seq AND r.rn = 1
+"""

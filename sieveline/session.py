@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,15 @@ def job_dir(spark: SparkSession, job: str, inputs: list[str]) -> str:
     return f"{shared_dir(spark)}/sieveline/{job}/{input_fingerprint(inputs)}"
 
 
+def fresh_dir(base: str) -> str:
+    """A new, unique folder name under ``base`` for this run's own output.
+
+    Jobs write each run's intermediate tables into a folder of their own, so
+    nothing written by an earlier run is ever replaced or removed.
+    """
+    return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:16]}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)

@@ -25,7 +25,7 @@ from sieveline.operators.models import naive_bayes_sums
 from sieveline.plans.connections import prepared_full
 from sieveline.plans.files import connection_layout
 from sieveline.plans.prepare import numeric_features, prepared_columns
-from sieveline.session import job_dir, table_path
+from sieveline.session import fresh_dir, job_dir, table_path
 from sieveline.sources.lines import malformed_lines, parse_lines
 
 WATERMARK = "24 hours"
@@ -51,10 +51,11 @@ def stream_line_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
     root = out_dir or job_dir(spark, "stream_line_scan", [lines_path, table_path(data_dir, "field_specs")])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # replaying a batch id overwrites its own folder, so restarts leave no duplicates
-        parse_lines(batch, layout).write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id}")
-        malformed_lines(batch, layout, keep_text=True).write.mode("overwrite").parquet(
-            f"{root}/quarantine/batch={batch_id}"
+        # every attempt of a batch writes its own folder; readers keep one attempt per batch id
+        attempt = fresh_dir("").rsplit("/", 1)[-1]
+        parse_lines(batch, layout).write.parquet(f"{root}/rows/batch={batch_id}/attempt={attempt}")
+        malformed_lines(batch, layout, keep_text=True).write.parquet(
+            f"{root}/quarantine/batch={batch_id}/attempt={attempt}"
         )
 
     query = (
@@ -66,8 +67,20 @@ def stream_line_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     query.awaitTermination()
     typed = parse_lines(spark.createDataFrame([], "line_id bigint, source string, line string"), layout)
-    rows = _read_or_empty(spark, f"{root}/rows", typed.schema.add("batch", "int"))
-    return rows.select(*typed.columns)
+    rows = _read_or_empty(spark, f"{root}/rows", typed.schema.add("batch", "long").add("attempt", "string"))
+    return one_attempt_per_batch(rows).select(*typed.columns)
+
+
+def one_attempt_per_batch(rows: DataFrame) -> DataFrame:
+    """Keep the rows of a single committed attempt for each micro-batch id.
+
+    A batch replayed after a restart holds the same input, so any one complete
+    attempt is the batch's output; the smallest attempt name is taken. The
+    (batch, attempt) table has one row per attempt, so it is broadcast.
+    """
+    attempts = rows.select("batch", "attempt").distinct()
+    chosen = attempts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
 
 
 def stream_window_class_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
