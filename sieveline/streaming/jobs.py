@@ -15,8 +15,11 @@ content as a batch DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from sieveline.functions.columns import all_not_null, binary_class, positive_label
@@ -33,8 +36,19 @@ WINDOW = "1 hour"
 
 
 def _stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+    """A Parquet table read as a file stream, with the batch table's schema.
+
+    A table stored as a folder of files is streamed from the folder; a table
+    stored as one file is streamed from its parent folder, filtered to that
+    file name, since a file stream source watches folders.
+    """
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -67,8 +81,10 @@ def stream_line_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     query.awaitTermination()
     typed = parse_lines(spark.createDataFrame([], "line_id bigint, source string, line string"), layout)
-    rows = _read_or_empty(spark, f"{root}/rows", typed.schema.add("batch", "long").add("attempt", "string"))
-    return one_attempt_per_batch(rows).select(*typed.columns)
+    columns = list(typed.columns)
+    stored = T.StructType(list(typed.schema.fields)).add("batch", "long").add("attempt", "string")
+    rows = _read_or_empty(spark, f"{root}/rows", stored)
+    return one_attempt_per_batch(rows).select(*columns)
 
 
 def one_attempt_per_batch(rows: DataFrame) -> DataFrame:
