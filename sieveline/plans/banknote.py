@@ -226,6 +226,30 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(long, ["model"])
 
 
+def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test row scored by all three fitted models, one row per (reading, model).
+
+    Scores are the SVM margin, the logistic probability and the Naive Bayes
+    class; predictions use margin > 0, probability > 0.5 and the class.
+    """
+    prep = prepared(spark, data_dir)
+    train = prep.train().persist(StorageLevel.MEMORY_AND_DISK)
+    svm = fit_linear_svm(train, {"all": FEATURES})["all"]
+    logit = fit_logistic(train, {"all": FEATURES})["all"]
+    nb = naive_bayes_sums(train, FEATURES).model(FEATURES)
+    train.unpersist()
+    m, p = svm_margin(svm), logistic_probability(logit)
+    c = nb.prediction()
+    models = F.array(
+        F.struct(F.lit("svm").alias("model"), m.alias("score"), F.when(m > 0, 1.0).otherwise(0.0).alias("prediction")),
+        F.struct(F.lit("logistic").alias("model"), p.alias("score"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction")),
+        F.struct(F.lit("bayes").alias("model"), c.alias("score"), c.alias("prediction")),
+    )
+    return prep.test().select("reading_id", "label", F.explode(models).alias("s")).select(
+        "reading_id", "s.model", "label", "s.score", "s.prediction"
+    )
+
+
 # --- curves of raw features used as scores ----------------------------------------------
 
 

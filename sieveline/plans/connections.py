@@ -136,6 +136,16 @@ def predefined_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records reduced to id, file, the 41 features in descriptor order and the binary class.
+
+    Columns that are neither features nor the label (capture time, level) are
+    dropped; the feature list is every remaining column.
+    """
+    net = load_netconn(spark, data_dir)
+    return net.select("conn_id", "source", *connection_features(net), binary_class("class").alias("class"))
+
+
 # --- categories --------------------------------------------------------------
 
 

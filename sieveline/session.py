@@ -58,10 +58,13 @@ def input_fingerprint(paths: list[str]) -> str:
 def job_dir(spark: SparkSession, job: str, inputs: list[str]) -> str:
     """Stable output folder for a job over given inputs, under the shared folder.
 
-    The same job over the same inputs maps to the same folder, which is what lets
-    a rerun find and skip the work a stopped run already committed.
+    The same job over the same inputs, run by the same library version, maps to
+    the same folder, which is what lets a rerun find and skip the work a stopped
+    run already committed.
     """
-    return f"{shared_dir(spark)}/sieveline/{job}/{input_fingerprint(inputs)}"
+    from sieveline import __version__
+
+    return f"{shared_dir(spark)}/sieveline-{__version__}/{job}/{input_fingerprint(inputs)}"
 
 
 def fresh_dir(base: str) -> str:
