@@ -196,41 +196,52 @@ def result_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def _best(auroc_col: str = "auroc"):
+    """Largest auroc, then smallest k, then largest aupr (nulls lowest), as one struct."""
+    return F.max(
+        F.when(F.col(auroc_col).isNotNull(), F.struct(F.col("auroc"), (-F.col("k")).alias("neg_k"), F.col("aupr")))
+    )
+
+
 def results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best logged ROC area per (data set, train/test pair, model), with its k and PR area."""
+    """Best logged ROC area per (data set, train/test pair, model), with its k and PR area.
+
+    One grouped aggregate: the best row is the maximum of (auroc, -k, aupr), so
+    ties go to the smallest k and then the largest PR area; null keys group
+    like any other value.
+    """
     r = _ingested(spark, data_dir).where(F.col("auroc").isNotNull())
     keys = ["dataset", "train_source", "test_source", "model"]
-    best = r.groupBy(*keys).agg(
-        F.countDistinct("run_seq").alias("runs"),
-        F.max("auroc").alias("best_auroc"),
-    )
-    at_best = r.join(best, keys).where(F.col("auroc") == F.col("best_auroc"))
-    best_k = at_best.groupBy(*keys).agg(F.min("k").alias("best_k"))
-    pr = at_best.join(best_k, keys).where(F.col("k") == F.col("best_k")).groupBy(*keys).agg(F.max("aupr").alias("aupr_at_best"))
-    return best.join(best_k, keys).join(pr, keys).select(
-        *keys, "runs", "best_auroc", F.col("best_k").cast("int").alias("best_k"), "aupr_at_best"
+    agg = r.groupBy(*keys).agg(F.countDistinct("run_seq").alias("runs"), _best().alias("b"))
+    return agg.select(
+        *keys,
+        "runs",
+        F.col("b.auroc").alias("best_auroc"),
+        (-F.col("b.neg_k")).cast("int").alias("best_k"),
+        F.col("b.aupr").alias("aupr_at_best"),
     )
 
 
 def best_k_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged run and model: the k with the best ROC area (ties to the smallest k)."""
     r = _ingested(spark, data_dir)
-    keys = ["model", "run_seq"]
-    info = r.groupBy(*keys).agg(
+    agg = r.groupBy("model", "run_seq").agg(
         F.first("dataset", ignorenulls=True).alias("dataset"),
         F.first("train_source", ignorenulls=True).alias("train_source"),
         F.first("test_source", ignorenulls=True).alias("test_source"),
         F.count(F.lit(1)).alias("ks"),
+        _best().alias("b"),
     )
-    w = Window.partitionBy(*keys).orderBy(F.col("auroc").desc(), F.col("k").asc(), F.col("aupr").desc_nulls_last())
-    best = (
-        r.where(F.col("auroc").isNotNull())
-        .withColumn("__r", F.row_number().over(w))
-        .where(F.col("__r") == 1)
-        .select(*keys, F.col("k").alias("best_k"), F.col("auroc").alias("best_auroc"), F.col("aupr").alias("aupr_at_best"))
-    )
-    return info.join(best, keys, "left").select(
-        "model", "run_seq", "dataset", "train_source", "test_source", "ks", "best_k", "best_auroc", "aupr_at_best"
+    return agg.select(
+        "model",
+        "run_seq",
+        "dataset",
+        "train_source",
+        "test_source",
+        "ks",
+        (-F.col("b.neg_k")).cast("int").alias("best_k"),
+        F.col("b.auroc").alias("best_auroc"),
+        F.col("b.aupr").alias("aupr_at_best"),
     )
 
 
