@@ -57,17 +57,30 @@ class CategoryCodes:
 
     @staticmethod
     def fit(df: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
+        """Fit codes in one pass when the vocabularies are small, else as a table.
+
+        The reduced (column, category, rows) table is collected only after a
+        size check; ranking it on the driver gives the same codes as
+        ``fit_category_codes`` without another job.
+        """
+        counts = category_counts(df, columns)
+        limit = INLINE_CODE_LIMIT * max(1, len(columns))
+        rows = counts.limit(limit + 1).collect()
+        if len(rows) <= limit:
+            per_column: dict[str, list] = {c: [] for c in columns}
+            for r in rows:
+                per_column[r["column"]].append((r["category"], int(r["rows"])))
+            if all(len(v) <= INLINE_CODE_LIMIT for v in per_column.values()):
+                inline = {
+                    c: {cat: i for i, (cat, _) in enumerate(sorted(v, key=lambda kv: (-kv[1], kv[0].encode("utf-8"))))}
+                    for c, v in per_column.items()
+                }
+                sizes = {c: len(v) for c, v in inline.items()}
+                return CategoryCodes(fit_category_codes(df, columns), sizes, inline)
         table = fit_category_codes(df, columns).cache()
-        size_rows = table.groupBy("column").count().collect()
         sizes = {c: 0 for c in columns}
-        sizes.update({r["column"]: int(r["count"]) for r in size_rows})
-        inline = None
-        if max(sizes.values(), default=0) <= INLINE_CODE_LIMIT:
-            inline = {c: {} for c in columns}
-            for r in table.select("column", "category", "code").collect():
-                inline[r["column"]][r["category"]] = int(r["code"])
-            table.unpersist()
-        return CategoryCodes(table, sizes, inline)
+        sizes.update({r["column"]: int(r["count"]) for r in table.groupBy("column").count().collect()})
+        return CategoryCodes(table, sizes, None)
 
     def code_expr(self, column: str) -> Column:
         """Code of ``column`` as a double; null or unseen gives the column's category count."""

@@ -39,6 +39,7 @@ def distributed_sums(
     kernel: Callable[[np.ndarray, np.ndarray], np.ndarray],
     size: int,
     label_col: str = "label",
+    partitions: int | None = None,
 ) -> np.ndarray:
     """Sum ``kernel(X, y)`` over all Arrow batches of ``train``.
 
@@ -52,7 +53,7 @@ def distributed_sums(
     """
     features = list(features)
     data = train.select(label_col, *features)
-    parts = data.rdd.getNumPartitions()
+    parts = partitions or data.rdd.getNumPartitions()
     direct = parts * size <= DRIVER_REDUCE_LIMIT
 
     def per_partition(batches):
@@ -149,6 +150,7 @@ def fit_linear_svm(
 
 def _svm_steps(train, fits, active, columns, label_col, max_steps, reg, step_size, tol) -> None:
     n_rows = float(train.count())
+    parts = train.rdd.getNumPartitions()
     for t in range(1, max_steps + 1):
         if not active:
             break
@@ -166,7 +168,7 @@ def _svm_steps(train, fits, active, columns, label_col, max_steps, reg, step_siz
                 off += len(idx)
             return out
 
-        sums = distributed_sums(train, columns, kernel, size, label_col)
+        sums = distributed_sums(train, columns, kernel, size, label_col, parts)
         scale = step_size / math.sqrt(t)
         off = 0
         still = []
@@ -230,6 +232,7 @@ def fit_logistic(
 def _newton_steps(train, fits, active, columns, label_col, max_iter, tol) -> None:
     pending: dict[object, tuple] = {}
     n_rows = float(train.count())
+    parts = train.rdd.getNumPartitions()
     for _ in range(max_iter * 4):
         if not active:
             break
@@ -250,7 +253,7 @@ def _newton_steps(train, fits, active, columns, label_col, max_iter, tol) -> Non
                 off += 1 + d + d * d
             return out
 
-        sums = distributed_sums(train, columns, kernel, size, label_col)
+        sums = distributed_sums(train, columns, kernel, size, label_col, parts)
         off = 0
         still = []
         for key, idx, w in plan:

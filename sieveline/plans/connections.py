@@ -7,6 +7,7 @@ returns a DataFrame. Sources are the files a record came from: ``train_full``,
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -386,27 +387,34 @@ def kdd_naive_bayes_all_features(spark: SparkSession, data_dir: str) -> DataFram
     return spark.createDataFrame(rows, "label double, feature string, position int, prior_log double, theta_log double")
 
 
+FLAGSHIP_SCHEMA = (
+    "n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint, auroc double, aupr double, accuracy double"
+)
+
+
 def attack_detection_bayes_top4(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Naive Bayes on the 4 best train features: test confusion counts, ROC/PR areas, accuracy."""
+    """Naive Bayes on the 4 best train features: test confusion counts, ROC/PR areas, accuracy.
+
+    The prepared rows are persisted while the ranking, the class sums, the
+    predictions and the metrics are computed (one scan of the records instead
+    of one per pass); the one-row summary is then returned as a DataFrame.
+    """
     prep = prepared_full(spark, data_dir)
-    train = prep.train()
-    feats = select_top_k(chi_square_stats(train, prep.features), k)
-    model = naive_bayes_sums(train, prep.features).model(feats)
-    predicted = prep.test().select("label", model.prediction().alias("prediction")).persist()
-    conf = confusion_counts(predicted, [])
-    areas = curve_areas(predicted, [], score_col="prediction")
-    out = conf.crossJoin(areas.select("auroc", "aupr"))
-    n = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
-    return out.select(
-        n.cast("bigint").alias("n_test"),
-        "tp",
-        "fp",
-        "fn",
-        "tn",
-        "auroc",
-        "aupr",
-        ((F.col("tp") + F.col("tn")) / n).alias("accuracy"),
-    )
+    frame = prep.frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = frame.where(F.col("is_train"))
+        feats = select_top_k(chi_square_stats(train, prep.features), k)
+        model = naive_bayes_sums(train, prep.features).model(feats)
+        predicted = frame.where(~F.col("is_train")).select("label", model.prediction().alias("prediction"))
+        conf = confusion_counts(predicted, []).collect()[0]
+        areas = curve_areas(predicted, [], score_col="prediction").collect()
+    finally:
+        frame.unpersist()
+    tp, fp, fn, tn = (int(conf[c] or 0) for c in ("tp", "fp", "fn", "tn"))
+    n = tp + fp + fn + tn
+    auroc, aupr = (areas[0]["auroc"], areas[0]["aupr"]) if areas else (None, None)
+    row = (n, tp, fp, fn, tn, auroc, aupr, (tp + tn) / n if n else None)
+    return spark.createDataFrame([row], FLAGSHIP_SCHEMA)
 
 
 def kdd_bayes_posterior_sweep(spark: SparkSession, data_dir: str, ks=range(4, 41, 2)) -> DataFrame:
