@@ -86,3 +86,51 @@ def test_chi_square_scores_match_brute_force(spark, data_root, net):
         assert got[c]["rows"] == len(frame)
         assert got[c]["dof"] == dof
         assert got[c]["statistic"] == pytest.approx(stat, rel=1e-9, abs=1e-9)
+
+
+def _top_features(train, feats, k):
+    ranked = []
+    for i, c in enumerate(feats, 1):
+        stat, dof = _chi(train, c)
+        ranked.append((round(chi2_survival(stat, dof) if dof > 0 else 1.0, 6), -stat, i, c))
+    return [r[3] for r in sorted(sorted(ranked)[:k], key=lambda r: r[2])]
+
+
+def test_top10_svm_matches_numpy_recurrence(spark, data_root, net):
+    kept, feats = _prepared(net)
+    train = kept[kept.source == "train_full"]
+    top = _top_features(train, feats, 10)
+    x = train[top].to_numpy(dtype=float)
+    s = 2.0 * train["label"].to_numpy() - 1.0
+    w = np.zeros(len(top))
+    for t in range(1, 101):
+        margin = np.zeros(len(x))
+        for j in range(len(top)):
+            margin = margin + x[:, j] * w[j]
+        g = -((s * (s * margin < 1.0)) @ x) / len(x)
+        new = w * (1 - 0.01 / math.sqrt(t)) - g / math.sqrt(t)
+        done = t >= 2 and np.linalg.norm(new - w) < 0.001 * max(np.linalg.norm(new), 1.0)
+        w = new
+        if done:
+            break
+    got = {r["feature"]: r["weight"] for r in connections.kdd_svm_top10(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert list(got) == top
+    assert [got[f] for f in top] == pytest.approx(w.tolist(), rel=1e-6, abs=1e-9)
+
+
+def test_top10_logistic_matches_newton(spark, data_root, net):
+    kept, feats = _prepared(net)
+    train = kept[kept.source == "train_full"]
+    top = _top_features(train, feats, 10)
+    x = train[top].to_numpy(dtype=float)
+    y = train["label"].to_numpy()
+    w = np.zeros(len(top))
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-(x @ w)))
+        step = np.linalg.lstsq(x.T @ (x * (p * (1 - p))[:, None]), x.T @ (y - p), rcond=1e-12)[0]
+        w = w + step
+    gradient = x.T @ (y - 1 / (1 + np.exp(-(x @ w))))
+    if np.max(np.abs(gradient)) > 1e-6 * len(x):
+        pytest.skip("no finite maximiser on these rows")
+    got = {r["feature"]: r["coefficient"] for r in connections.kdd_logistic_top10(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert [got[f] for f in top] == pytest.approx(w.tolist(), rel=1e-3, abs=1e-6)
