@@ -300,6 +300,23 @@ def chi_square_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, RANK_SCHEMA)
 
 
+def selected_features_by_k(spark: SparkSession, data_dir: str, ks=range(4, 41, 2)) -> DataFrame:
+    """Per train file and k: the features the sweep trains on, in descriptor order.
+
+    One ranking per file (chi-square on its rows, every value a category); the
+    selection for k is the k best, so each k's set contains the previous one.
+    """
+    net = load_netconn(spark, data_dir)
+    feats = connection_features(net)
+    rows = []
+    for source in TRAIN_SOURCES:
+        scores = chi_square_stats(_raw_labelled(net.where(_src(source))), feats)
+        positions = {s["feature"]: s["position"] for s in scores}
+        for k in ks:
+            rows += [(source, int(k), positions[f], f) for f in select_top_k(scores, k)]
+    return spark.createDataFrame(rows, "train_source string, k int, position int, feature string")
+
+
 def chi_square_rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each feature fitted on train_full against the rank fitted on test_full."""
     net = load_netconn(spark, data_dir)

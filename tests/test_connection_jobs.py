@@ -134,3 +134,20 @@ def test_top10_logistic_matches_newton(spark, data_root, net):
         pytest.skip("no finite maximiser on these rows")
     got = {r["feature"]: r["coefficient"] for r in connections.kdd_logistic_top10(spark, os.path.join(data_root, "sf0.01")).collect()}
     assert [got[f] for f in top] == pytest.approx(w.tolist(), rel=1e-3, abs=1e-6)
+
+
+def test_selected_features_are_nested_and_ranked(spark, data_root):
+    rows = connections.selected_features_by_k(spark, os.path.join(data_root, "sf0.01")).collect()
+    ranking = {
+        (r["train_source"], r["rank"]): r["feature"]
+        for r in connections.chi_square_top_k(spark, os.path.join(data_root, "sf0.01")).collect()
+    }
+    for source in ("train_full", "train_20pct"):
+        by_k = {}
+        for r in rows:
+            if r["train_source"] == source:
+                by_k.setdefault(r["k"], []).append((r["position"], r["feature"]))
+        for k, chosen in by_k.items():
+            assert len(chosen) == min(k, 41)
+            assert {f for _, f in chosen} == {ranking[(source, i)] for i in range(1, min(k, 41) + 1)}
+        assert all(set(by_k[k]) <= set(by_k[k + 2]) for k in range(4, 39, 2))
