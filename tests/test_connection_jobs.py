@@ -151,3 +151,44 @@ def test_selected_features_are_nested_and_ranked(spark, data_root):
             assert len(chosen) == min(k, 41)
             assert {f for _, f in chosen} == {ranking[(source, i)] for i in range(1, min(k, 41) + 1)}
         assert all(set(by_k[k]) <= set(by_k[k + 2]) for k in range(4, 39, 2))
+
+
+def _rows_by_id(rows):
+    out = {}
+    for r in rows:
+        out.setdefault(r[0], []).append(r)
+    return {k: sorted(v, key=str) for k, v in out.items()}
+
+
+def test_feature_preparation_matches_brute_force(spark, data_root, net):
+    kept, feats = _prepared(net)
+    want = _rows_by_id(
+        (int(cid), src == "train_full", float(lab), tuple(float(v) for v in vals))
+        for cid, src, lab, vals in zip(kept.conn_id, kept.source, kept.label, kept[feats].to_numpy())
+    )
+    got = _rows_by_id(
+        (r["conn_id"], r["is_train"], r["label"], tuple(r["features"]))
+        for r in connections.feature_preparation(spark, os.path.join(data_root, "sf0.01")).collect()
+    )
+    assert got.keys() == want.keys()
+    for cid, rows in want.items():
+        for g, w in zip(got[cid], rows):
+            assert g[:3] == w[:3]
+            assert list(g[3]) == pytest.approx(list(w[3]), rel=1e-12, abs=1e-15)
+
+
+def test_vector_assemble_codes(spark, data_root, net):
+    got = connections.vector_assemble(spark, os.path.join(data_root, "sf0.01"))
+    rows = got.collect()
+    feats = [c for c in net.columns if c not in META]
+    numeric = [c for c in feats if c not in TEXT]
+    kept = net[net.source.isin(["train_full", "test_full"])].dropna(subset=numeric)
+    assert len(rows) == len(kept)
+    codes = {r["category"]: r["code"] for r in connections.category_index(spark, os.path.join(data_root, "sf0.01")).collect()
+             if r["column"] == "service"}
+    pos = feats.index("service")
+    unseen = float(len(codes))
+    by_id = {int(c): s for c, s in zip(kept.conn_id, kept.service)}
+    for r in rows[:2000]:
+        s = by_id[r["conn_id"]]
+        assert r["features"][pos] == (float(codes[s]) if isinstance(s, str) and s in codes else unseen)
