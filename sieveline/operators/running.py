@@ -26,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sieveline.functions.columns import null_safe_join_condition
 from sieveline.session import checkpoint
 
 _PID = "__slice"
@@ -130,5 +129,3 @@ def group_totals(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[
         cond = cond & df[g].eqNullSafe(renamed[f"__g_{g}"])
     return df.join(renamed, cond, "inner").drop(*[f"__g_{g}" for g in group_cols])
 
-
-__all__ = ["running_totals", "group_totals", "null_safe_join_condition"]

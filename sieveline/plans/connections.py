@@ -556,6 +556,18 @@ WHERE source IN ('test_full', 'test_21') AND category IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+CONSTANT_FEATURES_SQL = """
+WITH src AS (SELECT * EXCLUDE (conn_id, source, capture_ts, class, level) FROM netconn WHERE source = 'train_full'),
+t AS (SELECT COLUMNS(*)::VARCHAR FROM src),
+u AS (SELECT * FROM (UNPIVOT t ON COLUMNS(*) INTO NAME feature VALUE value)),
+feats AS (SELECT column_name AS feature FROM (DESCRIBE src)),
+f AS (SELECT feature, count(*) AS non_null_rows, count(DISTINCT value) AS d FROM u GROUP BY feature)
+SELECT feats.feature, coalesce(f.non_null_rows, 0) AS non_null_rows,
+       (SELECT count(*) FROM src) - coalesce(f.non_null_rows, 0) AS null_rows
+FROM feats LEFT JOIN f ON f.feature = feats.feature
+WHERE coalesce(f.d, 0) <= 1
+"""
+
 FEATURE_PROFILE_SQL = """
 WITH src AS (SELECT * EXCLUDE (conn_id, capture_ts, class, level, protocol_type, service, flag) FROM netconn),
 u AS (SELECT * FROM (UNPIVOT src ON COLUMNS(* EXCLUDE (source)) INTO NAME feature VALUE value)),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -43,10 +43,18 @@ def descriptor_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(lines, connection_layout(spark, data_dir))
 
 
-def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line without exactly the descriptor's number of well-formed fields, with the reason."""
+def malformed_line_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every line without exactly the descriptor's number of well-formed fields, with the reason.
+
+    The reported lines, text included, are also written to a quarantine table
+    (a new folder per run under the job's folder in the shared checkpoint area).
+    """
     lines = read_table(spark, data_dir, "netconn_lines")
-    return malformed_lines(lines, connection_layout(spark, data_dir))
+    layout = connection_layout(spark, data_dir)
+    inputs = [table_path(data_dir, "netconn_lines"), table_path(data_dir, "field_specs")]
+    root = fresh_dir(out_dir or job_dir(spark, "malformed_line_report", inputs))
+    malformed_lines(lines, layout, keep_text=True).write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("line_id", "source", "n_fields", "problem", "bad_field")
 
 
 # --- sweeps ----------------------------------------------------------------------

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from sieveline.operators.chisquare import chi_square_scores, select_top_k
 from sieveline.operators.features import (
     CategoryCodes,
@@ -97,4 +95,3 @@ def test_top_k_keeps_original_order_and_all_when_k_large():
     assert select_top_k(scores, 2) == ["b", "c"]
     assert select_top_k(scores, 3) == ["b", "c", "d"]
     assert select_top_k(scores, 10) == ["a", "b", "c", "d"]
-    _ = F

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from sieveline.sources.descriptor import Layout, descriptor_schema
 from sieveline.sources.lines import malformed_lines, parse_lines, well_formed
 
@@ -71,4 +69,3 @@ def test_malformed_lines(spark):
     }
     kept = {r["line_id"] for r in well_formed(_lines(spark), layout).select("line_id").collect()}
     assert kept == {4, 6}
-    _ = F

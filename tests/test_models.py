@@ -69,8 +69,6 @@ def test_naive_bayes_closed_form_and_prediction(spark):
     ys = [1, 0, 1, 0]
     df, cols = _frame(spark, xs, ys)
     model = naive_bayes_sums(df, cols).model(cols[:2])
-    s1 = [3.0, 1.0]
-    s0 = [0.0, 3.0]
     assert model.prior_log[1.0] == pytest.approx(math.log(3 / 6))
     assert model.theta_log[1.0] == pytest.approx([math.log(4 / 6), math.log(2 / 6)])
     assert model.theta_log[0.0] == pytest.approx([math.log(1 / 5), math.log(4 / 5)])
@@ -79,7 +77,6 @@ def test_naive_bayes_closed_form_and_prediction(spark):
         a0 = model.prior_log[0.0] + sum(t * v for t, v in zip(model.theta_log[0.0], x[:2]))
         a1 = model.prior_log[1.0] + sum(t * v for t, v in zip(model.theta_log[1.0], x[:2]))
         assert r["prediction"] == (1.0 if a1 > a0 else 0.0)
-    _ = (s0, s1)
 
 
 def test_naive_bayes_rejects_negative_values(spark):
