@@ -202,10 +202,13 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of test rows whose Naive Bayes class equals the label."""
     pred = bayes_hard_predictions(spark, data_dir)
     hit = F.when(F.col("prediction") == F.col("label"), 1).otherwise(0)
-    return pred.agg(
-        F.count(F.lit(1)).alias("n_test"), F.sum(hit).cast("bigint").alias("correct")
-    ).select("n_test", F.coalesce(F.col("correct"), F.lit(0)).cast("bigint").alias("correct"),
-             (F.col("correct") / F.col("n_test")).alias("accuracy"))
+    counts = pred.agg(F.count(F.lit(1)).alias("n_test"), F.sum(hit).cast("bigint").alias("correct"))
+    correct = F.coalesce(F.col("correct"), F.lit(0)).cast("bigint")
+    return counts.select(
+        "n_test",
+        correct.alias("correct"),
+        F.when(F.col("n_test") > 0, correct / F.col("n_test")).alias("accuracy"),
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,13 @@ def test_top_k_keeps_original_order_and_all_when_k_large():
     assert select_top_k(scores, 2) == ["b", "c"]
     assert select_top_k(scores, 3) == ["b", "c", "d"]
     assert select_top_k(scores, 10) == ["a", "b", "c", "d"]
+
+
+def test_chi_square_does_not_depend_on_partitioning(spark):
+    rows = [(float(i % 7), f"v{i % 5}", float((i * 7919) % 3 == 0)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "x double, s string, label double")
+    one = chi_square_scores(df.coalesce(1), ["x", "s"])
+    many = chi_square_scores(df.repartition(11), ["x", "s"])
+    for a, b in zip(one, many):
+        assert (a["feature"], a["dof"], a["rows"]) == (b["feature"], b["dof"], b["rows"])
+        assert a["statistic"] == pytest.approx(b["statistic"], rel=1e-12)

@@ -111,3 +111,13 @@ def test_running_totals_match_window(spark):
     joined = got.join(ref, ["o"])
     assert joined.count() == 2000
     assert joined.where(F.col("cum_v") != F.col("ref")).count() == 0
+
+
+def test_areas_do_not_depend_on_partitioning(spark):
+    rnd = random.Random(21)
+    pairs = [(round(rnd.random(), 2), 1 if rnd.random() < 0.3 else 0) for _ in range(3000)]
+    df = _scored(spark, pairs)
+    one = curve_areas(df.coalesce(1), ["g"]).collect()[0]
+    many = curve_areas(df.repartition(13), ["g"]).collect()[0]
+    assert one["auroc"] == pytest.approx(many["auroc"], rel=1e-12)
+    assert one["aupr"] == pytest.approx(many["aupr"], rel=1e-12)
