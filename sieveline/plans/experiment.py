@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from sieveline.operators.models import (
     bayes_spec,
     fit_linear_svm,
     fit_logistic,
+    NaiveBayesSums,
     logistic_spec,
     naive_bayes_sums,
     score_many,
@@ -41,13 +44,20 @@ def feature_sets(prepared: PreparedSet, ks: Sequence[int], with_chi: bool = True
     return {k: tuple(select_top_k(scores, k)) for k in ks}
 
 
-def sweep(
-    prepared: PreparedSet,
-    ks: Sequence[int],
-    with_chi: bool = True,
-    models: Sequence[str] = MODELS,
-) -> DataFrame:
-    """One row per (model, k): auroc, aupr and accuracy on the test rows."""
+@dataclass
+class SweepModels:
+    """Feature sets per k and the models fitted on them (one fit per distinct set)."""
+
+    sets: dict[int, tuple[str, ...]]
+    svm: dict
+    logistic: dict
+    bayes: NaiveBayesSums | None
+
+
+def fit_sweep_models(
+    prepared: PreparedSet, ks: Sequence[int], with_chi: bool = True, models: Sequence[str] = MODELS
+) -> SweepModels:
+    """Rank once, then fit every model for every k; the fits share their passes over the train rows."""
     ks = list(dict.fromkeys(int(k) for k in ks))
     train = prepared.train().select("label", *prepared.features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -56,19 +66,31 @@ def sweep(
         svm = fit_linear_svm(train, distinct_sets) if "svm" in models else {}
         logit = fit_logistic(train, distinct_sets) if "logistic" in models else {}
         nb_sums = naive_bayes_sums(train, prepared.features) if "bayes" in models else None
-        specs = []
-        for k in ks:
-            s = sets[k]
-            if "svm" in models:
-                specs.append(svm_spec("svm", k, svm[s]))
-            if "logistic" in models:
-                specs.append(logistic_spec("logistic", k, logit[s]))
-            if "bayes" in models:
-                specs.append(bayes_spec("bayes", k, nb_sums.model(list(s))))
-        scored = score_many(prepared.test(), specs)
-        return evaluate(scored).persist()
     finally:
         train.unpersist()
+    return SweepModels(sets, svm, logit, nb_sums)
+
+
+def sweep(
+    prepared: PreparedSet,
+    ks: Sequence[int],
+    with_chi: bool = True,
+    models: Sequence[str] = MODELS,
+) -> DataFrame:
+    """One row per (model, k): auroc, aupr and accuracy on the test rows."""
+    ks = list(dict.fromkeys(int(k) for k in ks))
+    fitted = fit_sweep_models(prepared, ks, with_chi, models)
+    specs = []
+    for k in ks:
+        s = fitted.sets[k]
+        if "svm" in models:
+            specs.append(svm_spec("svm", k, fitted.svm[s]))
+        if "logistic" in models:
+            specs.append(logistic_spec("logistic", k, fitted.logistic[s]))
+        if "bayes" in models:
+            specs.append(bayes_spec("bayes", k, fitted.bayes.model(list(s))))
+    scored = score_many(prepared.test(), specs)
+    return evaluate(scored).persist()
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

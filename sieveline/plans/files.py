@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sieveline.plans.experiment import MODELS, sweep
+from sieveline.plans.experiment import MODELS, fit_sweep_models, sweep
 from sieveline.plans.prepare import PreparedSet, prepare_banknotes, prepare_connections
 from sieveline.session import fresh_dir, job_dir, read_table, table_path
 from sieveline.sources.descriptor import Layout, descriptor_schema as build_descriptor_schema
@@ -138,6 +138,24 @@ def kdd_full_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return connection_sweep(spark, data_dir, "train_full", "test_full", DEFAULT_KS)
 
 
+def kdd_weights_by_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:
+    """SVM weights and logistic coefficients of the full-file sweep, per k and selected feature.
+
+    The same parsing, train-only preparation, ranking and fits as
+    ``kdd_full_sweep``; instead of test areas it returns the fitted linear
+    models, which show how the selected features drive each k's ROC area.
+    """
+    prep = prepared_connection_lines(spark, data_dir, "train_full", "test_full")
+    fitted = fit_sweep_models(prep, ks, True, ("svm", "logistic"))
+    position = {f: i for i, f in enumerate(prep.features, start=1)}
+    rows = []
+    for k in dict.fromkeys(int(k) for k in ks):
+        s = fitted.sets[k]
+        for name, values in (("svm", fitted.svm[s].weights), ("logistic", fitted.logistic[s].coefficients)):
+            rows += [(name, k, f, position[f], float(v)) for f, v in zip(s, values)]
+    return spark.createDataFrame(rows, "model string, k int, feature string, position int, weight double")
+
+
 def kdd_subset_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the 20% train file, test on the level-21 test file, k = 4, 6, ..., 40."""
     return connection_sweep(spark, data_dir, "train_20pct", "test_21", DEFAULT_KS)

@@ -45,3 +45,16 @@ def test_stream_window_counts_match_batch(spark, small_dir):
         .withColumn("attack_rows", F.col("rows") - F.col("normal_rows"))
     )
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_weights_by_k_cover_the_selected_features(spark, small_dir):
+    rows = files.kdd_weights_by_k(spark, small_dir, ks=(4, 6)).collect()
+    by = {}
+    for r in rows:
+        by.setdefault((r["model"], r["k"]), []).append(r)
+    assert set(by) == {(m, k) for m in ("svm", "logistic") for k in (4, 6)}
+    for (_, k), rs in by.items():
+        assert len(rs) == k
+        assert [r["position"] for r in rs] == sorted(r["position"] for r in rs)
+    four = {r["feature"] for r in by[("svm", 4)]}
+    assert four <= {r["feature"] for r in by[("svm", 6)]}
