@@ -568,6 +568,76 @@ FROM feats LEFT JOIN f ON f.feature = feats.feature
 WHERE coalesce(f.d, 0) <= 1
 """
 
+VECTOR_ASSEMBLE_SQL = """
+WITH train AS (SELECT protocol_type, service, flag FROM netconn WHERE source = 'train_full'),
+c AS (
+  SELECT 'protocol_type' AS "column", protocol_type AS category FROM train
+  UNION ALL SELECT 'service', service FROM train
+  UNION ALL SELECT 'flag', flag FROM train),
+g AS (SELECT "column", category, count(*) AS rows FROM c WHERE category IS NOT NULL GROUP BY 1, 2),
+codes AS (
+  SELECT "column", category, row_number() OVER (PARTITION BY "column" ORDER BY rows DESC, category) - 1 AS code,
+         count(*) OVER (PARTITION BY "column") AS n
+  FROM g),
+sizes AS (SELECT "column", max(n) AS n FROM codes GROUP BY 1),
+kept AS (
+  SELECT * FROM netconn
+  WHERE source IN ('train_full', 'test_full')
+    AND COLUMNS(* EXCLUDE (conn_id, source, capture_ts, class, level, protocol_type, service, flag)) IS NOT NULL),
+coded AS (
+  SELECT k.* REPLACE (
+           coalesce(p.code, (SELECT n FROM sizes WHERE "column" = 'protocol_type'))::DOUBLE AS protocol_type,
+           coalesce(s.code, (SELECT n FROM sizes WHERE "column" = 'service'))::DOUBLE AS service,
+           coalesce(f.code, (SELECT n FROM sizes WHERE "column" = 'flag'))::DOUBLE AS flag)
+  FROM kept k
+  LEFT JOIN codes p ON p."column" = 'protocol_type' AND p.category = k.protocol_type
+  LEFT JOIN codes s ON s."column" = 'service' AND s.category = k.service
+  LEFT JOIN codes f ON f."column" = 'flag' AND f.category = k.flag)
+SELECT conn_id, source = 'train_full' AS is_train,
+       list_value(*COLUMNS(* EXCLUDE (conn_id, source, capture_ts, class, level)))::DOUBLE[] AS features
+FROM coded
+"""
+
+FEATURE_PREPARATION_SQL = """
+WITH train AS (SELECT protocol_type, service, flag FROM netconn WHERE source = 'train_full'),
+c AS (
+  SELECT 'protocol_type' AS "column", protocol_type AS category FROM train
+  UNION ALL SELECT 'service', service FROM train
+  UNION ALL SELECT 'flag', flag FROM train),
+g AS (SELECT "column", category, count(*) AS rows FROM c WHERE category IS NOT NULL GROUP BY 1, 2),
+codes AS (
+  SELECT "column", category, row_number() OVER (PARTITION BY "column" ORDER BY rows DESC, category) - 1 AS code,
+         count(*) OVER (PARTITION BY "column") AS n
+  FROM g),
+sizes AS (SELECT "column", max(n) AS n FROM codes GROUP BY 1),
+kept AS (
+  SELECT * FROM netconn
+  WHERE source IN ('train_full', 'test_full')
+    AND COLUMNS(* EXCLUDE (conn_id, source, capture_ts, class, level, protocol_type, service, flag)) IS NOT NULL),
+coded AS (
+  SELECT k.* REPLACE (
+           coalesce(p.code, (SELECT n FROM sizes WHERE "column" = 'protocol_type'))::DOUBLE AS protocol_type,
+           coalesce(s.code, (SELECT n FROM sizes WHERE "column" = 'service'))::DOUBLE AS service,
+           coalesce(f.code, (SELECT n FROM sizes WHERE "column" = 'flag'))::DOUBLE AS flag)
+  FROM kept k
+  LEFT JOIN codes p ON p."column" = 'protocol_type' AND p.category = k.protocol_type
+  LEFT JOIN codes s ON s."column" = 'service' AND s.category = k.service
+  LEFT JOIN codes f ON f."column" = 'flag' AND f.category = k.flag),
+vectors AS (
+  SELECT conn_id, source = 'train_full' AS is_train,
+         CASE WHEN class = 'normal' THEN 0.0 ELSE 1.0 END AS label,
+         list_value(*COLUMNS(* EXCLUDE (conn_id, source, capture_ts, class, level)))::DOUBLE[] AS features
+  FROM coded),
+spread AS (
+  SELECT list(sd ORDER BY i) AS sds FROM (
+    SELECT i, stddev_samp(features[i]) AS sd
+    FROM vectors, range(1, 42) AS r(i) WHERE is_train GROUP BY i))
+SELECT conn_id, is_train, label,
+       list_transform(range(1, len(features) + 1),
+                      lambda i: CASE WHEN coalesce(sds[i], 0) = 0 THEN 0.0 ELSE features[i] / sds[i] END) AS features
+FROM vectors, spread
+"""
+
 FEATURE_PROFILE_SQL = """
 WITH src AS (SELECT * EXCLUDE (conn_id, capture_ts, class, level, protocol_type, service, flag) FROM netconn),
 u AS (SELECT * FROM (UNPIVOT src ON COLUMNS(* EXCLUDE (source)) INTO NAME feature VALUE value)),
