@@ -300,6 +300,36 @@ SELECT dataset, position::INTEGER AS position, name,
 FROM field_specs
 """
 
+# Column names of the connection files in file order (the descriptor's connection rows).
+CONNECTION_FILE_COLUMNS = (
+    "duration", "protocol_type", "service", "flag", "src_bytes", "dst_bytes", "land", "wrong_fragment",
+    "urgent", "hot", "num_failed_logins", "logged_in", "num_compromised", "root_shell", "su_attempted",
+    "num_root", "num_file_creations", "num_shells", "num_access_files", "num_outbound_cmds",
+    "is_host_login", "is_guest_login", "count", "srv_count", "serror_rate", "srv_serror_rate",
+    "rerror_rate", "srv_rerror_rate", "same_srv_rate", "diff_srv_rate", "srv_diff_host_rate",
+    "dst_host_count", "dst_host_srv_count", "dst_host_same_srv_rate", "dst_host_diff_srv_rate",
+    "dst_host_same_src_port_rate", "dst_host_srv_diff_host_rate", "dst_host_serror_rate",
+    "dst_host_srv_serror_rate", "dst_host_rerror_rate", "dst_host_srv_rerror_rate", "class", "level",
+)
+_TEXT_FIELDS = ("protocol_type", "service", "flag")
+
+
+def _scan_field(position: int, name: str) -> str:
+    field = f"f[{position}]"
+    if name == "class":
+        return f"CASE WHEN {field} = 'normal' THEN 'normal' ELSE 'attack' END AS class"
+    if name in _TEXT_FIELDS:
+        return f"{field} AS {name}"
+    return f"CASE WHEN regexp_full_match({field}, '-?[0-9]+(\\.[0-9]*)?') THEN {field}::DOUBLE END AS \"{name}\""
+
+
+DESCRIPTOR_CSV_SCAN_SQL = (
+    "WITH l AS (SELECT line_id, source, string_split(line, ',') AS f FROM netconn_lines WHERE line <> '')\n"
+    "SELECT line_id, source,\n       "
+    + ",\n       ".join(_scan_field(i, n) for i, n in enumerate(CONNECTION_FILE_COLUMNS, start=1) if n != "level")
+    + "\nFROM l\n"
+)
+
 MALFORMED_LINE_REPORT_SQL = """
 WITH l AS (
   SELECT line_id, source, line, CASE WHEN line = '' THEN [] ELSE string_split(line, ',') END AS f
