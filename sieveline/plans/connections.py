@@ -598,8 +598,8 @@ SELECT conn_id, source = 'train_full' AS is_train,
 FROM coded
 """
 
-FEATURE_PREPARATION_SQL = """
-WITH train AS (SELECT protocol_type, service, flag FROM netconn WHERE source = 'train_full'),
+_PREPARED_CTES = """
+train AS (SELECT protocol_type, service, flag FROM netconn WHERE source = 'train_full'),
 c AS (
   SELECT 'protocol_type' AS "column", protocol_type AS category FROM train
   UNION ALL SELECT 'service', service FROM train
@@ -625,17 +625,42 @@ coded AS (
   LEFT JOIN codes f ON f."column" = 'flag' AND f.category = k.flag),
 vectors AS (
   SELECT conn_id, source = 'train_full' AS is_train,
-         CASE WHEN class = 'normal' THEN 0.0 ELSE 1.0 END AS label,
+         (CASE WHEN class = 'normal' THEN 0.0 ELSE 1.0 END)::DOUBLE AS label,
          list_value(*COLUMNS(* EXCLUDE (conn_id, source, capture_ts, class, level)))::DOUBLE[] AS features
   FROM coded),
 spread AS (
   SELECT list(sd ORDER BY i) AS sds FROM (
     SELECT i, stddev_samp(features[i]) AS sd
-    FROM vectors, range(1, 42) AS r(i) WHERE is_train GROUP BY i))
-SELECT conn_id, is_train, label,
-       list_transform(range(1, len(features) + 1),
-                      lambda i: CASE WHEN coalesce(sds[i], 0) = 0 THEN 0.0 ELSE features[i] / sds[i] END) AS features
-FROM vectors, spread
+    FROM vectors, range(1, 42) AS r(i) WHERE is_train GROUP BY i)),
+prepared AS (
+  SELECT conn_id, is_train, label,
+         list_transform(range(1, len(features) + 1),
+                        lambda i: CASE WHEN coalesce(sds[i], 0) = 0 THEN 0.0 ELSE features[i] / sds[i] END) AS features
+  FROM vectors, spread
+  )
+"""
+
+FEATURE_PREPARATION_SQL = f"""
+WITH {_PREPARED_CTES}
+SELECT conn_id, is_train, label, features FROM prepared
+"""
+
+KDD_NAIVE_BAYES_ALL_FEATURES_SQL = f"""
+WITH {_PREPARED_CTES},
+sums AS (
+  SELECT label, i, sum(features[i]) AS s
+  FROM prepared, range(1, 42) AS r(i) WHERE is_train GROUP BY label, i),
+totals AS (SELECT label, sum(s) AS total FROM sums GROUP BY label),
+counts AS (SELECT label, count(*) AS n_c FROM prepared WHERE is_train GROUP BY label),
+everyone AS (SELECT count(*) AS n FROM prepared WHERE is_train)
+SELECT sums.label, fs.name AS feature, sums.i::INTEGER AS position,
+       ln((counts.n_c + 1) / (everyone.n + 2)) AS prior_log,
+       ln((sums.s + 1) / (totals.total + 41)) AS theta_log
+FROM sums
+JOIN totals ON totals.label = sums.label
+JOIN counts ON counts.label = sums.label
+CROSS JOIN everyone
+JOIN field_specs fs ON fs.dataset = 'kdd' AND fs.position = sums.i
 """
 
 FEATURE_PROFILE_SQL = """
