@@ -519,6 +519,12 @@ SELECT conn_id, source, source = 'train_full' AS is_train
 FROM netconn WHERE source IN ('train_full', 'test_full')
 """
 
+FEATURE_PROJECTION_SQL = """
+SELECT conn_id, source, * EXCLUDE (conn_id, source, capture_ts, class, level),
+       CASE WHEN class = 'normal' THEN 'normal' ELSE 'attack' END AS class
+FROM netconn
+"""
+
 CATEGORY_INDEX_SQL = """
 WITH t AS (SELECT protocol_type, service, flag FROM netconn WHERE source = 'train_full'),
 c AS (
