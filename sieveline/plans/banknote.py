@@ -367,6 +367,26 @@ SELECT reading_id,
 FROM n
 """
 
+L1_THEN_STANDARD_SCALE_SQL = f"""
+WITH {_KEPT},
+n AS (SELECT *, abs(variance) + abs(skewness) + abs(curtosis) + abs(entropy) AS norm FROM kept),
+l1 AS (
+  SELECT reading_id, is_train,
+         CASE WHEN norm = 0 THEN 0.0 ELSE variance / norm END AS variance,
+         CASE WHEN norm = 0 THEN 0.0 ELSE skewness / norm END AS skewness,
+         CASE WHEN norm = 0 THEN 0.0 ELSE curtosis / norm END AS curtosis,
+         CASE WHEN norm = 0 THEN 0.0 ELSE entropy / norm END AS entropy
+  FROM n),
+s AS (SELECT stddev_samp(variance) AS v, stddev_samp(skewness) AS s, stddev_samp(curtosis) AS c,
+             stddev_samp(entropy) AS e FROM l1 WHERE is_train)
+SELECT reading_id, is_train,
+       CASE WHEN coalesce(s.v, 0) = 0 THEN 0.0 ELSE variance / s.v END AS variance,
+       CASE WHEN coalesce(s.s, 0) = 0 THEN 0.0 ELSE skewness / s.s END AS skewness,
+       CASE WHEN coalesce(s.c, 0) = 0 THEN 0.0 ELSE curtosis / s.c END AS curtosis,
+       CASE WHEN coalesce(s.e, 0) = 0 THEN 0.0 ELSE entropy / s.e END AS entropy
+FROM l1, s
+"""
+
 _SCORES = """
 scores AS (
   SELECT 'variance' AS feature, variance AS score, class AS y FROM banknote_readings WHERE variance IS NOT NULL
