@@ -426,3 +426,28 @@ SELECT i.model, i.run_seq, i.dataset, i.train_source, i.test_source, i.ks,
        r.k AS best_k, r.auroc AS best_auroc, r.aupr AS aupr_at_best
 FROM info i LEFT JOIN ranked r ON r.model = i.model AND r.run_seq = i.run_seq AND r.rn = 1
 """
+
+RESULTS_SINK_SQL = f"""
+WITH {_INGEST_CTE},
+blocks AS (
+  SELECT model, run_seq, any_value(dataset) AS dataset, any_value(train_source) AS train_source,
+         any_value(test_source) AS test_source, count(*) + 2 AS n_lines
+  FROM ingested GROUP BY model, run_seq),
+offs AS (
+  SELECT *, sum(n_lines) OVER (PARTITION BY model ORDER BY run_seq ROWS UNBOUNDED PRECEDING) - n_lines AS before
+  FROM blocks),
+body AS (
+  SELECT i.model, o.before, i.k, i.auroc, i.aupr,
+         row_number() OVER (PARTITION BY i.model, i.run_seq
+                            ORDER BY i.k, i.auroc ASC NULLS FIRST, i.aupr ASC NULLS FIRST) AS pos
+  FROM ingested i JOIN offs o ON o.model = i.model AND o.run_seq = i.run_seq),
+lines AS (
+  SELECT model || '.log' AS log_file, before + 1 AS line_no, 'Dataset: ' || coalesce(dataset, '') AS line FROM offs
+  UNION ALL
+  SELECT model || '.log', before + 2,
+         'Train dataset: ' || coalesce(train_source, '') || '; Test dataset: ' || coalesce(test_source, '') FROM offs
+  UNION ALL
+  SELECT model || '.log', before + 2 + pos,
+         'chiSqNum: ' || k || ' ' || coalesce(auroc::VARCHAR, 'NaN') || ' ' || coalesce(aupr::VARCHAR, 'NaN') FROM body)
+SELECT log_file, line_no::INTEGER AS line_no, line FROM lines
+"""
