@@ -13,6 +13,7 @@ written again and only whole files count.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieveline.llm import text as tx
+from sieveline.llm.token_counts import byte_letters
 from sieveline.session import fresh_dir, read_table, shared_dir
 
 END_ID = 2
@@ -30,6 +32,9 @@ RANK_BITS = 512
 BLOCK_TOKENS = 500_000
 KNOWN_WORDS = 400_000  # words whose ids a task remembers; beyond it starts afresh
 
+# marks between a letter and white space are a word of their own to the vocabulary
+LAST_MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?=\s|$)")
+
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
 FILE_SCHEMA = f"part long, block long, n_tokens long, doc_ids array<long>, lengths array<long>, levels array<{LEVEL}>"
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
@@ -91,7 +96,8 @@ class WordEncoder:
     """Encodes texts word by word, remembering each word's ids.
 
     The vocabulary drops white space and never joins what it separates, so a text's ids
-    are those of its words in order.
+    are those of its words in order. Lower-case Latin words need none of its preparation
+    and go to its merges directly.
     """
 
     def __init__(self, path: str):
@@ -99,18 +105,27 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # lower case is the vocabulary's own first step; special tokens are matched before it
-        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        words = [(t if b"<|" in t else LAST_MARKS.sub(rb" \1", t.lower())).split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         fresh = list({w for ws in words for w in ws}.difference(self.known))
-        if fresh:
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, encoded))
+        other = []
+        for word in fresh:
+            text = word.decode()
+            if text.isalpha() and text.islower() and max(text) < "\u0250":
+                tokens = self.model.tokenize(text if text.isascii() else word.decode("latin-1").translate(self.letters))
+                self.known[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            else:
+                other.append((word, text))
+        encoded = self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, "<u4").tobytes()) for (word, _), e in zip(other, encoded))
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
