@@ -7,9 +7,7 @@ PR evaluation, and the sweeps, sources, sinks and streams built from them.
 
 import sys
 
-# Part of every restartable job's folder name: results committed by another
-# version of the library are never taken as already done.
-__version__ = "0.3.0"
+__version__ = "0.4.0"
 
 from pyspark import cloudpickle
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A field counts as a number when it is an optional minus sign, digits and an
 # optional decimal point followed by optional digits ("12", "0.25", "-3", "3.").
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
 
 # The only class value that is kept as "normal"; everything else is an attack.
 NORMAL_CLASS = "normal"

@@ -9,18 +9,25 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
+NORMAL_DOF = 1_000_000
+
 
 def chi2_survival(statistic: float, dof: float) -> float:
     """Upper-tail probability of the chi-square distribution, P[X >= statistic].
 
     Uses the regularised incomplete gamma function Q(dof/2, statistic/2): a power
-    series below the mean and a continued fraction above it. dof 0 or a zero
-    statistic gives 1.
+    series below the mean and a continued fraction above it. Beyond
+    ``NORMAL_DOF``, where both take ever more terms, the cube root of the statistic
+    is normal to more than six decimals. dof 0 or a zero statistic gives 1.
     """
     if dof is None or statistic is None:
         return None
     if dof <= 0 or statistic <= 0:
         return 1.0
+    if dof > NORMAL_DOF:
+        spread = 2.0 / (9.0 * dof)
+        z = ((statistic / dof) ** (1.0 / 3.0) - (1.0 - spread)) / math.sqrt(spread)
+        return 0.5 * math.erfc(z / math.sqrt(2.0))
     a = dof / 2.0
     x = statistic / 2.0
     if x < a + 1.0:
@@ -28,7 +35,7 @@ def chi2_survival(statistic: float, dof: float) -> float:
         term = 1.0 / a
         total = term
         ap = a
-        for _ in range(1_000_000):
+        for _ in range(100_000):
             ap += 1.0
             term *= x / ap
             total += term
@@ -43,7 +50,7 @@ def chi2_survival(statistic: float, dof: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 1_000_000):
+    for i in range(1, 100_000):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b

@@ -104,20 +104,24 @@ def chi_square_from_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def with_p_values(spark: SparkSession, stats: DataFrame) -> list[Row]:
-    """Collect the per-feature statistics (one row per feature) and add p-values."""
+def with_p_values(stats: DataFrame, features: Sequence[str]) -> list[dict]:
+    """Collect the per-feature statistics (one row per feature) and add p-values.
+
+    A feature without any value has no cells; it gets statistic 0 and p-value 1.
+    """
+    found = {r["feature"]: r.asDict() for r in stats.collect()}
     rows = []
-    for r in stats.collect():
-        d = r.asDict()
+    for i, f in enumerate(features, start=1):
+        empty = {"feature": f, "position": i, "distinct_values": 0, "rows": 0, "statistic": 0.0, "dof": 0}
+        d = found.get(f, empty)
         d["p_value"] = chi2_survival(d["statistic"], d["dof"]) if d["dof"] > 0 else 1.0
         rows.append(d)
-    rows.sort(key=lambda d: d["position"])
     return rows
 
 
 def chi_square_scores(df: DataFrame, features: Sequence[str], label_col: str = "label") -> list[dict]:
     """Statistic, dof and p-value for each feature, as dictionaries in feature order."""
-    return with_p_values(df.sparkSession, chi_square_from_cells(contingency_cells(df, features, label_col)))
+    return with_p_values(chi_square_from_cells(contingency_cells(df, features, label_col)), features)
 
 
 def scores_frame(spark: SparkSession, scores: list[dict]) -> DataFrame:

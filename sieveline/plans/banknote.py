@@ -264,19 +264,25 @@ def _feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("s.feature", "s.score", "label").where(F.col("score").isNotNull())
 
 
+def _every_feature(areas: DataFrame, area: str) -> DataFrame:
+    """One row per feature; one without any value has no negative rows, so its area is 1."""
+    names = areas.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
+    return names.join(areas, "feature", "left").select("feature", F.coalesce(area, F.lit(1.0)).alias(area))
+
+
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area of each raw feature used as a score for the forged class."""
-    return curve_areas(_feature_scores(spark, data_dir), ["feature"]).select("feature", "auroc")
+    return _every_feature(curve_areas(_feature_scores(spark, data_dir), ["feature"]), "auroc")
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact trapezoid PR area of each raw feature used as a score."""
-    return curve_areas(_feature_scores(spark, data_dir), ["feature"]).select("feature", "aupr")
+    return _every_feature(curve_areas(_feature_scores(spark, data_dir), ["feature"]), "aupr")
 
 
 def binned_roc_auc(spark: SparkSession, data_dir: str, max_points: int = 1000) -> DataFrame:
     """ROC area of each raw feature from a curve down-sampled to at most 1000 points."""
-    return binned_roc_area(_feature_scores(spark, data_dir), ["feature"], max_points)
+    return _every_feature(binned_roc_area(_feature_scores(spark, data_dir), ["feature"], max_points - 1), "auroc")
 
 
 def _low_variance_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -332,7 +332,7 @@ def binned_chi_square_scores(spark: SparkSession, data_dir: str, bins: int = 10)
     net = load_netconn(spark, data_dir)
     feats = numeric_features(net, connection_features(net))
     cells = contingency_cells(_raw_labelled(net.where(_src(TRAIN_FULL))), feats)
-    stats = with_p_values(spark, chi_square_from_cells(binned_cells(cells, bins)))
+    stats = with_p_values(chi_square_from_cells(binned_cells(cells, bins)), feats)
     rows = [(s["feature"], int(s["distinct_values"]), s["statistic"], s["dof"], s["p_value"]) for s in stats]
     return spark.createDataFrame(rows, "feature string, bins int, statistic double, dof bigint, p_value double")
 

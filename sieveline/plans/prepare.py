@@ -88,16 +88,14 @@ def prepare_connections(
 
 
 def prepared_columns(prep: PreparedSet) -> list[Column]:
-    """The fitted codes and scaling as expressions over raw feature columns (for streams)."""
-    text = set(prep.codes.sizes) if prep.codes else set()
-    coded = {c: (prep.codes.code_expr(c) if c in text else F.col(c)) for c in prep.features}
+    """The fitted scaling as expressions over features whose text columns are coded already (for streams)."""
     out = []
     for c in prep.features:
         s = (prep.divisors or {}).get(c)
         if s is None or s == 0 or s != s:
-            out.append(F.when(coded[c].isNotNull(), F.lit(0.0)).alias(c))
+            out.append(F.when(F.col(c).isNotNull(), F.lit(0.0)).alias(c))
         else:
-            out.append((coded[c] / F.lit(float(s))).alias(c))
+            out.append((F.col(c) / F.lit(float(s))).alias(c))
     return out
 
 

@@ -9,11 +9,15 @@ session has none, as happens in local tests.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Raise this whenever a model or a stored format changes its results, so that none
+# committed before are taken as done.
+RESULTS_EDITION = 4
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,36 +39,41 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a unique child folder; use its parent as the root
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     fresh = tempfile.mkdtemp(prefix="sieveline-")
     sc.setCheckpointDir(fresh)
-    spark.conf.set("spark.checkpoint.dir", fresh)
     return fresh
 
 
-def input_fingerprint(paths: list[str]) -> str:
-    """Short digest of input paths (and, for local files, their size and mtime)."""
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short digest of the inputs' files: path, size and time of each, on any storage."""
     h = hashlib.sha1()
     for p in sorted(paths):
-        h.update(p.encode())
-        local = p[len("file:"):] if p.startswith("file:") else p
-        if os.path.exists(local):
-            for root, _, files in os.walk(local) if os.path.isdir(local) else [(os.path.dirname(local), None, [os.path.basename(local)])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{f}:{st.st_size}:{int(st.st_mtime)}".encode())
+        # of these files only the listing is read, not their content
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        facts = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        h.update(f"{p}:{tuple(files.agg(F.count('*'), F.sum(facts)).first())}".encode())
     return h.hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, inputs: list[str]) -> str:
     """Stable output folder for a job over given inputs, under the shared folder.
 
-    The same job over the same inputs, run by the same library version, maps to
-    the same folder, which is what lets a rerun find and skip the work a stopped
-    run already committed.
+    The same job over the same files maps to the same folder, which is what lets a
+    rerun find and skip the work a stopped run already committed. A refreshed table or
+    another ``RESULTS_EDITION`` starts afresh.
     """
-    from sieveline import __version__
+    return f"{shared_dir(spark)}/sieveline-{RESULTS_EDITION}/{job}/{input_fingerprint(spark, inputs)}"
+
 
-    return f"{shared_dir(spark)}/sieveline-{__version__}/{job}/{input_fingerprint(inputs)}"
+def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Stable folder for a stream's progress and output, by job and table folder only.
+
+    Files that arrive later continue the same stream.
+    """
+    name = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/sieveline-{RESULTS_EDITION}/{job}/{name}"
 
 
 def fresh_dir(base: str) -> str:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from sieveline.functions.stats import shortest_decimal
 from sieveline.operators.running import running_totals
 
-DATASET_LINE = r"^Dataset: (.+)$"
-PAIR_LINE = r"^Train dataset: (.+); Test dataset: (.+)$"
+DATASET_LINE = r"^Dataset: (.+)\z"
+PAIR_LINE = r"^Train dataset: (.+); Test dataset: (.+)\z"
 NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|NaN)"
-K_LINE = rf"^chiSqNum: (-?[0-9]+) {NUMBER} {NUMBER}$"
+K_LINE = rf"^chiSqNum: (-?[0-9]+) {NUMBER} {NUMBER}\z"
 LOG_SUFFIX = ".log"
 
 
@@ -38,7 +38,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("line").rlike(DATASET_LINE), "dataset")
         .when(F.col("line").rlike(PAIR_LINE), "pair")
-        .when(F.col("line").rlike(K_LINE), "k")
+        .when(F.regexp_extract("line", K_LINE, 1).try_cast("int").isNotNull(), "k")
     )
     tagged = lines.select(
         "line_id",
@@ -87,7 +87,7 @@ def parse_result_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     k_rows = in_block.where(F.col("kind") == "k").select(
         "log_file",
         "run_seq",
-        F.regexp_extract("line", K_LINE, 1).cast("int").alias("k"),
+        F.regexp_extract("line", K_LINE, 1).try_cast("int").alias("k"),
         _number(F.regexp_extract("line", K_LINE, 2)).alias("auroc"),
         _number(F.regexp_extract("line", K_LINE, 3)).alias("aupr"),
     )

@@ -28,14 +28,15 @@ from sieveline.operators.models import naive_bayes_sums
 from sieveline.plans.connections import prepared_full
 from sieveline.plans.files import connection_layout
 from sieveline.plans.prepare import numeric_features, prepared_columns
-from sieveline.session import fresh_dir, job_dir, table_path
+from sieveline.session import fresh_dir, stream_dir, table_path
 from sieveline.sources.lines import malformed_lines, parse_lines
 
 WATERMARK = "24 hours"
 WINDOW = "1 hour"
+ATTEMPT = "batch long, attempt string"
 
 
-def _stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A Parquet table read as a file stream, with the batch table's schema.
 
     A table stored as a folder of files is streamed from the folder; a table
@@ -43,7 +44,9 @@ def _stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     file name, since a file stream source watches folders.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.isfile(local):
         parent, name = path.rstrip("/").rsplit("/", 1)
@@ -62,7 +65,7 @@ def stream_line_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Parse connection lines as they arrive; typed rows to one table, malformed lines to a quarantine."""
     lines_path = table_path(data_dir, "netconn_lines")
     layout = connection_layout(spark, data_dir)
-    root = out_dir or job_dir(spark, "stream_line_scan", [lines_path, table_path(data_dir, "field_specs")])
+    root = out_dir or stream_dir(spark, "stream_line_scan", data_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # every attempt of a batch writes its own folder; readers keep one attempt per batch id
@@ -71,6 +74,8 @@ def stream_line_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
         malformed_lines(batch, layout, keep_text=True).write.parquet(
             f"{root}/quarantine/batch={batch_id}/attempt={attempt}"
         )
+        # only an attempt whose both parts are written is listed, so a half-written one is never read
+        spark.createDataFrame([(batch_id, attempt)], ATTEMPT).write.mode("append").parquet(f"{root}/finished")
 
     query = (
         _stream(spark, lines_path)
@@ -84,19 +89,17 @@ def stream_line_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
     columns = list(typed.columns)
     stored = T.StructType(list(typed.schema.fields)).add("batch", "long").add("attempt", "string")
     rows = _read_or_empty(spark, f"{root}/rows", stored)
-    return one_attempt_per_batch(rows).select(*columns)
+    return finished_attempts(rows, _read_or_empty(spark, f"{root}/finished", ATTEMPT)).select(*columns)
 
 
-def one_attempt_per_batch(rows: DataFrame) -> DataFrame:
-    """Keep the rows of a single committed attempt for each micro-batch id.
+def finished_attempts(rows: DataFrame, finished: DataFrame) -> DataFrame:
+    """Keep the rows of a single finished attempt for each micro-batch id.
 
     A batch replayed after a restart holds the same input, so any one complete
-    attempt is the batch's output; the smallest attempt name is taken. The
-    (batch, attempt) table has one row per attempt, so it is broadcast.
+    attempt is the batch's output; the smallest attempt name is taken.
     """
-    attempts = rows.select("batch", "attempt").distinct()
-    chosen = attempts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
+    chosen = finished.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"], "left_semi")
 
 
 def stream_window_class_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,7 +111,7 @@ def stream_window_class_counts(spark: SparkSession, data_dir: str, out_dir: str
     returned table holds every window.
     """
     path = table_path(data_dir, "netconn")
-    root = out_dir or job_dir(spark, "stream_window_class_counts", [path])
+    root = out_dir or stream_dir(spark, "stream_window_class_counts", data_dir)
     normal = F.when(F.col("class") == F.lit("normal"), 1).otherwise(0)
 
     def counts(df: DataFrame) -> DataFrame:
@@ -147,18 +150,18 @@ def stream_attack_scoring(spark: SparkSession, data_dir: str, k: int = 4, out_di
     """Score connection records as they arrive with a Naive Bayes model fitted on train_full.
 
     Preparation (codes, scaling) and the model come from a batch fit on
-    train_full; the stream applies them as column expressions, so no state is
+    train_full; the stream applies them to each record, so no state is
     kept between batches. Records with a null numeric feature are not scored.
     """
     path = table_path(data_dir, "netconn")
-    root = out_dir or job_dir(spark, "stream_attack_scoring", [path])
+    root = out_dir or stream_dir(spark, "stream_attack_scoring", data_dir)
     prep = prepared_full(spark, data_dir)
     train = prep.train()
     feats = select_top_k(chi_square_scores(train, prep.features), k)
     model = naive_bayes_sums(train, prep.features).model(feats)
     numeric = numeric_features(spark.read.parquet(path), prep.features)
     stream = _stream(spark, path).where(all_not_null(numeric))
-    scaled = stream.select(
+    scaled = prep.codes.apply(stream).select(
         "conn_id",
         "source",
         "capture_ts",
