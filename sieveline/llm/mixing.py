@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sieveline.session import checkpoint, read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
-ROWS_PER_SLICE = 20_000
+ROWS_PER_SLICE = 2_000
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
