@@ -15,8 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sieveline.plans.experiment import MODELS, fit_sweep_models, sweep
-from sieveline.plans.prepare import PreparedSet, prepare_banknotes, prepare_connections
+from sieveline.plans.experiment import MODELS, feature_sets, fit_sweep_models, sweep
+from sieveline.plans.prepare import (
+    SPLIT_SEED,
+    TRAIN_FRACTION,
+    PreparedSet,
+    banknote_rows,
+    prepare_banknotes,
+    prepare_connections,
+    prepare_split_banknotes,
+)
 from sieveline.session import fresh_dir, job_dir, read_table, table_path
 from sieveline.sources.descriptor import Layout, descriptor_schema as build_descriptor_schema
 from sieveline.sources.lines import malformed_lines, parse_lines, well_formed
@@ -182,6 +190,50 @@ def banknote_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return banknote_experiment(spark, data_dir, (2, 3, 4))
 
 
+def _random_banknote_split(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Complete readings with a random is_train flag, written once and read from then on.
+
+    A split counts when its folder is listed, which happens after it is complete.
+    """
+    listed = f"{root}/random_splits"
+    try:
+        known = spark.read.schema("path string").parquet(listed).agg(F.min("path")).first()[0]
+    except AnalysisException:
+        known = None
+    if known is None:
+        known = fresh_dir(f"{root}/random_split")
+        rows = banknote_rows(read_table(spark, data_dir, "banknote_readings"))
+        rows.withColumn("is_train", F.rand(SPLIT_SEED) < F.lit(TRAIN_FRACTION)).write.parquet(known)
+        spark.createDataFrame([(known,)], "path string").write.mode("append").parquet(listed)
+    return spark.read.parquet(known)
+
+
+def banknote_random_split_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 4)) -> DataFrame:
+    """The banknote experiment on a random split, beside the areas of the keyed one.
+
+    The split is written once; a restart reads it again and adds only missing results.
+    """
+    store = results_store(spark, data_dir)
+    prep = prepare_split_banknotes(_random_banknote_split(spark, data_dir, store.root))
+    key = f"{BANKNOTES}:random"
+    found = _run_sweep(store, key, lambda: prep, ks, True, (BANKNOTES, "random_train", "random_test"))
+    chosen = spark.createDataFrame([(k, list(s)) for k, s in feature_sets(prep, ks).items()], "k int, features array<string>")
+    sides = prep.frame.agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test")).first()
+    keyed = banknote_experiment(spark, data_dir, ks).select("model", "k", F.col("auroc").alias("keyed_auroc"), F.col("aupr").alias("keyed_aupr"))
+    return found.join(chosen, "k").join(keyed, ["model", "k"]).select(
+        "model",
+        "k",
+        "features",
+        F.lit(sides["n_train"]).cast("long").alias("n_train"),
+        F.lit(sides["n_test"]).cast("long").alias("n_test"),
+        "auroc",
+        "aupr",
+        "accuracy",
+        "keyed_auroc",
+        "keyed_aupr",
+    )
+
+
 def configured_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every experiment listed in ``sweep_runs`` and return all rows tagged with their run."""
     # the run list is configuration: a handful of rows

@@ -111,7 +111,11 @@ def banknote_rows(readings: DataFrame) -> DataFrame:
 
 def prepare_banknotes(readings: DataFrame, clip_test: bool = True) -> PreparedSet:
     """Split first, then min-max scale fitted on train; test values clipped to [0, 1]."""
-    rows = banknote_rows(readings)
+    return prepare_split_banknotes(banknote_rows(readings), clip_test)
+
+
+def prepare_split_banknotes(rows: DataFrame, clip_test: bool = True) -> PreparedSet:
+    """As ``prepare_banknotes``, for rows that already have is_train and label."""
     ranges = fit_minmax(rows.where(F.col("is_train")), BANKNOTE_FEATURES)
     clip = ~F.col("is_train") if clip_test else False
     frame = rows.select("reading_id", "is_train", "label", *minmax_by(BANKNOTE_FEATURES, ranges, clip))
