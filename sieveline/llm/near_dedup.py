@@ -55,8 +55,14 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.n
 
 
 def registers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of 16-bit registers per non-empty set: leading zeros, then the next bits."""
-    low = np.stack([np.minimum.reduceat(tx.mix(hashes * turn), bounds) for turn in _TURNS], 1)
+    """One row of 16-bit registers per non-empty set: leading zeros, then the next bits.
+
+    The hashes are well spread already, so an odd factor per register gives each a new order.
+    """
+    low, turned = np.empty((len(bounds), len(_TURNS)), _U), np.empty_like(hashes)
+    for i, turn in enumerate(_TURNS):
+        np.multiply(hashes, turn, out=turned)
+        low[:, i] = np.minimum.reduceat(turned, bounds)
     zeros = 63 - np.floor(np.log2(np.maximum(low, _U(1)).astype(np.float64))).astype(np.int64)
     zeros = np.clip(zeros, 0, 63)
     mantissa = (low << zeros.astype(_U) << _U(1)) >> _U(64 - MANTISSA)

@@ -2,7 +2,7 @@
 
 A batch's texts are handled as one flat UTF-8 buffer plus row bounds, so work is
 vectorised over many documents and its memory is bounded by ``SLICE_BYTES`` (or by
-the single longest text).
+the single longest text). Slices are small enough for their arrays to stay in a core's cache.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space
 SPACE = np.zeros(256, bool)
