@@ -31,6 +31,7 @@ MANTISSA = 10
 CHANCE = 2.0**-MANTISSA / 3  # different minima that agree in leading zeros and mantissa
 LEAST_ESTIMATE = 0.62  # five standard errors below 80 %
 BLOCK = 1_000
+SKETCHED_BYTES = 250_000  # texts sketched at once; their hashes stay in a core's cache over all registers
 
 _U = np.uint64
 _TURNS = tx.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=_U)) | _U(1)
@@ -80,7 +81,7 @@ def sketch(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = tx.text_column(batch)
-            for lo, hi in tx.row_slices(texts):
+            for lo, hi in tx.row_slices(texts, SKETCHED_BYTES):
                 hashes, bounds = shingle_sets(texts[lo:hi])
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
