@@ -8,8 +8,8 @@ different feature subsets (for example the top k features for a range of k)
 are advanced together, so one pass over the data serves all of them.
 
 The SVM and logistic passes evaluate each Arrow batch with NumPy inside the
-task (``mapInPandas``), emit one partial vector per partition as (index, value)
-rows and let Spark sum them with a grouped aggregate. Written as SQL
+task (``mapInPandas``) and emit one partial vector per partition; the vectors are
+added in a tree of fixed width. Written as SQL
 aggregates, a sweep over 19 feature counts needs hundreds of sum expressions
 per pass whose literals change every step, and planning and compiling them
 costs far more than the arithmetic.
@@ -18,7 +18,8 @@ costs far more than the arithmetic.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,8 +30,17 @@ from pyspark.sql import functions as F
 
 from sieveline.functions.columns import dot
 
-# Largest partitions x vector length whose per-partition partials are summed on the driver.
-DRIVER_REDUCE_LIMIT = 4_000_000
+# Vectors that one node of the summing tree, or the driver, adds up.
+SUM_WIDTH = 256
+_SUMS = "part long, v array<double>"
+
+
+def _in_order(vectors: Iterable[tuple[int, Sequence[float]]], size: int) -> np.ndarray:
+    """Sum of (part, vector) pairs in part order, so repeated fits give identical weights."""
+    total = np.zeros(size)
+    for _, v in sorted(vectors, key=lambda pair: pair[0]):
+        total += np.asarray(v, dtype=float)
+    return total
 
 
 def distributed_sums(
@@ -40,51 +50,49 @@ def distributed_sums(
     size: int,
     label_col: str = "label",
     partitions: int | None = None,
+    width: int = SUM_WIDTH,
 ) -> np.ndarray:
     """Sum ``kernel(X, y)`` over all Arrow batches of ``train``.
 
     ``kernel`` maps a batch's feature matrix and label vector to a vector of
-    ``size`` partial sums, and each task adds up its batches. When
-    partitions x size is at most ``DRIVER_REDUCE_LIMIT`` each task returns its
-    vector and the driver adds them in partition order; otherwise tasks emit
-    (partition, index, value) rows that a grouped aggregate adds per index in
-    partition order, so only the ``size`` totals reach the driver. Either way
-    repeated fits give identical weights.
+    ``size`` partial sums. Each task adds up its batches; the tasks' vectors are
+    then added in a tree whose nodes take ``width`` of them, until the driver
+    has at most ``width`` left to add.
     """
     features = list(features)
     data = train.select(label_col, *features)
     parts = partitions or data.rdd.getNumPartitions()
-    direct = parts * size <= DRIVER_REDUCE_LIMIT
 
     def per_partition(batches):
         acc = np.zeros(size)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = pdf[features].to_numpy(dtype=float)
-            y = pdf[label_col].to_numpy(dtype=float)
-            acc += kernel(x, y)
-        part = TaskContext.get().partitionId()
-        if direct:
-            yield pd.DataFrame({"part": [part], "v": [acc]})
-        else:
-            yield pd.DataFrame({"part": np.full(size, part, dtype=np.int64), "i": np.arange(size, dtype=np.int64), "v": acc})
-
-    out = np.zeros(size)
-    if direct:
-        # one vector per partition, added on the driver in partition order
-        rows = data.mapInPandas(per_partition, "part long, v array<double>").collect()
-        for r in sorted(rows, key=lambda r: r["part"]):
-            out += np.asarray(r["v"], dtype=float)
-        return out
-    partial = data.mapInPandas(per_partition, "part long, i long, v double")
-    # partials are added in partition order, so repeated fits give identical weights
-    ordered = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("part", "v"))), F.lit(0.0), lambda acc, x: acc + x["v"]
-    )
-    for r in partial.groupBy("i").agg(ordered.alias("v")).collect():
-        out[int(r["i"])] = float(r["v"])
-    return out
+            acc += kernel(pdf[features].to_numpy(dtype=float), pdf[label_col].to_numpy(dtype=float))
+        yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "v": [acc]})
+
+    def add_up(key, rows):
+        return pd.DataFrame({"part": [key[0]], "v": [_in_order(zip(rows["part"], rows["v"]), size)]})
+
+    partial = data.mapInPandas(per_partition, _SUMS)
+    while parts > width:
+        partial = partial.groupBy(F.floor(F.col("part") / width).alias("node")).applyInPandas(add_up, _SUMS)
+        parts = math.ceil(parts / width)
+    return _in_order(((r["part"], r["v"]) for r in partial.collect()), size)
+
+
+@contextmanager
+def _held(train: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """Columns of the training rows for many passes; rows that the caller persisted are not stored twice."""
+    data = train.select(*columns)
+    if train.is_cached:
+        yield data
+        return
+    data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield data
+    finally:
+        data.unpersist()
 
 
 def _ordered_dot(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -140,11 +148,8 @@ def fit_linear_svm(
     columns = _union(feature_sets)
     if not active:
         return fits
-    train = train.select(label_col, *columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _svm_steps(train, fits, active, columns, label_col, max_steps, reg, step_size, tol)
-    finally:
-        train.unpersist()
+    with _held(train, [label_col, *columns]) as rows:
+        _svm_steps(rows, fits, active, columns, label_col, max_steps, reg, step_size, tol)
     return fits
 
 
@@ -221,11 +226,8 @@ def fit_logistic(
     columns = _union(feature_sets)
     if not active:
         return fits
-    train = train.select(label_col, *columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _newton_steps(train, fits, active, columns, label_col, max_iter, tol)
-    finally:
-        train.unpersist()
+    with _held(train, [label_col, *columns]) as rows:
+        _newton_steps(rows, fits, active, columns, label_col, max_iter, tol)
     return fits
 
 
@@ -448,15 +450,15 @@ def score_many(df: DataFrame, specs: Sequence[ScoreSpec], label_col: str = "labe
                     score = _ordered_dot(xk, np.asarray(spec.params))
                     pred = (score > 0).astype(float)
                 elif spec.kind == "probability":
-                    z = xk @ np.asarray(spec.params)
+                    z = _ordered_dot(xk, np.asarray(spec.params))
                     score = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
                     pred = (score > 0.5).astype(float)
                 else:
                     if np.any(xk < 0):
                         raise ValueError("Naive Bayes needs non-negative feature values")
                     p0, t0, p1, t1 = spec.params
-                    a0 = p0 + xk @ np.asarray(t0)
-                    a1 = p1 + xk @ np.asarray(t1)
+                    a0 = p0 + _ordered_dot(xk, np.asarray(t0))
+                    a1 = p1 + _ordered_dot(xk, np.asarray(t1))
                     pred = (a1 > a0).astype(float)
                     if spec.kind == "bayes_class":
                         score = pred

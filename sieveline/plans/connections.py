@@ -435,12 +435,17 @@ def attack_detection_bayes_top4(spark: SparkSession, data_dir: str, k: int = 4)
 def kdd_bayes_posterior_sweep(spark: SparkSession, data_dir: str, ks=range(4, 41, 2)) -> DataFrame:
     """Naive Bayes scored by posterior probability for each k: ROC and PR areas."""
     prep = prepared_full(spark, data_dir)
-    train = prep.train()
-    sets = feature_sets(prep, list(ks), True, train)
-    sums = naive_bayes_sums(train, prep.features)
-    specs = [bayes_spec("bayes", k, sums.model(list(sets[k])), posterior=True) for k in ks]
-    scored = score_many(prep.test(), specs)
-    return curve_areas(scored, ["k"]).select(F.col("k").cast("int").alias("k"), "auroc", "aupr")
+    # ranking, class sums and scores share one preparation; the areas rest on stored scores
+    prep.frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = prep.train()
+        sets = feature_sets(prep, list(ks), True, train)
+        sums = naive_bayes_sums(train, prep.features)
+        specs = [bayes_spec("bayes", k, sums.model(list(sets[k])), posterior=True) for k in ks]
+        areas = curve_areas(score_many(prep.test(), specs), ["k"])
+    finally:
+        prep.frame.unpersist()
+    return areas.select(F.col("k").cast("int").alias("k"), "auroc", "aupr")
 
 
 def per_service_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

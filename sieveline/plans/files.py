@@ -25,7 +25,7 @@ from sieveline.plans.prepare import (
     prepare_connections,
     prepare_split_banknotes,
 )
-from sieveline.session import fresh_dir, job_dir, read_table, table_path
+from sieveline.session import fresh_dir, job_dir, read_table, stream_dir, table_path
 from sieveline.sources.descriptor import Layout, descriptor_schema as build_descriptor_schema
 from sieveline.sources.lines import malformed_lines, parse_lines, well_formed
 from sieveline.sources.result_logs import parse_result_logs, render_result_logs
@@ -324,19 +324,24 @@ def best_k_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Render ingested results back into per-model logs and append the new lines to them."""
-    lines = render_result_logs(_ingested(spark, data_dir)).persist()
-    root = out_dir or job_dir(spark, "results_sink", [table_path(data_dir, "result_lines")])
-    path = f"{root}/logs"
+    """Render ingested results back into one text log per model and append the new lines to it.
+
+    A log is a folder of text files, ``logs/log_file=<name>/after=<n>``: each run adds a
+    folder named for the number of lines before it, and its files hold the new lines in
+    order. What earlier runs wrote stays as it is.
+    """
+    lines = render_result_logs(_ingested(spark, data_dir))
+    path = f"{out_dir or stream_dir(spark, 'results_sink', data_dir)}/logs"
+    # a log without a name is stored under the empty one
+    name = F.coalesce("log_file", F.lit(""))
     try:
-        existing = spark.read.schema("log_file string, line_no int, line string").parquet(path)
-        last = existing.groupBy("log_file").agg(F.max("line_no").alias("__last"))
-        new = lines.join(last, "log_file", "left").where(
-            F.col("__last").isNull() | (F.col("line_no") > F.col("__last"))
-        ).drop("__last")
+        written = spark.read.text(path).groupBy(name.alias("log_file")).agg(F.count("*").alias("after"))
     except AnalysisException:
-        new = lines
-    new.write.mode("append").partitionBy("log_file").parquet(path)
+        written = spark.createDataFrame([], "log_file string, after long")
+    found = lines.withColumn("log_file", name).join(written, "log_file", "left").withColumn("after", F.coalesce("after", F.lit(0)))
+    new = found.where(F.col("line_no") > F.col("after"))
+    ordered = new.repartitionByRange("log_file", "line_no").sortWithinPartitions("log_file", "after", "line_no")
+    ordered.select("line", "log_file", "after").write.mode("append").partitionBy("log_file", "after").text(path)
     return lines
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Raise this whenever a model or a stored format changes its results, so that none
 # committed before are taken as done.
-RESULTS_EDITION = 4
+RESULTS_EDITION = 5
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,9 +68,9 @@ def job_dir(spark: SparkSession, job: str, inputs: list[str]) -> str:
 
 
 def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable folder for a stream's progress and output, by job and table folder only.
+    """Stable folder for a stream's progress or a growing log, by job and table folder only.
 
-    Files that arrive later continue the same stream.
+    Files that arrive later continue the same stream or log.
     """
     name = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/sieveline-{RESULTS_EDITION}/{job}/{name}"
