@@ -77,6 +77,12 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return [np.concatenate([b.column(i).to_numpy() for b in table]) for i in range(table[0].num_columns)] if table else []
 
 
+def _without_copies(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Equal rows once: they come from repeated documents, which count as one. Sorting put them side by side."""
+    fresh = np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
+    return [c[fresh] for c in columns]
+
+
 def _sorted_by(rows: DataFrame, *keys: str) -> DataFrame:
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
@@ -91,7 +97,7 @@ def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns = _whole(batches)
     if not columns or not len(columns[0]):
         return
-    anchor, content, doc, place = columns
+    anchor, content, doc, place = _without_copies(columns)
     same_anchor = np.append(False, anchor[1:] == anchor[:-1])
     same = same_anchor & np.append(False, content[1:] == content[:-1])
     group = np.cumsum(~same_anchor) - 1
@@ -106,7 +112,7 @@ def _judge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     columns = _whole(batches)
     if not columns or not len(columns[0]):
         return
-    a, b, doc, place = columns
+    a, b, doc, place = _without_copies(columns)
     repeated = np.append(False, (a[1:] == a[:-1]) & (b[1:] == b[:-1]))
     picked = [np.flatnonzero(repeated), np.array([0]), np.array([len(a) - 1])]
     at = np.concatenate(picked)
