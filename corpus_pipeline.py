@@ -32,11 +32,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_dedup.group_near_duplicates(docs).where("kept")
-    # rows that repeat an id within its group are copies too
-    first = kept.groupBy("doc_id", "component_id").agg(F.min("text_key").alias("text_key"))
-    return _with_verdicts(docs, first, "component_id").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    """Keep the first document of each group of near duplicates, and every text without words."""
+    kept = near_dedup.group_near_duplicates(docs.where(near_dedup.has_words())).where("kept")
+    # several rows of a group can bear its smallest id, or none
+    first = kept.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("root", "first.*")
+    one = _with_verdicts(docs, first, "root").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    return one.union(docs.where(~near_dedup.has_words()).select(*COLUMNS))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveline.llm import text as tx
@@ -37,6 +37,11 @@ _U = np.uint64
 _TURNS = tx.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=_U)) | _U(1)
 
 
+def has_words() -> Column:
+    """Whether the text has anything but ASCII white space; other texts have no shingles."""
+    return F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+
+
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct word shingles, and each text's bounds among them.
 
@@ -183,10 +188,12 @@ def link_by_sets(values: list[str]) -> np.ndarray:
 
 
 def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
-    """One row per document: doc_id, text_key, n_shingles, component_id, kept.
+    """One row per document: doc_id, text_key, n_shingles, root, component_id, kept.
 
-    ``component_id`` is the smallest doc_id of all documents reachable over links; ``kept``
-    marks the document that bears it. Null and wordless texts are linked with nothing.
+    ``root`` names the group, also where ids are null or shared; it is null for texts
+    without words. ``component_id`` is the smallest doc_id of all documents reachable
+    over links; ``kept`` marks the document that bears it. Null and wordless texts are
+    linked with nothing.
     Repeated rows share their component; a null id is never kept unless it stands alone.
     """
     sketches = sketch(docs)
@@ -211,11 +218,12 @@ def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
     rooted = nodes.select("node", "first_id").join(confirmed, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("least"))
-    named = rooted.join(least, "root").select("node", "least")
+    named = rooted.join(least, "root").select("node", "root", "least")
     return sketches.join(named, "node", "left").select(
         "doc_id",
         "text_key",
         "n_shingles",
+        "root",
         F.coalesce("least", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("least", "doc_id")).alias("kept"),
     )
