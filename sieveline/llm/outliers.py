@@ -22,7 +22,8 @@ from sieveline.session import checkpoint, read_table
 
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # per cent of the words
-GROUP_ROWS = 200  # smaller groups share their language's estimate
+GROUP_ROWS = 200  # smaller groups are measured by their language's range, small languages by that of all rows
+SPREAD = 64  # copies of each range, so that the rows of a large group meet theirs in many tasks
 STEPS = 3
 TAIL = 1e-6
 FLOOR = 0.25  # least standard deviation of a transformed statistic
@@ -69,6 +70,12 @@ def _invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"grp": f["grp"], "centre": [m for m, _ in inverse], "inverse": [i for _, i in inverse]})
 
 
+def _beside(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Each row with what ``groups`` says of its ``grp``; ``copy`` deals out a group's rows."""
+    copies = groups.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.join(copies, ["grp", "copy"], how)
+
+
 def _refit(rows: DataFrame) -> DataFrame:
     """Mean and inverse covariance per group, from sums over the given rows."""
     sums = F.array(*[F.sum(v) for v in VECTOR])
@@ -78,7 +85,10 @@ def _refit(rows: DataFrame) -> DataFrame:
 
 
 def fit_ranges(rows: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Per group ``grp``: centre, inverse covariance and median squared distance of its nearest half."""
+    """Per group ``grp``: centre, inverse covariance and median squared distance of its nearest half.
+
+    ``rows`` has grp, copy (0 to ``SPREAD`` - 1, any) and the vector.
+    """
     d = len(VECTOR)
     spread = lambda v: F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 2000)
     quarters = rows.groupBy("grp").agg(*[spread(v).alias(v) for v in VECTOR])
@@ -87,36 +97,55 @@ def fit_ranges(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     ranges = quarters.select("grp", F.array(*[F.col(v)[1] for v in VECTOR]).alias("centre"), F.array(*diagonal).alias("inverse"))
     for step in range(steps + 1):
         ranges = checkpoint(ranges)
-        measured = rows.join(ranges, "grp").withColumn("distance", _distance())
+        measured = _beside(rows, ranges).withColumn("distance", _distance())
         middle = measured.groupBy("grp").agg(F.percentile_approx("distance", F.lit(0.5), 2000).alias("middle"))
         if step == steps:
             return checkpoint(ranges.join(middle, "grp"))
-        near = measured.join(middle, "grp").where("distance <= middle")
+        near = _beside(measured, middle).where("distance <= middle")
         ranges = _refit(near)
     raise AssertionError
 
 
+def _groups(stats: DataFrame) -> DataFrame:
+    """Per language and source: ``grp``, whose range measures its rows, and ``shapes``, the groups whose ranges they help to fit."""
+    name = lambda *cols: F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
+    sizes = stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n")).withColumn("language", name("lang"))
+    languages = sizes.groupBy("language").agg(F.sum("n").alias("n_language"), F.min("n").alias("least"))
+    smallest = languages.agg(F.min("n_language").alias("least_language"))
+    large, large_language = F.col("n") >= GROUP_ROWS, F.col("n_language") >= GROUP_ROWS
+    own, everywhere = name("lang", "source"), F.lit("[]")
+    shapes = F.array(
+        F.when(large, own),
+        F.when(large_language & (F.col("least") < GROUP_ROWS), F.col("language")),
+        F.when(F.col("least_language") < GROUP_ROWS, everywhere),
+    )
+    return sizes.join(languages, "language").crossJoin(smallest).select(
+        "lang",
+        "source",
+        F.when(large, own).when(large_language, F.col("language")).otherwise(everywhere).alias("grp"),
+        F.array_compact(shapes).alias("shapes"),
+    )
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, text_key, the counts, base_failed, distance and kept.
 
     ``distance`` is the squared Mahalanobis distance, scaled so that a group's median is
-    that of a chi-square variable. Null language or source are groups of their own;
-    groups of fewer than ``GROUP_ROWS`` rows share one per language, and if that is as
-    small, only the fixed rules decide. Null texts have no words and fail these.
+    that of a chi-square variable. Null language or source are groups of their own.
+    A group of fewer than ``GROUP_ROWS`` passing rows is measured by the range of its
+    whole language, and if that has as few, by the range of all languages together.
+    Null texts have no words and fail the fixed rules.
     """
     stats = statistics_table(docs, ("doc_id", "lang", "source")).withColumn("base_failed", base_failed())
-    name = lambda *cols: F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
-    sizes = stats.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    sizes = sizes.withColumn("grp", F.when(F.col("n") >= GROUP_ROWS, name("lang", "source")).otherwise(name("lang")))
-    same = stats["lang"].eqNullSafe(sizes["lang"]) & stats["source"].eqNullSafe(sizes["source"])
-    rows = stats.join(sizes, same, "left").select(stats["*"], "grp").withColumns(_vector())
-    fitted = rows.where("not base_failed")
-    large = fitted.groupBy("grp").agg(F.count("*").alias("n")).where(F.col("n") >= GROUP_ROWS).select("grp")
-    ranges = fit_ranges(checkpoint(fitted.join(large, "grp").select("grp", *VECTOR)))
+    grouped = _groups(stats)
+    same = stats["lang"].eqNullSafe(grouped["lang"]) & stats["source"].eqNullSafe(grouped["source"])
+    copy = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SPREAD)).cast("int")
+    rows = stats.join(grouped, same).select(stats["*"], "grp", "shapes").withColumns(_vector()).withColumn("copy", copy)
+    ranges = fit_ranges(checkpoint(rows.where("not base_failed").select(F.explode("shapes").alias("grp"), "copy", *VECTOR)))
     d = len(VECTOR)
     scaled = _distance() * chi_square_quantile(d, 0.5) / F.greatest(F.col("middle"), F.lit(1.0))
     far = F.coalesce(F.col("distance") > chi_square_quantile(d, 1 - TAIL), F.lit(False))
-    return rows.join(ranges, "grp", "left").withColumn("distance", scaled).withColumn("kept", ~F.col("base_failed") & ~far)
+    return _beside(rows, ranges, "left").withColumn("distance", scaled).withColumn("kept", ~F.col("base_failed") & ~far)
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
