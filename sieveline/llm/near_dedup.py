@@ -24,7 +24,7 @@ from sieveline.llm.components import component_roots
 from sieveline.llm.statistics import _seen_before
 from sieveline.session import checkpoint, read_table
 
-SHINGLE = 2
+SHINGLE = 5  # words
 PERCENT = 80  # least similarity, intersection to union
 BAND_ROWS, BANDS = 4, 32  # a pair at 80 % shares no band once in 20 million times
 MANTISSA = 10
@@ -80,14 +80,14 @@ def estimate(mine: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((others == mine).mean(1) - CHANCE) / (1 - CHANCE)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles, node (16 bytes that name the set) and registers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = tx.text_column(batch)
             for lo, hi in tx.row_slices(texts, SKETCHED_BYTES):
-                hashes, bounds = shingle_sets(texts[lo:hi])
+                hashes, bounds = shingle_sets(texts[lo:hi], shingle)
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
                 nodes, sketches = [None] * (hi - lo), [None] * (hi - lo)
@@ -165,9 +165,9 @@ def link_by_registers(values: list[bytes]) -> np.ndarray:
     return linked(len(values), lambda i, others: estimate(table[i], table[others]) >= LEAST_ESTIMATE)
 
 
-def link_by_sets(values: list[str]) -> np.ndarray:
+def link_by_sets(values: list[str], shingle: int = SHINGLE) -> np.ndarray:
     """Exact: 100 * intersection >= PERCENT * union on the full shingle sets."""
-    hashes, bounds = shingle_sets(pa.array(values, pa.large_string()))
+    hashes, bounds = shingle_sets(pa.array(values, pa.large_string()), shingle)
     _, names = np.unique(hashes, return_inverse=True)
     sizes, marked = np.diff(bounds), np.zeros(names.max() + 1, bool)
 
@@ -187,16 +187,17 @@ def link_by_sets(values: list[str]) -> np.ndarray:
     return linked(len(values), similar)
 
 
-def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, block: int = BLOCK, shingle: int = SHINGLE) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles, root, component_id, kept.
 
+    Texts are compared by their runs of ``shingle`` words; fewer words link looser copies.
     ``root`` names the group, also where ids are null or shared; it is null for texts
     without words. ``component_id`` is the smallest doc_id of all documents reachable
     over links; ``kept`` marks the document that bears it. Null and wordless texts are
     linked with nothing.
     Repeated rows share their component; a null id is never kept unless it stands alone.
     """
-    sketches = sketch(docs)
+    sketches = sketch(docs, shingle)
     full = sketches.where("node is not null")
     nodes = checkpoint(
         full.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("sample"), F.min("doc_id").alias("first_id"), F.min("registers").alias("registers"))
@@ -214,7 +215,8 @@ def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     chosen = groups.join(sizes, "root").join(nodes.select("node", "sample.*"), "node").withColumnRenamed("root", "grp")
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    confirmed = component_roots(_links_in_blocks(texts.join(chosen, same).select("grp", "n", "node", "text"), "text", link_by_sets, block))
+    compared = texts.join(chosen, same).select("grp", "n", "node", "text")
+    confirmed = component_roots(_links_in_blocks(compared, "text", lambda values: link_by_sets(values, shingle), block))
 
     rooted = nodes.select("node", "first_id").join(confirmed, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("least"))
@@ -230,6 +232,6 @@ def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which documents are near copies of each other, and which one of each group stays?"""
-    grouped = group_near_duplicates(read_table(spark, sf_dir, "documents"))
+    """Which documents are near copies of each other by their word pairs, and which one of each group stays?"""
+    grouped = group_near_duplicates(read_table(spark, sf_dir, "documents"), shingle=2)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
