@@ -17,8 +17,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ from sieveline.llm.token_counts import byte_letters
 from sieveline.session import fresh_dir, read_table, shared_dir
 
 SPREAD = 16
+KNOWN_WORDS = 400_000  # words whose alignment a task remembers; beyond it starts afresh
+SPACE = "\u2581"  # stands for a space in pieces
+WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 SIDE = 32  # a pair is the second vocabulary's id in the high bits and the first one's in the low ones
 DOCUMENT = "n_a: long, n_b: long, n_groups: long, groups_sha256: string"
 RUNS = f"run long, documents array<struct<doc_id: long, {DOCUMENT}>>, links binary, pairs array<long>, counts array<long>"
@@ -38,7 +42,12 @@ ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
 
 
 class TokenPair:
-    """Both vocabularies with the bytes of each token."""
+    """Both vocabularies, and the alignment of every word met so far.
+
+    Neither side joins what a space separates, so texts are aligned word by word. A word is
+    what follows a space up to the next one; white space of several characters belongs to
+    the word after it.
+    """
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,33 +63,34 @@ class TokenPair:
         self.bytes_a = [b""] * (max(ids.values()) + 1)
         for token, i in ids.items():
             self.bytes_a[i] = bytes(values[c] for c in token if c in values)
-        piece = self.second.id_to_piece
-        self.bytes_b = [
-            bytes([int(piece(i)[3:5], 16)]) if self.second.is_byte(i) else piece(i).replace("▁", " ").encode()
-            for i in range(self.second.get_piece_size())
-        ]
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        if any(SPACE in p.lstrip(SPACE) for p in pieces):
+            raise ValueError("the vocabulary has pieces that go on after a space")
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.lengths_a, self.lengths_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
         # every id followed by each separator
         self.names = [b"%d%c" % (i, mark) for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in b",|;"]
-
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both sides; none for a text that is empty or that a side doesn't give back byte by byte."""
-        side_a = [e.ids for e in self.first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-        side_b = self.second.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            whole = f" {text}".encode()
-            sides = ((self.bytes_a, side_a[i]), (self.bytes_b, side_b[i]))
-            if not text or any(b"".join(map(table.__getitem__, ids)) != whole for table, ids in sides):
-                side_a[i], side_b[i] = [], []
-        return side_a, side_b
-
-    def align(self, texts: list[str]) -> tuple[list[tuple], np.ndarray]:
-        """Each text's (n_a, n_b, n_groups, digest of its groups), and the linked pairs of all texts in order."""
-        side_a, side_b = self.encode(texts)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.groups: list[bytes] = []
+        self.sizes = np.zeros((0, 3), np.int64)  # tokens of both sides and groups; -1 for a word that isn't given back
+        self.pairs = np.zeros(0, np.int64)  # those of a word stand together
+
+    def learn(self, words: list[str]) -> None:
+        """Align words, all at once: the ends of both sides' tokens are compared in one row of bytes."""
+        side_a = [e.ids for e in self.first.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+        side_b = self.second.encode(words, num_threads=1)  # adds the space itself
+        whole = [f" {w}".encode() for w in words]
+        given_back = np.ones(len(words), bool)
+        for side, table in ((side_a, self.bytes_a), (side_b, self.bytes_b)):
+            given_back &= [b"".join(map(table.__getitem__, ids)) == w for ids, w in zip(side, whole)]
+        for i in np.flatnonzero(~given_back):
+            side_a[i], side_b[i] = [], []
         (a, bounds_a), (b, bounds_b) = _joined(side_a), _joined(side_b)
         ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
         last_a, last_b = np.isin(ends_a, ends_b, kind="table"), np.isin(ends_b, ends_a, kind="table")
-        pairs = b[last_b] << SIDE | a[last_a]
 
         # a group lists its tokens of the first side, then those of the second
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
@@ -88,13 +98,37 @@ class TokenPair:
         order = np.empty(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + before_b[group_a]] = a * 3 + last_a
         order[np.arange(len(b)) + after_a[group_b]] = b * 3 + 2 * last_b
-        bounds, groups = bounds_a + bounds_b, np.append(0, np.cumsum(last_a))[bounds_a]
-        found = []
-        for i in range(len(texts)):
-            listed = b"".join(map(self.names.__getitem__, order[bounds[i] : bounds[i + 1]].tolist()))[:-1]
-            digest = hashlib.sha256(listed).hexdigest() if listed else ""
-            found.append((len(side_a[i]), len(side_b[i]), int(groups[i + 1] - groups[i]), digest))
-        return found, pairs
+        named, bounds = list(map(self.names.__getitem__, order.tolist())), (bounds_a + bounds_b).tolist()
+        n_groups = np.diff(np.append(0, np.cumsum(last_a))[bounds_a])
+
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += [b"".join(named[lo:hi])[:-1] for lo, hi in pairwise(bounds)]
+        sizes = np.stack([np.where(given_back, np.diff(bounds_a), -1), np.diff(bounds_b), n_groups], 1)
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.pairs = np.concatenate([self.pairs, b[last_b] << SIDE | a[last_a]])
+
+    def align(self, texts: list[str]) -> tuple[list[tuple], np.ndarray]:
+        """Each text's (n_a, n_b, n_groups, digest of its groups), and the linked pairs of all texts in order."""
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        split = [WORD_END.split(t) if t else [] for t in texts]
+        fresh = set(chain.from_iterable(split)).difference(self.known)
+        if fresh:
+            self.learn(list(fresh))
+        found, linked = [], []
+        for words in split:
+            at = list(map(self.known.__getitem__, words))
+            sizes = self.sizes[at]
+            if not at or sizes[:, 0].min() < 0:
+                found.append((0, 0, 0, ""))
+                continue
+            digest = hashlib.sha256(b";".join(map(self.groups.__getitem__, at))).hexdigest()
+            found.append((*sizes.sum(0).tolist(), digest))
+            linked.append(at)
+        at = np.fromiter(chain.from_iterable(linked), np.int64)
+        counts = self.sizes[:, 2]
+        starts, n = np.cumsum(counts) - counts, counts[at]
+        return found, self.pairs[np.repeat(starts[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
 def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
