@@ -6,8 +6,10 @@ restart safe:
 
 * the line scan writes each micro-batch into a folder named after its batch
   id, replacing it if the batch is replayed, so a restart never duplicates rows;
-* the window counts and the scoring stream use the Parquet file sink, whose
-  commit log makes each batch land exactly once.
+* the window counts write each window's running counts, so a replayed batch
+  writes what is there already;
+* the scoring stream uses the Parquet file sink, whose commit log makes each
+  batch land exactly once.
 
 Each job drains what is available (``availableNow``) and returns the sink's
 content as a batch DataFrame.
@@ -15,7 +17,7 @@ content as a batch DataFrame.
 
 from __future__ import annotations
 
-import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from sieveline.plans.prepare import numeric_features, prepared_columns
 from sieveline.session import fresh_dir, stream_dir, table_path
 from sieveline.sources.lines import malformed_lines, parse_lines
 
-WATERMARK = "24 hours"
+LATENESS = "24 hours"
 WINDOW = "1 hour"
 ATTEMPT = "batch long, attempt string"
 
@@ -47,9 +49,9 @@ def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> Dat
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        parent, name = path.rstrip("/").rsplit("/", 1)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    # a table of one file lists itself, on any storage
+    if [unquote(f).rsplit("/", 1)[-1] for f in spark.read.parquet(path).inputFiles()] == [name]:
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
@@ -102,48 +104,76 @@ def finished_attempts(rows: DataFrame, finished: DataFrame) -> DataFrame:
     return rows.join(chosen, ["batch", "attempt"], "left_semi")
 
 
-def stream_window_class_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly normal/attack counts per source by capture time, with a 24-hour watermark.
+WINDOW_COUNTS = "window_start timestamp, source string, rows bigint, normal_rows bigint, latest timestamp"
 
-    The stream emits each (hour, source) window once the watermark passes its
-    end. Windows still open when the available input is drained are completed
-    from a batch aggregate of the rows after the last emitted window, so the
-    returned table holds every window.
+
+def last_counts(counts: DataFrame) -> DataFrame:
+    """The last counts written for each window: counts only grow, so these are the largest ones.
+
+    A repeated write of one micro-batch therefore changes nothing.
+    """
+    return counts.groupBy("window_start", "source").agg(
+        F.max("rows").alias("rows"), F.max("normal_rows").alias("normal_rows"), F.max("latest").alias("latest")
+    )
+
+
+def windows_to_emit(counted: DataFrame, emitted: DataFrame, closed_only: bool = True) -> DataFrame:
+    """Windows whose counts differ from those emitted last, once they are closed.
+
+    A window is closed when the latest record seen is ``LATENESS`` past its end. Later
+    records still count: the window is then emitted again.
+    """
+    now = last_counts(counted)
+    if closed_only:
+        seen = now.agg(F.max("latest")).first()[0]
+        end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {LATENESS}")
+        now = now.where(end <= F.lit(seen))
+    before = last_counts(emitted).select("window_start", F.col("source").alias("of"), F.col("rows").alias("known"))
+    found = now.join(before, (now["window_start"] == before["window_start"]) & F.col("source").eqNullSafe(F.col("of")), "left")
+    return found.where("known is null or known < rows").select(now["window_start"], "source", "rows", "normal_rows", "latest")
+
+
+def stream_window_class_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Hourly normal/attack counts per source by capture time; no record is too late to count.
+
+    The stream's state holds the counts of every window, and each micro-batch returns those
+    that it changed. Closed windows are emitted to ``emitted``, again after every later
+    change; once the input is drained, so are the open ones. The result is the last emission
+    of each window, whatever the order of arrival, the size of batches or restarts.
     """
-    path = table_path(data_dir, "netconn")
     root = out_dir or stream_dir(spark, "stream_window_class_counts", data_dir)
     normal = F.when(F.col("class") == F.lit("normal"), 1).otherwise(0)
 
-    def counts(df: DataFrame) -> DataFrame:
-        return df.groupBy(F.window("capture_ts", WINDOW).alias("w"), "source").agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(normal).cast("bigint").alias("normal_rows")
-        ).select(
-            F.col("w.start").alias("window_start"),
-            "source",
-            "rows",
-            "normal_rows",
-            (F.col("rows") - F.col("normal_rows")).alias("attack_rows"),
-        )
+    def stored(name: str) -> DataFrame:
+        return _read_or_empty(spark, f"{root}/{name}", WINDOW_COUNTS)
+
+    def emit(closed_only: bool) -> None:
+        windows_to_emit(stored("counted"), stored("emitted"), closed_only).write.mode("append").parquet(f"{root}/emitted")
 
-    stream = _stream(spark, path).select("capture_ts", "source", "class").withWatermark("capture_ts", WATERMARK)
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("append").parquet(f"{root}/counted")
+        emit(closed_only=True)
+
+    counts = (
+        _stream(spark, table_path(data_dir, "netconn"), max_files)
+        .groupBy(F.window("capture_ts", WINDOW).alias("w"), "source")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(normal).cast("bigint").alias("normal_rows"), F.max("capture_ts").alias("latest"))
+        .select(F.col("w.start").alias("window_start"), "source", "rows", "normal_rows", "latest")
+    )
     query = (
-        counts(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/windows")
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    schema = "window_start timestamp, source string, rows bigint, normal_rows bigint, attack_rows bigint"
-    final = _read_or_empty(spark, f"{root}/windows", schema)
-    last_end = final.agg(F.max("window_start").alias("m")).collect()[0]["m"]
-    rest = spark.read.parquet(path)
-    if last_end is not None:
-        rest = rest.where(F.col("capture_ts") >= F.lit(last_end) + F.expr(f"INTERVAL {WINDOW}"))
-    still_open = counts(rest).join(final.select("window_start", "source"), ["window_start", "source"], "left_anti")
-    return final.unionByName(still_open)
+    emit(closed_only=False)
+    return last_counts(stored("emitted")).select(
+        "window_start", "source", "rows", "normal_rows", (F.col("rows") - F.col("normal_rows")).alias("attack_rows")
+    )
 
 
 def stream_attack_scoring(spark: SparkSession, data_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:
