@@ -35,11 +35,11 @@ SCORE_SCHEMA = T.StructType(
 )
 
 
-def contingency_cells(df: DataFrame, features: Sequence[str], label_col: str = "label") -> DataFrame:
+def contingency_cells(df: DataFrame, features: Sequence[str], label_col: str = "label", by: Sequence[str] = ()) -> DataFrame:
     """(position, feature, num, txt, o0, o1): class counts per non-null feature value.
 
     Numeric features fill ``num``, text features ``txt``; the label must be 0/1.
-    Positions are 1-based in the order given.
+    Positions are 1-based in the order given. With ``by`` the counts are also split by these columns.
     """
     types = dict(df.dtypes)
     structs = []
@@ -54,10 +54,10 @@ def contingency_cells(df: DataFrame, features: Sequence[str], label_col: str = "
             )
         )
     y = F.col(label_col) == F.lit(1.0)
-    exploded = df.select(F.explode(F.array(*structs)).alias("c"), y.alias("y")).select("c.*", "y")
+    exploded = df.select(F.explode(F.array(*structs)).alias("c"), y.alias("y"), *by).select("c.*", "y", *by)
     return (
         exploded.where(F.col("num").isNotNull() | F.col("txt").isNotNull())
-        .groupBy("position", "feature", "num", "txt")
+        .groupBy(*by, "position", "feature", "num", "txt")
         .agg(
             F.sum(F.when(F.col("y"), 0).otherwise(1)).cast("bigint").alias("o0"),
             F.sum(F.when(F.col("y"), 1).otherwise(0)).cast("bigint").alias("o1"),

@@ -8,7 +8,7 @@ vocabularies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 INLINE_CODE_LIMIT = 20_000
 
 
-def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per (column, non-null category), with partial aggregation before the shuffle."""
+def category_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (column, non-null category), with partial aggregation before the shuffle; also for each value of ``by``."""
     stacked = df.select(
+        *by,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("category")) for c in columns])
         ).alias("kv")
-    ).select("kv.column", "kv.category")
+    ).select(*by, "kv.column", "kv.category")
     return (
         stacked.where(F.col("category").isNotNull())
-        .groupBy("column", "category")
+        .groupBy(*by, "column", "category")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
@@ -40,7 +41,11 @@ def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     window runs over the already-reduced category table, one row per category.
     Columns: column, category, rows, code.
     """
-    counts = category_counts(df, columns)
+    return rank_categories(category_counts(df, columns))
+
+
+def rank_categories(counts: DataFrame) -> DataFrame:
+    """Codes from a table of category counts, as in ``fit_category_codes``."""
     w = Window.partitionBy("column").orderBy(F.col("rows").desc(), F.col("category").asc())
     return counts.select(
         "column", "category", "rows", (F.row_number().over(w) - 1).cast("int").alias("code")
@@ -57,13 +62,16 @@ class CategoryCodes:
 
     @staticmethod
     def fit(df: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
-        """Fit codes in one pass when the vocabularies are small, else as a table.
+        return CategoryCodes.from_counts(category_counts(df, columns), columns)
+
+    @staticmethod
+    def from_counts(counts: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
+        """Codes in one pass over the counts when the vocabularies are small, else as a table.
 
         The reduced (column, category, rows) table is collected only after a
         size check; ranking it on the driver gives the same codes as
         ``fit_category_codes`` without another job.
         """
-        counts = category_counts(df, columns)
         limit = INLINE_CODE_LIMIT * max(1, len(columns))
         rows = counts.limit(limit + 1).collect()
         if len(rows) <= limit:
@@ -76,12 +84,18 @@ class CategoryCodes:
                     for c, v in per_column.items()
                 }
                 sizes = {c: len(v) for c, v in inline.items()}
-                return CategoryCodes(fit_category_codes(df, columns), sizes, inline)
-        table = fit_category_codes(df, columns).cache()
+                return CategoryCodes(rank_categories(counts), sizes, inline)
+        table = rank_categories(counts).cache()
         sizes = {c: 0 for c in columns}
         sizes.update({r["column"]: int(r["count"]) for r in table.groupBy("column").count().collect()})
         return CategoryCodes(table, sizes, None)
 
+    def for_copies(self, name: Callable[[str], str]) -> "CategoryCodes":
+        """The same codes for copies of the columns, which ``name`` names."""
+        table = self.table.replace({c: name(c) for c in self.sizes}, subset=["column"]) if self.sizes else self.table
+        inline = None if self.inline is None else {name(c): codes for c, codes in self.inline.items()}
+        return CategoryCodes(table, {name(c): n for c, n in self.sizes.items()}, inline)
+
     def code_expr(self, column: str) -> Column:
         """Code of ``column`` as a double; null or unseen gives the column's category count."""
         unseen = F.lit(float(self.sizes[column]))

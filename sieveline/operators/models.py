@@ -116,6 +116,63 @@ def _union(feature_sets: Mapping[object, Sequence[str]]) -> list[str]:
     return list(seen)
 
 
+@dataclass(frozen=True)
+class TrainingView:
+    """How one model reads a training table that many models share.
+
+    ``columns`` hold the values of its features, which ``scale`` multiplies. ``weight``
+    names the column that tells how often a row counts for it: 0 for a held-out row, more
+    than 1 for a row that stands for several equal ones.
+    """
+
+    columns: tuple[str, ...]
+    scale: tuple[float, ...]
+    weight: str
+
+
+def distinct_rows(train: DataFrame, columns: Sequence[str], weight: str = "weight") -> DataFrame:
+    """Each distinct row once, with the number of its copies; many passes then read fewer rows."""
+    # sorted, so that sums add up in the same order each time
+    return train.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias(weight)).sortWithinPartitions(*columns)
+
+
+def weighted_views(feature_sets: Mapping[object, Sequence[str]], weight: str = "weight") -> dict[object, TrainingView]:
+    """Views of models that read their features as they are, from ``distinct_rows``."""
+    return {key: TrainingView(tuple(cols), (1.0,) * len(cols), weight) for key, cols in feature_sets.items()}
+
+
+class _SharedTable:
+    """The columns of a training table that some models need, and where each finds its own."""
+
+    def __init__(self, feature_sets: Mapping[object, Sequence[str]], views: Mapping[object, TrainingView] | None, label_col: str):
+        read = {key: views[key].columns if views else tuple(cols) for key, cols in feature_sets.items()}
+        self.label, self.values = label_col, _union(read)
+        self.weights = list(dict.fromkeys(v.weight for v in views.values())) if views else []
+        self.columns = [*self.values, *self.weights]
+        self.place = {key: _index(cols, self.values) for key, cols in read.items()}
+        self.scale = {key: np.asarray(views[key].scale) if views else np.ones(len(cols)) for key, cols in read.items()}
+        self.weight = {key: self.weights.index(views[key].weight) if views else 0 for key in read}
+
+    def rows(self, train: DataFrame) -> dict[object, float]:
+        """How many rows each model learns from."""
+        if not self.weights:
+            return dict.fromkeys(self.place, float(train.count()))
+        sums = train.agg(*[F.sum(w).cast("double") for w in self.weights]).first()
+        return {key: float(sums[i] or 0.0) for key, i in self.weight.items()}
+
+    def matrix(self, weights: Mapping[object, Sequence[float]]) -> np.ndarray:
+        """One column per model, with its weights at the places of the values that it reads."""
+        out = np.zeros((len(self.values), len(weights)))
+        for j, (key, w) in enumerate(weights.items()):
+            out[self.place[key], j] = np.asarray(w) * self.scale[key]
+        return out
+
+    def split(self, keys: Sequence[object]) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | float]]:
+        """A function that parts a batch into values and, for each model, row weights."""
+        n, which = len(self.values), [self.weight[key] for key in keys]
+        return lambda x: (x[:, :n], x[:, n:][:, which] if x.shape[1] > n else 1.0)
+
+
 # ---------------------------------------------------------------------------
 # Linear SVM: full-batch sub-gradient descent on the hinge loss with L2 penalty
 # ---------------------------------------------------------------------------
@@ -136,55 +193,51 @@ def fit_linear_svm(
     reg: float = 0.01,
     step_size: float = 1.0,
     tol: float = 0.001,
+    views: Mapping[object, TrainingView] | None = None,
 ) -> dict[object, SvmFit]:
     """Fit one SVM per feature set, all advanced in the same pass per step.
 
     With s = 2*label - 1 and w = 0, step t (1-based) computes
     g = mean(-s*x where s*(w.x) < 1, else 0) and w <- w*(1 - step*reg/sqrt(t)) - step*g/sqrt(t).
     From t = 2 a model stops once ||w_new - w|| < tol * max(||w_new||, 1).
+    ``views`` tells for each model which columns and row weights it reads; by default all
+    read the columns named as their features, and every row counts once.
     """
     fits = {key: SvmFit(list(cols), [0.0] * len(cols)) for key, cols in feature_sets.items()}
     active = [key for key, f in fits.items() if f.features]
-    columns = _union(feature_sets)
     if not active:
         return fits
-    with _held(train, [label_col, *columns]) as rows:
-        _svm_steps(rows, fits, active, columns, label_col, max_steps, reg, step_size, tol)
+    table = _SharedTable(feature_sets, views, label_col)
+    with _held(train, [label_col, *table.columns]) as rows:
+        _svm_steps(rows, fits, active, table, max_steps, reg, step_size, tol)
     return fits
 
 
-def _svm_steps(train, fits, active, columns, label_col, max_steps, reg, step_size, tol) -> None:
-    n_rows = float(train.count())
+def _svm_steps(train, fits, active, table, max_steps, reg, step_size, tol) -> None:
+    n_rows = table.rows(train)
     parts = train.rdd.getNumPartitions()
     for t in range(1, max_steps + 1):
         if not active:
             break
-        plan = [(key, _index(fits[key].features, columns), np.asarray(fits[key].weights)) for key in active]
-        size = sum(len(idx) for _, idx, _ in plan)
-
-        def kernel(x, y, plan=plan, size=size):
-            s = 2.0 * y - 1.0
-            out = np.empty(size)
-            off = 0
-            for _, idx, w in plan:
-                xk = x[:, idx]
-                violated = (s * _ordered_dot(xk, w)) < 1.0
-                out[off : off + len(idx)] = -(s * violated) @ xk
-                off += len(idx)
-            return out
+        current, split = table.matrix({key: fits[key].weights for key in active}), table.split(active)
+
+        def kernel(x, y, current=current, split=split):
+            values, counts = split(x)
+            s = (2.0 * y - 1.0)[:, None]
+            push = np.where(s * (values @ current) < 1.0, -s, 0.0) * counts
+            return (values.T @ push).ravel()
 
-        sums = distributed_sums(train, columns, kernel, size, label_col, parts)
+        sums = distributed_sums(train, table.columns, kernel, current.size, table.label, parts).reshape(current.shape)
         scale = step_size / math.sqrt(t)
-        off = 0
         still = []
-        for key, idx, w in plan:
-            g = sums[off : off + len(idx)] / max(n_rows, 1.0)
-            off += len(idx)
+        for j, key in enumerate(active):
+            f = fits[key]
+            w = np.asarray(f.weights)
+            g = sums[table.place[key], j] * table.scale[key] / max(n_rows[key], 1.0)
             w_new = w * (1.0 - scale * reg) - scale * g
             delta = float(np.linalg.norm(w_new - w))
             norm = float(np.linalg.norm(w_new))
             stopped = t >= 2 and delta < tol * max(norm, 1.0)
-            f = fits[key]
             f.weights = [float(v) for v in w_new]
             f.trace.append({"step": t, "weight_norm": norm, "delta_norm": delta, "stopped": stopped})
             if not stopped:
@@ -212,6 +265,7 @@ def fit_logistic(
     label_col: str = "label",
     max_iter: int = 100,
     tol: float = 1e-10,
+    views: Mapping[object, TrainingView] | None = None,
 ) -> dict[object, LogisticFit]:
     """Maximise sum(label*(w.x) - ln(1 + e^(w.x))) for each feature set.
 
@@ -219,51 +273,51 @@ def fit_logistic(
     current weights: one distributed pass for all models still running. A step
     that lowers the likelihood is halved and re-evaluated. Singular Hessians
     (for example an all-zero feature) are solved in the least-squares sense,
-    leaving such coefficients at 0.
+    leaving such coefficients at 0. ``views`` is as in ``fit_linear_svm``.
     """
     fits = {key: LogisticFit(list(cols), [0.0] * len(cols)) for key, cols in feature_sets.items()}
     active = [key for key, f in fits.items() if f.features]
-    columns = _union(feature_sets)
     if not active:
         return fits
-    with _held(train, [label_col, *columns]) as rows:
-        _newton_steps(rows, fits, active, columns, label_col, max_iter, tol)
+    table = _SharedTable(feature_sets, views, label_col)
+    with _held(train, [label_col, *table.columns]) as rows:
+        _newton_steps(rows, fits, active, table, max_iter, tol)
     return fits
 
 
-def _newton_steps(train, fits, active, columns, label_col, max_iter, tol) -> None:
+def _newton_steps(train, fits, active, table, max_iter, tol) -> None:
     pending: dict[object, tuple] = {}
-    n_rows = float(train.count())
+    n_rows = table.rows(train)
     parts = train.rdd.getNumPartitions()
     for _ in range(max_iter * 4):
         if not active:
             break
-        plan = [(key, _index(fits[key].features, columns), np.asarray(fits[key].coefficients)) for key in active]
-        size = sum(1 + len(idx) + len(idx) ** 2 for _, idx, _ in plan)
-
-        def kernel(x, y, plan=plan, size=size):
-            out = np.empty(size)
-            off = 0
-            for _, idx, w in plan:
-                d = len(idx)
-                xk = x[:, idx]
-                z = xk @ w
-                p = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
-                out[off] = float(np.sum(y * z - np.logaddexp(0.0, z)))
-                out[off + 1 : off + 1 + d] = (y - p) @ xk
-                out[off + 1 + d : off + 1 + d + d * d] = (xk.T @ (xk * (p * (1.0 - p))[:, None])).ravel()
-                off += 1 + d + d * d
-            return out
-
-        sums = distributed_sums(train, columns, kernel, size, label_col, parts)
-        off = 0
+        current, split = table.matrix({key: fits[key].coefficients for key in active}), table.split(active)
+        places = [table.place[key] for key in active]
+        size = len(active) + current.size + sum(len(p) ** 2 for p in places)
+
+        def kernel(x, y, current=current, split=split, places=places):
+            values, counts = split(x)
+            z, y = values @ current, y[:, None]
+            p = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
+            curved = p * (1.0 - p) * counts
+            out = [((y * z - np.logaddexp(0.0, z)) * counts).sum(0), (values.T @ ((y - p) * counts)).ravel()]
+            for j, place in enumerate(places):
+                own = values[:, place]
+                out.append((own.T @ (own * curved[:, j : j + 1])).ravel())
+            return np.concatenate(out)
+
+        sums = distributed_sums(train, table.columns, kernel, size, table.label, parts)
+        likelihoods, gradients = sums[: len(active)], sums[len(active) : len(active) + current.size].reshape(current.shape)
+        off = len(active) + current.size
         still = []
-        for key, idx, w in plan:
-            d = len(idx)
-            ll = sums[off]
-            g = sums[off + 1 : off + 1 + d]
-            h = sums[off + 1 + d : off + 1 + d + d * d].reshape(d, d)
-            off += 1 + d + d * d
+        for j, key in enumerate(active):
+            place, scale = table.place[key], table.scale[key]
+            d = len(place)
+            w, ll = np.asarray(fits[key].coefficients), likelihoods[j]
+            g = gradients[place, j] * scale
+            h = sums[off : off + d * d].reshape(d, d) * np.outer(scale, scale)
+            off += d * d
             f = fits[key]
             if key in pending:
                 base_w, base_ll, direction, length = pending.pop(key)
@@ -281,7 +335,7 @@ def _newton_steps(train, fits, active, columns, label_col, max_iter, tol) -> Non
                     continue
             previous = f.log_likelihood
             f.log_likelihood = float(ll)
-            if ll > -1e-9 * max(n_rows, 1.0):
+            if ll > -1e-9 * max(n_rows[key], 1.0):
                 # the classes are separated: no finite maximiser, the weights only grow
                 continue
             if previous == previous and abs(ll - previous) <= 1e-13 * max(1.0, abs(ll)):

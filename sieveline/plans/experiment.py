@@ -23,6 +23,7 @@ from sieveline.operators.chisquare import chi_square_scores, select_top_k
 from sieveline.operators.metrics import curve_areas
 from sieveline.operators.models import (
     bayes_spec,
+    distinct_rows,
     fit_linear_svm,
     fit_logistic,
     NaiveBayesSums,
@@ -30,6 +31,7 @@ from sieveline.operators.models import (
     naive_bayes_sums,
     score_many,
     svm_spec,
+    weighted_views,
 )
 from sieveline.plans.prepare import PreparedSet
 
@@ -46,12 +48,17 @@ def feature_sets(prepared: PreparedSet, ks: Sequence[int], with_chi: bool = True
 
 @dataclass
 class SweepModels:
-    """Feature sets per k and the models fitted on them (one fit per distinct set)."""
+    """Feature sets per k and the models fitted on them (one fit per distinct set).
+
+    ``rows`` and ``distinct_rows`` tell how far equal train rows shrank the fitting passes.
+    """
 
     sets: dict[int, tuple[str, ...]]
     svm: dict
     logistic: dict
     bayes: NaiveBayesSums | None
+    rows: int = 0
+    distinct_rows: int = 0
 
 
 def fit_sweep_models(
@@ -63,12 +70,17 @@ def fit_sweep_models(
     try:
         sets = feature_sets(prepared, ks, with_chi, train)
         distinct_sets = {s: list(s) for s in dict.fromkeys(sets[k] for k in ks)}
-        svm = fit_linear_svm(train, distinct_sets) if "svm" in models else {}
-        logit = fit_logistic(train, distinct_sets) if "logistic" in models else {}
         nb_sums = naive_bayes_sums(train, prepared.features) if "bayes" in models else None
+        compact = distinct_rows(train, ["label", *prepared.features]).persist(StorageLevel.MEMORY_AND_DISK)
+        views, n = weighted_views(distinct_sets), compact.agg(F.sum("weight"), F.count("*")).first()
     finally:
         train.unpersist()
-    return SweepModels(sets, svm, logit, nb_sums)
+    try:
+        svm = fit_linear_svm(compact, distinct_sets, views=views) if "svm" in models else {}
+        logit = fit_logistic(compact, distinct_sets, views=views) if "logistic" in models else {}
+    finally:
+        compact.unpersist()
+    return SweepModels(sets, svm, logit, nb_sums, int(n[0] or 0), n[1])
 
 
 def sweep(

@@ -73,7 +73,7 @@ def results_store(spark: SparkSession, data_dir: str) -> ResultStore:
     return ResultStore(spark, job_dir(spark, "sweeps", inputs))
 
 
-def _quarantine(spark: SparkSession, store: ResultStore, lines: DataFrame, layout: Layout, tag: str) -> None:
+def quarantine_lines(store: ResultStore, lines: DataFrame, layout: Layout, tag: str) -> None:
     bad = malformed_lines(lines, layout, keep_text=True)
     bad.write.parquet(fresh_dir(f"{store.root}/quarantine/{tag}"))
 
@@ -87,7 +87,7 @@ def prepared_connection_lines(
     parsed = parse_lines(well_formed(lines, layout), layout)
     if store is not None:
         tag = f"{train_source}__{test_source}"
-        _quarantine(spark, store, lines, layout, tag)
+        quarantine_lines(store, lines, layout, tag)
         # land the parsed rows once; every fitting pass then reads typed columns
         landed = fresh_dir(f"{store.root}/parsed/{tag}")
         parsed.write.parquet(landed)

@@ -7,8 +7,12 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from sieveline.operators.models import (
+    TrainingView,
     bayes_spec,
+    distinct_rows,
     fit_linear_svm,
     fit_logistic,
     naive_bayes_sums,
@@ -83,3 +87,23 @@ def test_naive_bayes_rejects_negative_values(spark):
     df, cols = _frame(spark, [[1, -1], [0, 2]], [1, 0])
     with pytest.raises(ValueError):
         naive_bayes_sums(df, cols)
+
+
+def test_views_share_a_table(spark):
+    """Models that read scaled columns and weighted rows equal models fitted on their own rows."""
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 4, (300, 3)).astype(float)
+    y = (rng.random(300) < 1 / (1 + np.exp(1.5 - x[:, 0]))).astype(float)
+    fold = np.arange(300) % 3
+    rows = [(*map(float, (*a, b, f != 0)),) for a, b, f in zip(x, y, fold)]
+    table = spark.createDataFrame(rows, "a double, b double, c double, label double, in_0 double")
+    compact = distinct_rows(table, ["a", "b", "c", "label", "in_0"], "n").withColumn("in_0", F.col("in_0") * F.col("n"))
+    assert compact.count() < 200
+    sets = {"part": ["p", "q"], "all": ["p", "q"]}
+    views = {"part": TrainingView(("a", "c"), (0.5, 2.0), "in_0"), "all": TrainingView(("a", "c"), (1.0, 1.0), "n")}
+    for fit, weights in ((fit_linear_svm, "weights"), (fit_logistic, "coefficients")):
+        shared = fit(compact, sets, views=views)
+        part, _ = _frame(spark, (x[fold != 0][:, [0, 2]] * [0.5, 2.0]).tolist(), y[fold != 0])
+        every, cols = _frame(spark, x[:, [0, 2]].tolist(), y)
+        assert getattr(shared["part"], weights) == pytest.approx(getattr(fit(part, {"m": cols})["m"], weights), rel=1e-9)
+        assert getattr(shared["all"], weights) == pytest.approx(getattr(fit(every, {"m": cols})["m"], weights), rel=1e-9)
