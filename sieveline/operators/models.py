@@ -7,9 +7,8 @@ the number of features; rows never leave the executors. Several models over
 different feature subsets (for example the top k features for a range of k)
 are advanced together, so one pass over the data serves all of them.
 
-The SVM and logistic passes evaluate each Arrow batch with NumPy inside the
-task (``mapInPandas``) and emit one partial vector per partition; the vectors are
-added in a tree of fixed width. Written as SQL
+The SVM and logistic passes multiply matrices of packed rows (``blocks``) inside the
+task and emit one partial vector per partition. Written as SQL
 aggregates, a sweep over 19 feature counts needs hundreds of sum expressions
 per pass whose literals change every step, and planning and compiling them
 costs far more than the arithmetic.
@@ -18,82 +17,16 @@ costs far more than the arithmetic.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieveline.functions.columns import dot
-
-# Vectors that one node of the summing tree, or the driver, adds up.
-SUM_WIDTH = 256
-_SUMS = "part long, v array<double>"
-
-
-def _in_order(vectors: Iterable[tuple[int, Sequence[float]]], size: int) -> np.ndarray:
-    """Sum of (part, vector) pairs in part order, so repeated fits give identical weights."""
-    total = np.zeros(size)
-    for _, v in sorted(vectors, key=lambda pair: pair[0]):
-        total += np.asarray(v, dtype=float)
-    return total
-
-
-def distributed_sums(
-    train: DataFrame,
-    features: Sequence[str],
-    kernel: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    size: int,
-    label_col: str = "label",
-    partitions: int | None = None,
-    width: int = SUM_WIDTH,
-) -> np.ndarray:
-    """Sum ``kernel(X, y)`` over all Arrow batches of ``train``.
-
-    ``kernel`` maps a batch's feature matrix and label vector to a vector of
-    ``size`` partial sums. Each task adds up its batches; the tasks' vectors are
-    then added in a tree whose nodes take ``width`` of them, until the driver
-    has at most ``width`` left to add.
-    """
-    features = list(features)
-    data = train.select(label_col, *features)
-    parts = partitions or data.rdd.getNumPartitions()
-
-    def per_partition(batches):
-        acc = np.zeros(size)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            acc += kernel(pdf[features].to_numpy(dtype=float), pdf[label_col].to_numpy(dtype=float))
-        yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "v": [acc]})
-
-    def add_up(key, rows):
-        return pd.DataFrame({"part": [key[0]], "v": [_in_order(zip(rows["part"], rows["v"]), size)]})
-
-    partial = data.mapInPandas(per_partition, _SUMS)
-    while parts > width:
-        partial = partial.groupBy(F.floor(F.col("part") / width).alias("node")).applyInPandas(add_up, _SUMS)
-        parts = math.ceil(parts / width)
-    return _in_order(((r["part"], r["v"]) for r in partial.collect()), size)
-
-
-@contextmanager
-def _held(train: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """Columns of the training rows for many passes; rows that the caller persisted are not stored twice."""
-    data = train.select(*columns)
-    if train.is_cached:
-        yield data
-        return
-    data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield data
-    finally:
-        data.unpersist()
-
+from sieveline.operators.blocks import Blocks, block_sums, held_blocks
 
 def _ordered_dot(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     """Row-wise dot product summed feature by feature, in feature order."""
@@ -146,19 +79,18 @@ class _SharedTable:
 
     def __init__(self, feature_sets: Mapping[object, Sequence[str]], views: Mapping[object, TrainingView] | None, label_col: str):
         read = {key: views[key].columns if views else tuple(cols) for key, cols in feature_sets.items()}
-        self.label, self.values = label_col, _union(read)
+        self.values = _union(read)
         self.weights = list(dict.fromkeys(v.weight for v in views.values())) if views else []
-        self.columns = [*self.values, *self.weights]
+        self.columns = [label_col, *self.values, *self.weights]
         self.place = {key: _index(cols, self.values) for key, cols in read.items()}
         self.scale = {key: np.asarray(views[key].scale) if views else np.ones(len(cols)) for key, cols in read.items()}
         self.weight = {key: self.weights.index(views[key].weight) if views else 0 for key in read}
 
-    def rows(self, train: DataFrame) -> dict[object, float]:
+    def rows(self, train: Blocks) -> dict[object, float]:
         """How many rows each model learns from."""
-        if not self.weights:
-            return dict.fromkeys(self.place, float(train.count()))
-        sums = train.agg(*[F.sum(w).cast("double") for w in self.weights]).first()
-        return {key: float(sums[i] or 0.0) for key, i in self.weight.items()}
+        first = 1 + len(self.values)
+        sums = block_sums(train, self.columns, lambda x: np.append(x[:, first:].sum(0), len(x)), len(self.weights) + 1)
+        return {key: float(sums[i]) for key, i in self.weight.items()}
 
     def matrix(self, weights: Mapping[object, Sequence[float]]) -> np.ndarray:
         """One column per model, with its weights at the places of the values that it reads."""
@@ -167,10 +99,10 @@ class _SharedTable:
             out[self.place[key], j] = np.asarray(w) * self.scale[key]
         return out
 
-    def split(self, keys: Sequence[object]) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | float]]:
-        """A function that parts a batch into values and, for each model, row weights."""
-        n, which = len(self.values), [self.weight[key] for key in keys]
-        return lambda x: (x[:, :n], x[:, n:][:, which] if x.shape[1] > n else 1.0)
+    def split(self, keys: Sequence[object]) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray | float]]:
+        """A function that parts a block into values, labels (a column) and, for each model, row weights."""
+        first, which = 1 + len(self.values), [self.weight[key] for key in keys]
+        return lambda x: (x[:, 1:first], x[:, :1], x[:, first:][:, which] if x.shape[1] > first else 1.0)
 
 
 # ---------------------------------------------------------------------------
@@ -186,7 +118,7 @@ class SvmFit:
 
 
 def fit_linear_svm(
-    train: DataFrame,
+    train: DataFrame | Blocks,
     feature_sets: Mapping[object, Sequence[str]],
     label_col: str = "label",
     max_steps: int = 100,
@@ -208,26 +140,25 @@ def fit_linear_svm(
     if not active:
         return fits
     table = _SharedTable(feature_sets, views, label_col)
-    with _held(train, [label_col, *table.columns]) as rows:
+    with held_blocks(train, table.columns) as rows:
         _svm_steps(rows, fits, active, table, max_steps, reg, step_size, tol)
     return fits
 
 
 def _svm_steps(train, fits, active, table, max_steps, reg, step_size, tol) -> None:
     n_rows = table.rows(train)
-    parts = train.rdd.getNumPartitions()
     for t in range(1, max_steps + 1):
         if not active:
             break
         current, split = table.matrix({key: fits[key].weights for key in active}), table.split(active)
 
-        def kernel(x, y, current=current, split=split):
-            values, counts = split(x)
-            s = (2.0 * y - 1.0)[:, None]
+        def kernel(x, current=current, split=split):
+            values, y, counts = split(x)
+            s = 2.0 * y - 1.0
             push = np.where(s * (values @ current) < 1.0, -s, 0.0) * counts
             return (values.T @ push).ravel()
 
-        sums = distributed_sums(train, table.columns, kernel, current.size, table.label, parts).reshape(current.shape)
+        sums = block_sums(train, table.columns, kernel, current.size).reshape(current.shape)
         scale = step_size / math.sqrt(t)
         still = []
         for j, key in enumerate(active):
@@ -260,7 +191,7 @@ class LogisticFit:
 
 
 def fit_logistic(
-    train: DataFrame,
+    train: DataFrame | Blocks,
     feature_sets: Mapping[object, Sequence[str]],
     label_col: str = "label",
     max_iter: int = 100,
@@ -280,7 +211,7 @@ def fit_logistic(
     if not active:
         return fits
     table = _SharedTable(feature_sets, views, label_col)
-    with _held(train, [label_col, *table.columns]) as rows:
+    with held_blocks(train, table.columns) as rows:
         _newton_steps(rows, fits, active, table, max_iter, tol)
     return fits
 
@@ -288,7 +219,6 @@ def fit_logistic(
 def _newton_steps(train, fits, active, table, max_iter, tol) -> None:
     pending: dict[object, tuple] = {}
     n_rows = table.rows(train)
-    parts = train.rdd.getNumPartitions()
     for _ in range(max_iter * 4):
         if not active:
             break
@@ -296,9 +226,9 @@ def _newton_steps(train, fits, active, table, max_iter, tol) -> None:
         places = [table.place[key] for key in active]
         size = len(active) + current.size + sum(len(p) ** 2 for p in places)
 
-        def kernel(x, y, current=current, split=split, places=places):
-            values, counts = split(x)
-            z, y = values @ current, y[:, None]
+        def kernel(x, current=current, split=split, places=places):
+            values, y, counts = split(x)
+            z = values @ current
             p = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
             curved = p * (1.0 - p) * counts
             out = [((y * z - np.logaddexp(0.0, z)) * counts).sum(0), (values.T @ ((y - p) * counts)).ravel()]
@@ -307,7 +237,7 @@ def _newton_steps(train, fits, active, table, max_iter, tol) -> None:
                 out.append((own.T @ (own * curved[:, j : j + 1])).ravel())
             return np.concatenate(out)
 
-        sums = distributed_sums(train, table.columns, kernel, size, table.label, parts)
+        sums = block_sums(train, table.columns, kernel, size)
         likelihoods, gradients = sums[: len(active)], sums[len(active) : len(active) + current.size].reshape(current.shape)
         off = len(active) + current.size
         still = []

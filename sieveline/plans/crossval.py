@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveline.functions.columns import keyed_hash32, positive_label
+from sieveline.operators.blocks import held_blocks
 from sieveline.operators.chisquare import chi_square_from_cells, contingency_cells, select_top_k, with_p_values
 from sieveline.operators.features import CategoryCodes, category_counts
 from sieveline.operators.metrics import curve_areas
@@ -136,7 +137,8 @@ def fit_views(train: DataFrame, features: Sequence[str], ks: Sequence[int], fold
 
         distinct = {(v, s): list(s) for (v, _), s in sets.items()}
         reads = {(v, s): TrainingView(tuple(column[c, v] for c in s), tuple(scale[v][c] for c in s), f"in__{v}") for v, s in distinct}
-        svm, logistic = fit_linear_svm(table, distinct, views=reads), fit_logistic(table, distinct, views=reads)
+        with held_blocks(table, ["label", *read, *[f"in__{v}" for v in views]]) as blocks:
+            svm, logistic = fit_linear_svm(blocks, distinct, views=reads), fit_logistic(blocks, distinct, views=reads)
     finally:
         table.unpersist()
         counts.unpersist()

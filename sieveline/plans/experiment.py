@@ -15,10 +15,12 @@ from collections.abc import Sequence
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sieveline.operators.blocks import block_sums, held_blocks
 from sieveline.operators.chisquare import chi_square_scores, select_top_k
 from sieveline.operators.metrics import curve_areas
 from sieveline.operators.models import (
@@ -71,16 +73,14 @@ def fit_sweep_models(
         sets = feature_sets(prepared, ks, with_chi, train)
         distinct_sets = {s: list(s) for s in dict.fromkeys(sets[k] for k in ks)}
         nb_sums = naive_bayes_sums(train, prepared.features) if "bayes" in models else None
-        compact = distinct_rows(train, ["label", *prepared.features]).persist(StorageLevel.MEMORY_AND_DISK)
-        views, n = weighted_views(distinct_sets), compact.agg(F.sum("weight"), F.count("*")).first()
+        compact, views = distinct_rows(train, ["label", *prepared.features]), weighted_views(distinct_sets)
+        with held_blocks(compact, ["label", *prepared.features, "weight"]) as blocks:
+            n = block_sums(blocks, ["weight"], lambda x: np.array([x.sum(), len(x)]), 2)
+            svm = fit_linear_svm(blocks, distinct_sets, views=views) if "svm" in models else {}
+            logit = fit_logistic(blocks, distinct_sets, views=views) if "logistic" in models else {}
     finally:
         train.unpersist()
-    try:
-        svm = fit_linear_svm(compact, distinct_sets, views=views) if "svm" in models else {}
-        logit = fit_logistic(compact, distinct_sets, views=views) if "logistic" in models else {}
-    finally:
-        compact.unpersist()
-    return SweepModels(sets, svm, logit, nb_sums, int(n[0] or 0), n[1])
+    return SweepModels(sets, svm, logit, nb_sums, int(n[0]), int(n[1]))
 
 
 def sweep(

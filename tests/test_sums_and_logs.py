@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from sieveline.operators.models import distributed_sums, fit_linear_svm
+from sieveline.operators.blocks import block_sums, pack
+from sieveline.operators.models import fit_linear_svm
 from sieveline.plans import files
 
 
@@ -14,11 +14,9 @@ def _rows(spark):
 
 
 def test_sums_are_the_same_in_a_deep_tree(spark):
-    def kernel(x, y):
-        return np.asarray([x.sum(), y.sum()])
-
     for width in (2, 5, 256):
-        assert list(distributed_sums(_rows(spark), ["a"], kernel, 2, width=width)) == [499500 / 8, 500.0]
+        sums = block_sums(pack(_rows(spark), ["label", "a"]), ["a", "label"], lambda x: x.sum(0), 2, width)
+        assert list(sums) == [499500 / 8, 500.0]
 
 
 def test_fit_is_the_same_on_rows_the_caller_persisted(spark):
