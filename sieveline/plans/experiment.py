@@ -11,7 +11,7 @@ per-class sums. All (model, k) scores are evaluated in one grouped pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from dataclasses import dataclass
 
@@ -29,6 +29,7 @@ from sieveline.operators.models import (
     fit_linear_svm,
     fit_logistic,
     NaiveBayesSums,
+    ScoreSpec,
     logistic_spec,
     naive_bayes_sums,
     score_many,
@@ -62,25 +63,58 @@ class SweepModels:
     rows: int = 0
     distinct_rows: int = 0
 
+    def specs(self, model: str, ks: Sequence[int]) -> list[ScoreSpec]:
+        """How to score rows with one model for each k."""
+        if model == "svm":
+            return [svm_spec(model, k, self.svm[self.sets[k]]) for k in ks]
+        if model == "logistic":
+            return [logistic_spec(model, k, self.logistic[self.sets[k]]) for k in ks]
+        return [bayes_spec(model, k, self.bayes.model(list(self.sets[k]))) for k in ks]
 
-def fit_sweep_models(
-    prepared: PreparedSet, ks: Sequence[int], with_chi: bool = True, models: Sequence[str] = MODELS
-) -> SweepModels:
-    """Rank once, then fit every model for every k; the fits share their passes over the train rows."""
-    ks = list(dict.fromkeys(int(k) for k in ks))
+
+def fit_each_model(prepared: PreparedSet, wanted: Mapping[str, Sequence[int]], with_chi: bool = True) -> Iterator[tuple[str, SweepModels]]:
+    """Rank once, then fit one model after the other for its k values, so each can be used before the next is fitted.
+
+    All k of a model share its passes over the train rows.
+    """
+    every = list(dict.fromkeys(int(k) for ks in wanted.values() for k in ks))
     train = prepared.train().select("label", *prepared.features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sets = feature_sets(prepared, ks, with_chi, train)
-        distinct_sets = {s: list(s) for s in dict.fromkeys(sets[k] for k in ks)}
-        nb_sums = naive_bayes_sums(train, prepared.features) if "bayes" in models else None
-        compact, views = distinct_rows(train, ["label", *prepared.features]), weighted_views(distinct_sets)
+        fitted = SweepModels(feature_sets(prepared, every, with_chi, train), {}, {}, None)
+        if "bayes" in wanted:
+            fitted.bayes = naive_bayes_sums(train, prepared.features)
+            yield "bayes", fitted
+        if {"svm", "logistic"}.isdisjoint(wanted):
+            return
+        compact = distinct_rows(train, ["label", *prepared.features])
         with held_blocks(compact, ["label", *prepared.features, "weight"]) as blocks:
             n = block_sums(blocks, ["weight"], lambda x: np.array([x.sum(), len(x)]), 2)
-            svm = fit_linear_svm(blocks, distinct_sets, views=views) if "svm" in models else {}
-            logit = fit_logistic(blocks, distinct_sets, views=views) if "logistic" in models else {}
+            fitted.rows, fitted.distinct_rows = int(n[0]), int(n[1])
+            for model, fit in (("svm", fit_linear_svm), ("logistic", fit_logistic)):
+                if model in wanted:
+                    own = {s: list(s) for s in dict.fromkeys(fitted.sets[k] for k in wanted[model])}
+                    setattr(fitted, model, fit(blocks, own, views=weighted_views(own)))
+                    yield model, fitted
     finally:
         train.unpersist()
-    return SweepModels(sets, svm, logit, nb_sums, int(n[0]), int(n[1]))
+
+
+def fit_sweep_models(
+    prepared: PreparedSet, ks: Sequence[int], with_chi: bool = True, models: Sequence[str] = MODELS
+) -> SweepModels:
+    """Every model for every k."""
+    fitted = None
+    for _, fitted in fit_each_model(prepared, dict.fromkeys(models, ks), with_chi):
+        pass
+    return fitted
+
+
+def sweep_by_model(
+    prepared: PreparedSet, wanted: Mapping[str, Sequence[int]], with_chi: bool = True
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each model's rows (as in ``sweep``) as soon as it is fitted."""
+    for model, fitted in fit_each_model(prepared, wanted, with_chi):
+        yield model, evaluate(score_many(prepared.test(), fitted.specs(model, wanted[model])))
 
 
 def sweep(
@@ -92,25 +126,12 @@ def sweep(
     """One row per (model, k): auroc, aupr and accuracy on the test rows."""
     ks = list(dict.fromkeys(int(k) for k in ks))
     fitted = fit_sweep_models(prepared, ks, with_chi, models)
-    specs = []
-    for k in ks:
-        s = fitted.sets[k]
-        if "svm" in models:
-            specs.append(svm_spec("svm", k, fitted.svm[s]))
-        if "logistic" in models:
-            specs.append(logistic_spec("logistic", k, fitted.logistic[s]))
-        if "bayes" in models:
-            specs.append(bayes_spec("bayes", k, fitted.bayes.model(list(s))))
-    scored = score_many(prepared.test(), specs)
-    return evaluate(scored).persist()
+    return evaluate(score_many(prepared.test(), [spec for m in models for spec in fitted.specs(m, ks)]))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
-    """Exact ROC/PR areas and accuracy per (model, k) from (model, k, label, score, prediction) rows."""
-    areas = curve_areas(scored, ["model", "k"])
-    acc = scored.groupBy("model", "k").agg(
-        F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0)).alias("accuracy")
-    )
-    return areas.join(acc, ["model", "k"]).select(
-        "model", F.col("k").cast("int").alias("k"), "auroc", "aupr", "accuracy"
-    )
+    """Exact ROC/PR areas and accuracy per (model, k) from (model, k, label, score, prediction) rows, read once."""
+    right = scored.withColumn("right", (F.col("prediction") == F.col("label")).cast("long"))
+    areas = curve_areas(right, ["model", "k"], summed=["right"])
+    accuracy = F.col("right") / (F.col("P") + F.col("N"))
+    return areas.select("model", F.col("k").cast("int").alias("k"), "auroc", "aupr", accuracy.alias("accuracy"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sieveline.plans.experiment import MODELS, feature_sets, fit_sweep_models, sweep
+from sieveline.plans.experiment import MODELS, feature_sets, fit_sweep_models, sweep_by_model
 from sieveline.plans.prepare import (
     SPLIT_SEED,
     TRAIN_FRACTION,
@@ -106,15 +106,14 @@ def _run_sweep(
     with_chi: bool,
     header: tuple[str, str, str],
 ) -> DataFrame:
+    """Compute and commit what the results table lacks, model by model; a stopped sweep keeps its finished models."""
     ks = list(dict.fromkeys(int(k) for k in ks))
     done = store.done(run_key)
-    missing = [k for k in ks if any((m, k) not in done for m in MODELS)]
+    missing = {m: [k for k in ks if (m, k) not in done] for m in MODELS}
+    missing = {m: own for m, own in missing.items() if own}
     if missing:
-        rows = sweep(prepare(), missing, with_chi)
-        if done:
-            committed = store.spark.createDataFrame(sorted(done), "model string, k int")
-            rows = rows.join(committed, ["model", "k"], "left_anti")
-        store.append(run_key, rows)
+        for _, rows in sweep_by_model(prepare(), missing, with_chi):
+            store.append(run_key, rows)
     store.append_logs(run_key, *header, MODELS)
     return store.results(run_key).select("model", "k", "auroc", "aupr", "accuracy")
 

@@ -5,8 +5,8 @@ Results are appended to a Parquet table partitioned by model, one row per
 already committed and only computes the rest, so a rerun after a stop neither
 repeats work nor writes duplicates. Each model also gets its text log, stored
 in the same row shape as the logs the project ingests (line_id, log_file,
-line); a run's block is appended once, after all its rows are committed, and
-lines already written are never rewritten.
+line); a run's block is appended after its rows are committed, k values that
+are added later follow, and written lines are never rewritten.
 """
 
 from __future__ import annotations
@@ -65,17 +65,22 @@ class ResultStore:
         return self._read(self.logs_path, LOG_SCHEMA)
 
     def append_logs(self, run_key: str, dataset: str, train: str, test: str, models: Iterable[str]) -> None:
-        """Append each model's block for the run, unless that model's log already holds it."""
+        """Append the run's k values that each model's log doesn't hold yet, after a header unless the log ends with this run."""
         logs = self.logs()
-        written = {r["log_file"] for r in logs.where(F.col("run_key") == run_key).select("log_file").distinct().collect()}
-        todo = [m for m in models if f"{m}.log" not in written]
-        if not todo:
+        # one row per logged (model, k) of one run: bounded by the run's configuration
+        k = F.regexp_extract("line", "^chiSqNum: ([0-9]+) ", 1)
+        logged = logs.where(F.col("run_key") == run_key).select(F.regexp_replace("log_file", "[.]log$", "").alias("model"), k.try_cast("int").alias("k"))
+        written = {tuple(r) for r in logged.where("k is not null").distinct().collect()}
+        new = sorted((m, k) for m, k in self.done(run_key) if m in set(models) and (m, k) not in written)
+        if not new:
             return
-        base = logs.agg(F.max("line_id").alias("m")).collect()[0]["m"]
-        base = -1 if base is None else int(base)
-        res = self.results(run_key).where(F.col("model").isin(todo))
+        # one row per log: lines belong to the last header before them
+        last = {r["log_file"]: r for r in logs.groupBy("log_file").agg(F.max("line_id").alias("id"), F.max_by("run_key", "line_id").alias("run")).collect()}
+        base = max((r["id"] for r in last.values()), default=-1)
+        headed = [m for m in sorted({m for m, _ in new}) if f"{m}.log" not in last or last[f"{m}.log"]["run"] != run_key]
+        res = self.results(run_key).join(self.spark.createDataFrame(new, "model string, k int"), ["model", "k"])
         header = self.spark.createDataFrame(
-            [(m, 0, f"Dataset: {dataset}") for m in todo] + [(m, 1, f"Train dataset: {train}; Test dataset: {test}") for m in todo],
+            [(m, 0, f"Dataset: {dataset}") for m in headed] + [(m, 1, f"Train dataset: {train}; Test dataset: {test}") for m in headed],
             "model string, pos int, line string",
         )
         body = res.select(
