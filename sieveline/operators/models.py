@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sieveline.functions.columns import dot
 from sieveline.operators.blocks import Blocks, block_sums, held_blocks
+from sieveline.sources.fit_ledger import FitLedger
 
 def _ordered_dot(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     """Row-wise dot product summed feature by feature, in feature order."""
@@ -74,7 +75,7 @@ def weighted_views(feature_sets: Mapping[object, Sequence[str]], weight: str = "
     return {key: TrainingView(tuple(cols), (1.0,) * len(cols), weight) for key, cols in feature_sets.items()}
 
 
-class _SharedTable:
+class SharedTable:
     """The columns of a training table that some models need, and where each finds its own."""
 
     def __init__(self, feature_sets: Mapping[object, Sequence[str]], views: Mapping[object, TrainingView] | None, label_col: str):
@@ -126,6 +127,7 @@ def fit_linear_svm(
     step_size: float = 1.0,
     tol: float = 0.001,
     views: Mapping[object, TrainingView] | None = None,
+    ledger: FitLedger | None = None,
 ) -> dict[object, SvmFit]:
     """Fit one SVM per feature set, all advanced in the same pass per step.
 
@@ -133,21 +135,27 @@ def fit_linear_svm(
     g = mean(-s*x where s*(w.x) < 1, else 0) and w <- w*(1 - step*reg/sqrt(t)) - step*g/sqrt(t).
     From t = 2 a model stops once ||w_new - w|| < tol * max(||w_new||, 1).
     ``views`` tells for each model which columns and row weights it reads; by default all
-    read the columns named as their features, and every row counts once.
+    read the columns named as their features, and every row counts once. With a
+    ``ledger`` a fit that was stopped goes on from the last step noted there.
     """
     fits = {key: SvmFit(list(cols), [0.0] * len(cols)) for key, cols in feature_sets.items()}
     active = [key for key, f in fits.items() if f.features]
     if not active:
         return fits
-    table = _SharedTable(feature_sets, views, label_col)
+    table = SharedTable(feature_sets, views, label_col)
     with held_blocks(train, table.columns) as rows:
-        _svm_steps(rows, fits, active, table, max_steps, reg, step_size, tol)
+        _svm_steps(rows, fits, active, table, max_steps, reg, step_size, tol, ledger)
     return fits
 
 
-def _svm_steps(train, fits, active, table, max_steps, reg, step_size, tol) -> None:
-    n_rows = table.rows(train)
-    for t in range(1, max_steps + 1):
+def _svm_steps(train, fits, active, table, max_steps, reg, step_size, tol, ledger) -> None:
+    n_rows, first, keys = table.rows(train), 1, list(fits)
+    if noted := ledger and ledger.last():
+        first, state = noted[0] + 1, noted[1]
+        for key, weights, trace in zip(keys, state["weights"], state["traces"]):
+            fits[key].weights, fits[key].trace = weights, trace
+        active = [keys[i] for i in state["active"]]
+    for t in range(first, max_steps + 1):
         if not active:
             break
         current, split = table.matrix({key: fits[key].weights for key in active}), table.split(active)
@@ -174,6 +182,9 @@ def _svm_steps(train, fits, active, table, max_steps, reg, step_size, tol) -> No
             if not stopped:
                 still.append(key)
         active = still
+        if ledger:
+            state = {"weights": [f.weights for f in fits.values()], "traces": [f.trace for f in fits.values()]}
+            ledger.note(t, state | {"active": [keys.index(key) for key in active]}, not active or t == max_steps)
 
 
 # ---------------------------------------------------------------------------
@@ -197,6 +208,7 @@ def fit_logistic(
     max_iter: int = 100,
     tol: float = 1e-10,
     views: Mapping[object, TrainingView] | None = None,
+    ledger: FitLedger | None = None,
 ) -> dict[object, LogisticFit]:
     """Maximise sum(label*(w.x) - ln(1 + e^(w.x))) for each feature set.
 
@@ -204,22 +216,28 @@ def fit_logistic(
     current weights: one distributed pass for all models still running. A step
     that lowers the likelihood is halved and re-evaluated. Singular Hessians
     (for example an all-zero feature) are solved in the least-squares sense,
-    leaving such coefficients at 0. ``views`` is as in ``fit_linear_svm``.
+    leaving such coefficients at 0. ``views`` and ``ledger`` are as in ``fit_linear_svm``.
     """
     fits = {key: LogisticFit(list(cols), [0.0] * len(cols)) for key, cols in feature_sets.items()}
     active = [key for key, f in fits.items() if f.features]
     if not active:
         return fits
-    table = _SharedTable(feature_sets, views, label_col)
+    table = SharedTable(feature_sets, views, label_col)
     with held_blocks(train, table.columns) as rows:
-        _newton_steps(rows, fits, active, table, max_iter, tol)
+        _newton_steps(rows, fits, active, table, max_iter, tol, ledger)
     return fits
 
 
-def _newton_steps(train, fits, active, table, max_iter, tol) -> None:
+def _newton_steps(train, fits, active, table, max_iter, tol, ledger) -> None:
     pending: dict[object, tuple] = {}
-    n_rows = table.rows(train)
-    for _ in range(max_iter * 4):
+    n_rows, first, keys = table.rows(train), 1, list(fits)
+    if noted := ledger and ledger.last():
+        first, state = noted[0] + 1, noted[1]
+        for key, found in zip(keys, state["fits"]):
+            fits[key] = LogisticFit(fits[key].features, *found)
+        pending = {keys[i]: (np.array(w), ll, np.array(d), length) for i, w, ll, d, length in state["pending"]}
+        active = [keys[i] for i in state["active"]]
+    for t in range(first, max_iter * 4 + 1):
         if not active:
             break
         current, split = table.matrix({key: fits[key].coefficients for key in active}), table.split(active)
@@ -285,6 +303,10 @@ def _newton_steps(train, fits, active, table, max_iter, tol) -> None:
             pending[key] = (w, ll, direction, 1.0)
             still.append(key)
         active = still
+        if ledger:
+            found = [[list(map(float, f.coefficients)), f.iterations, f.converged, f.log_likelihood] for f in fits.values()]
+            trials = [[keys.index(key), w.tolist(), float(ll), d.tolist(), length] for key, (w, ll, d, length) in pending.items()]
+            ledger.note(t, {"fits": found, "pending": trials, "active": [keys.index(key) for key in active]}, not active)
 
 
 # ---------------------------------------------------------------------------

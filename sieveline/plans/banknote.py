@@ -8,11 +8,13 @@ values clipped to [0, 1].
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveline.functions.columns import all_not_null, keyed_is_train
+from sieveline.operators.blocks import block_sums, held_blocks
 from sieveline.operators.features import (
     fit_minmax,
     fit_std,
@@ -27,8 +29,11 @@ from sieveline.operators.models import (
     fit_logistic,
     logistic_probability,
     naive_bayes_sums,
+    score_many,
     svm_margin,
+    svm_spec,
 )
+from sieveline.operators.solvers import fit_best_svm
 from sieveline.plans.prepare import (
     BANKNOTE_FEATURES,
     SPLIT_SEED,
@@ -40,6 +45,7 @@ from sieveline.plans.prepare import (
 from sieveline.session import read_table
 
 FEATURES = list(BANKNOTE_FEATURES)
+SVM_PENALTY = 0.01
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +259,28 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def svm_optimum_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far from its optimum does the SVM stop after its fixed steps, and does that cost accuracy of ranking?
+
+    One row per fit (``steps`` and ``optimum``): passes over the train rows, the penalised
+    hinge loss that both minimise, and the ROC area on the test rows.
+    """
+    prep, names = prepared(spark, data_dir), {0: "steps", 1: "optimum"}
+    with held_blocks(prep.train(), ["label", *FEATURES]) as blocks:
+        fits = {0: fit_linear_svm(blocks, {0: FEATURES})[0], 1: fit_best_svm(blocks, {1: FEATURES})[1]}
+        weights = np.array([f.weights for f in fits.values()]).T
+
+        def losses(x: np.ndarray) -> np.ndarray:
+            short = 1.0 - (2.0 * x[:, :1] - 1.0) * (x[:, 1:] @ weights)
+            return np.append(np.maximum(short, 0.0).sum(0), len(x))
+
+        sums = block_sums(blocks, ["label", *FEATURES], losses, 3)
+    objective = sums[:2] / max(sums[2], 1.0) + SVM_PENALTY / 2 * (weights**2).sum(0)
+    areas = curve_areas(score_many(prep.test(), [svm_spec(names[i], i, f) for i, f in fits.items()]), ["model"])
+    rows = [(names[i], f.trace[-1]["step"], float(objective[i])) for i, f in fits.items()]
+    return spark.createDataFrame(rows, "model string, passes int, objective double").join(areas.select("model", "auroc"), "model", "left")
+
+
 # --- curves of raw features used as scores ----------------------------------------------
 
 

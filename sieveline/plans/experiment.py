@@ -11,7 +11,7 @@ per-class sums. All (model, k) scores are evaluated in one grouped pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from dataclasses import dataclass
 
@@ -37,6 +37,7 @@ from sieveline.operators.models import (
     weighted_views,
 )
 from sieveline.plans.prepare import PreparedSet
+from sieveline.sources.fit_ledger import FitLedger
 
 MODELS = ("svm", "logistic", "bayes")
 
@@ -72,10 +73,13 @@ class SweepModels:
         return [bayes_spec(model, k, self.bayes.model(list(self.sets[k]))) for k in ks]
 
 
-def fit_each_model(prepared: PreparedSet, wanted: Mapping[str, Sequence[int]], with_chi: bool = True) -> Iterator[tuple[str, SweepModels]]:
+def fit_each_model(
+    prepared: PreparedSet, wanted: Mapping[str, Sequence[int]], with_chi: bool = True, ledgers: Callable[[str], FitLedger] | None = None
+) -> Iterator[tuple[str, SweepModels]]:
     """Rank once, then fit one model after the other for its k values, so each can be used before the next is fitted.
 
-    All k of a model share its passes over the train rows.
+    All k of a model share its passes over the train rows. ``ledgers`` names the ledger in
+    which a model's fit notes its steps.
     """
     every = list(dict.fromkeys(int(k) for ks in wanted.values() for k in ks))
     train = prepared.train().select("label", *prepared.features).persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,7 +97,7 @@ def fit_each_model(prepared: PreparedSet, wanted: Mapping[str, Sequence[int]], w
             for model, fit in (("svm", fit_linear_svm), ("logistic", fit_logistic)):
                 if model in wanted:
                     own = {s: list(s) for s in dict.fromkeys(fitted.sets[k] for k in wanted[model])}
-                    setattr(fitted, model, fit(blocks, own, views=weighted_views(own)))
+                    setattr(fitted, model, fit(blocks, own, views=weighted_views(own), ledger=ledgers and ledgers(model)))
                     yield model, fitted
     finally:
         train.unpersist()
@@ -110,10 +114,10 @@ def fit_sweep_models(
 
 
 def sweep_by_model(
-    prepared: PreparedSet, wanted: Mapping[str, Sequence[int]], with_chi: bool = True
+    prepared: PreparedSet, wanted: Mapping[str, Sequence[int]], with_chi: bool = True, ledgers: Callable[[str], FitLedger] | None = None
 ) -> Iterator[tuple[str, DataFrame]]:
     """Each model's rows (as in ``sweep``) as soon as it is fitted."""
-    for model, fitted in fit_each_model(prepared, wanted, with_chi):
+    for model, fitted in fit_each_model(prepared, wanted, with_chi, ledgers):
         yield model, evaluate(score_many(prepared.test(), fitted.specs(model, wanted[model])))
 
 

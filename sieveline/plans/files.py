@@ -9,6 +9,7 @@ table and per-model logs under the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from sieveline.plans.prepare import (
 )
 from sieveline.session import fresh_dir, job_dir, read_table, stream_dir, table_path
 from sieveline.sources.descriptor import Layout, descriptor_schema as build_descriptor_schema
+from sieveline.sources.fit_ledger import FitLedger
 from sieveline.sources.lines import malformed_lines, parse_lines, well_formed
 from sieveline.sources.result_logs import parse_result_logs, render_result_logs
 from sieveline.sources.results_table import ResultStore
@@ -112,7 +114,9 @@ def _run_sweep(
     missing = {m: [k for k in ks if (m, k) not in done] for m in MODELS}
     missing = {m: own for m, own in missing.items() if own}
     if missing:
-        for _, rows in sweep_by_model(prepare(), missing, with_chi):
+        name = hashlib.sha1(repr((run_key, sorted(missing.items()), with_chi)).encode()).hexdigest()[:16]
+        ledgers = lambda model: FitLedger(store.spark, f"{store.root}/fits/{name}/{model}")
+        for _, rows in sweep_by_model(prepare(), missing, with_chi, ledgers):
             store.append(run_key, rows)
     store.append_logs(run_key, *header, MODELS)
     return store.results(run_key).select("model", "k", "auroc", "aupr", "accuracy")

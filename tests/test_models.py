@@ -9,6 +9,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from sieveline.operators import models
+from sieveline.operators.blocks import block_sums
 from sieveline.operators.models import (
     TrainingView,
     bayes_spec,
@@ -19,6 +21,8 @@ from sieveline.operators.models import (
     score_many,
 )
 
+from sieveline.sources.fit_ledger import FitLedger
+
 
 def _frame(spark, xs, ys):
     cols = [f"f{j}" for j in range(len(xs[0]))]
@@ -107,3 +111,30 @@ def test_views_share_a_table(spark):
         every, cols = _frame(spark, x[:, [0, 2]].tolist(), y)
         assert getattr(shared["part"], weights) == pytest.approx(getattr(fit(part, {"m": cols})["m"], weights), rel=1e-9)
         assert getattr(shared["all"], weights) == pytest.approx(getattr(fit(every, {"m": cols})["m"], weights), rel=1e-9)
+
+
+@pytest.mark.parametrize("fit, steps, weights", [(fit_linear_svm, "max_steps", "weights"), (fit_logistic, "max_iter", "coefficients")])
+def test_stopped_fit_goes_on(spark, tmp_path, monkeypatch, fit, steps, weights):
+    """A fit that stops after a few passes ends with the weights of an undisturbed one."""
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(200, 2))
+    df, cols = _frame(spark, x.tolist(), (rng.random(200) < 1 / (1 + np.exp(-x[:, 0]))).astype(float))
+    sets = {"one": cols[:1], "two": cols}
+    whole = fit(df, sets, **{steps: 12})
+    ledger, passes = FitLedger(spark, str(tmp_path / "fit"), every=2), []
+
+    def stops_later(*args):
+        passes.append(1)
+        if len(passes) == 5:
+            raise RuntimeError("stopped")
+        return block_sums(*args)
+
+    monkeypatch.setattr(models, "block_sums", stops_later)
+    with pytest.raises(RuntimeError):
+        fit(df, sets, ledger=ledger, **{steps: 12})
+    assert ledger.last()[0] == 2
+    again = fit(df, sets, ledger=ledger, **{steps: 12})
+    assert all(getattr(again[key], weights) == getattr(whole[key], weights) for key in sets)
+    done = len(passes)
+    assert getattr(fit(df, sets, ledger=ledger, **{steps: 12})["two"], weights) == getattr(whole["two"], weights)
+    assert len(passes) == done + 1  # only the rows are counted
