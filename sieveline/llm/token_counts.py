@@ -3,7 +3,7 @@
 The distinct words of a batch are laid out in one array of symbols with a row number
 for each. In every round, each word applies its own lowest-ranked pair, wherever it
 occurs in that word; words without a pair left are done. What is left of a word's
-symbols is its number of tokens.
+symbols is its number of tokens. Long words keep lists of places for each rank instead.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from sieveline.session import read_table
 # how the vocabulary's texts are split into words before any merge
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LIMIT = 512
+LONG_WORD = 1_000  # bytes; a longer word, such as text without spaces, is merged by itself
 KNOWN_WORDS = 400_000  # words whose counts a task remembers; beyond it starts afresh
 
 
@@ -45,6 +47,7 @@ class MergeTable:
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        self.known = dict(zip(keys.tolist(), range(len(pairs))))
         self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
         self.first = np.array([ids[c] for c in byte_letters()], np.int64)
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
@@ -55,8 +58,44 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.order[at], len(self.keys))
 
+    def count_long(self, word: bytes) -> int:
+        """Tokens of one long word, from lists of places per rank: a round touches only what it merges."""
+        symbols = self.first[np.frombuffer(word, np.uint8)]
+        ranks, none = self.ranks(symbols[:-1], symbols[1:]), len(self.keys)
+        by_rank = np.argsort(ranks, kind="stable")
+        found, starts = np.unique(ranks[by_rank], return_index=True)
+        places = {r: p.tolist() for r, p in zip(found.tolist(), np.split(by_rank, starts[1:])) if r < none}
+        queue, n, left = sorted(places), len(word), len(word)
+        symbols, after, before = symbols.tolist(), [*range(1, n + 1)], [*range(-1, n - 1)]
+        while queue:
+            rank = heappop(queue)
+            merged = int(self.merged[rank])
+            for i in sorted(places.pop(rank)):
+                j = after[i]
+                # an earlier merge may have taken either half
+                if symbols[i] < 0 or j >= n or self.known.get(symbols[i] << 32 | symbols[j]) != rank:
+                    continue
+                symbols[i], symbols[j], after[i], left = merged, -1, after[j], left - 1
+                if after[i] < n:
+                    before[after[i]] = i
+                for a, b in ((before[i], i), (i, after[i])):
+                    new = self.known.get(symbols[a] << 32 | symbols[b]) if a >= 0 and b < n else None
+                    if new is not None:
+                        if new not in places:
+                            places[new] = []
+                            heappush(queue, new)
+                        places[new].append(a)
+        return left
+
     def count(self, words: list[bytes]) -> np.ndarray:
         """Tokens of each word."""
+        out = np.array([self.count_long(w) if len(w) > LONG_WORD else 0 for w in words], np.int64)
+        short = np.flatnonzero(out == 0)
+        out[short] = self.count_together([words[i] for i in short])
+        return out
+
+    def count_together(self, words: list[bytes]) -> np.ndarray:
+        """Tokens of each word, a round merging the lowest pair of every word."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         out = lengths.copy()
         symbols = self.first[np.frombuffer(b"".join(words), np.uint8)]
