@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Raise this whenever a model or a stored format changes its results, so that none
 # committed before are taken as done.
-RESULTS_EDITION = 5
+RESULTS_EDITION = 6
 
 
 def table_path(data_dir: str, name: str) -> str:
