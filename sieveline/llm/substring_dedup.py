@@ -175,11 +175,14 @@ def _by_document(places: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and kept_text, the words left joined by spaces.
 
-    Documents are ordered by doc_id, a null id first, and under one id by a key of the
-    text; rows that repeat both are the same document and get equal results. Null texts
+    Documents are ordered by doc_id, null ids first and by their content, and under one id by
+    a key of the text; rows that repeat both are the same document and get equal results. Null texts
     have no words.
     """
-    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.pmod(F.xxhash64("text"), F.lit(2**31 - 1)).alias("text_key"), "text")
+    # texts without id get one from their content, so that none meet by the short text_key alone
+    made_up = F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64("text", F.lit("no id")), 1)
+    key = F.pmod(F.xxhash64("text"), F.lit(2**31 - 1)).alias("text_key")
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("doc_id", made_up).alias("doc"), key, "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,12 +205,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                         left.append(b" ".join(words))
                     counts.append(len(words))
                 arrays = [batch.column(0)[lo:hi], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc", "n_words", "n_removed", "kept_text"])
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_words", "n_removed", "kept_text"])
 
     repeats = _by_document(repeated_stretches(rows, window))
-    cuts = rows.join(repeats, ["doc", "text_key"], "left").select("doc", "text_key", "text", "places")
-    done = cuts.mapInArrow(cut, "doc long, n_words long, n_removed long, kept_text string")
-    return done.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept_text")
+    cuts = rows.join(repeats, ["doc", "text_key"], "left").select("id", "text_key", "text", "places")
+    return cuts.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
