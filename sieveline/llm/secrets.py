@@ -1,8 +1,10 @@
 """Find secrets: fixed formats, plus strings that a tokenizer finds no words in.
 
 Text that people write takes few tokens; random keys take one for every two
-characters or fewer. Long unbroken strings are therefore tokenised, and those with few
-characters per token are reported, unless they are digests or identifiers.
+characters or fewer. Unbroken strings of 16 characters or more are therefore tokenised,
+and those with few characters per token are reported, unless they are digests or
+identifiers. Words and numbers joined by separators are identifiers if their words are:
+what they are made of is tokenised by itself, so a random key of letters alone is found.
 """
 
 from __future__ import annotations
@@ -25,11 +27,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)  # MD5, SHA-1 and the SHA-2 family, in hex
 UUID = re.compile(r"[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}", re.I)
 IDENTIFIER = re.compile(r"([A-Za-z]{2,}|[0-9]+)([_/+=-]+([A-Za-z]{2,}|[0-9]+))*[_/+=-]*")
+WORD = re.compile(r"[A-Za-z]+")
+WORD_LEAST = 16  # a shorter word may be rare, foreign or an abbreviation
 CHARS_PER_TOKEN = 2.2
+WORD_CHARS_PER_TOKEN = 1.8  # words of other languages take more tokens than English ones
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Span = tuple[str, int, int]
@@ -52,19 +57,30 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 def is_known_form(string: str) -> bool:
-    """A digest, a UUID, or words and numbers joined by separators."""
+    """A digest or a UUID."""
     digest = len(string) in DIGEST_LENGTHS and re.fullmatch(r"[0-9a-fA-F]+", string)
-    return bool(digest or UUID.fullmatch(string) or IDENTIFIER.fullmatch(string))
+    return bool(digest or UUID.fullmatch(string))
+
+
+def is_random(string: str, tokens_of) -> bool:
+    """Few characters per token; of an identifier only words of some length count, each as it stands in a sentence."""
+    if not IDENTIFIER.fullmatch(string):
+        return len(string) < CHARS_PER_TOKEN * tokens_of(string)
+    words = [w for w in WORD.findall(string) if len(w) >= WORD_LEAST]
+    return any(len(w) < WORD_CHARS_PER_TOKEN * tokens_of(" " + w) for w in words)
 
 
 def random_spans(text: str, taken: list[Span], tokens_of) -> list[Span]:
     """Strings of few characters per token that no fixed format covers."""
     out = []
+    fixed = sorted((a, b) for _, a, b in taken)
+    nearest, reached = 0, 0  # the next fixed span, and where those before it end
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if any(a < end and start < b for _, a, b in taken) or is_known_form(m[0]):
-            continue
-        if end - start < CHARS_PER_TOKEN * tokens_of(m[0]):
+        while nearest < len(fixed) and fixed[nearest][0] < end:
+            reached = max(reached, fixed[nearest][1])
+            nearest += 1
+        if reached <= start and not is_known_form(m[0]) and is_random(m[0], tokens_of):
             out.append(("random", start, end))
     return out
 
@@ -78,7 +94,8 @@ def find_secrets(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     A span is kind:start:end in code points, end exclusive; ``base_sha256`` is the digest
     of the fixed kinds' spans. ``vocabulary`` is a tiktoken rank file that every executor
-    can read; it is opened when the first candidate appears. Null texts count as empty.
+    can read; it is opened when the first candidate appears. Null texts count as empty, and
+    repeated rows are each answered by themselves.
     """
     schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
