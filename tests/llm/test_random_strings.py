@@ -19,7 +19,7 @@ def test_random_keys_are_found_and_identifiers_are_not(spark):
     plain = [
         "internationalization of getUserAuthenticationToken",
         "see some-long-slug/with/path-parts on 2024-01-02-11-22-33",
-        "123e4567-e89b-12d3-a456-426614174000 ==================== aaaaaaaaaaaaaaaaaaaa",
+        "123e4567-e89b-12d3-a456-426614174000 ==================== zzzzzzzzzzzzzzzzzzzz",
     ]
     found = spans_of(spark, [f"é key {k} end" for k in (SHORT_KEY, LETTER_KEY, LOWER_KEY)] + plain)
     for i, key in enumerate((SHORT_KEY, LETTER_KEY, LOWER_KEY)):
