@@ -2,8 +2,8 @@
 
 Fitting is a grouped aggregate whose result is small (one value per feature or
 one row per category); applying is a projection with the fitted numbers as
-literals, so it stays in generated code and needs no join for small
-vocabularies.
+literals, so it stays in generated code; only rows with a rare category of a
+large vocabulary meet a table.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this many categories in one column the codes are applied by a join
-# instead of an inline map literal.
-INLINE_CODE_LIMIT = 20_000
+from sieveline.operators.running import running_totals
+from sieveline.session import checkpoint
+
+# Categories per column whose codes travel inside the query; rarer ones are looked up by a join.
+FREQUENT_CODES = 20_000
 
 
 def category_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -37,28 +39,35 @@ def category_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Codes 0, 1, 2, ... per column by descending row count, ties by ascending value.
 
-    String order is binary (UTF-8), which is Unicode code-point order. The
-    window runs over the already-reduced category table, one row per category.
+    String order is binary (UTF-8), which is Unicode code-point order.
     Columns: column, category, rows, code.
     """
     return rank_categories(category_counts(df, columns))
 
 
 def rank_categories(counts: DataFrame) -> DataFrame:
-    """Codes from a table of category counts, as in ``fit_category_codes``."""
-    w = Window.partitionBy("column").orderBy(F.col("rows").desc(), F.col("category").asc())
-    return counts.select(
-        "column", "category", "rows", (F.row_number().over(w) - 1).cast("int").alias("code")
-    )
+    """Codes from a table of category counts, as in ``fit_category_codes``.
+
+    A category's place is a running count over slices of the sorted table, so a column
+    with a large vocabulary is ranked by many tasks.
+    """
+    order = [F.col("rows").desc(), F.col("category").asc()]
+    placed = running_totals(counts.withColumn("one", F.lit(1)), ["column"], order, ["one"], prefix="place_")
+    return placed.select("column", "category", "rows", (F.col("place_one") - 1).cast("int").alias("code"))
 
 
 @dataclass(frozen=True)
 class CategoryCodes:
-    """Fitted codes for several columns, kept on the driver when small."""
+    """Fitted codes for several columns: frequent categories in small maps, the others in a table.
+
+    ``sizes`` holds each column's number of categories. ``frequent`` holds the codes of the
+    most frequent ones, ``FREQUENT_CODES`` per column on average. ``rare`` (column,
+    category, code) has all others, and is None when there are none.
+    """
 
-    table: DataFrame
     sizes: dict[str, int]
-    inline: dict[str, dict[str, int]] | None
+    frequent: dict[str, dict[str, int]]
+    rare: DataFrame | None = None
 
     @staticmethod
     def fit(df: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
@@ -66,61 +75,77 @@ class CategoryCodes:
 
     @staticmethod
     def from_counts(counts: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
-        """Codes in one pass over the counts when the vocabularies are small, else as a table.
-
-        The reduced (column, category, rows) table is collected only after a
-        size check; ranking it on the driver gives the same codes as
-        ``fit_category_codes`` without another job.
-        """
-        limit = INLINE_CODE_LIMIT * max(1, len(columns))
-        rows = counts.limit(limit + 1).collect()
-        if len(rows) <= limit:
-            per_column: dict[str, list] = {c: [] for c in columns}
-            for r in rows:
-                per_column[r["column"]].append((r["category"], int(r["rows"])))
-            if all(len(v) <= INLINE_CODE_LIMIT for v in per_column.values()):
-                inline = {
-                    c: {cat: i for i, (cat, _) in enumerate(sorted(v, key=lambda kv: (-kv[1], kv[0].encode("utf-8"))))}
-                    for c, v in per_column.items()
-                }
-                sizes = {c: len(v) for c, v in inline.items()}
-                return CategoryCodes(rank_categories(counts), sizes, inline)
-        table = rank_categories(counts).cache()
-        sizes = {c: 0 for c in columns}
-        sizes.update({r["column"]: int(r["count"]) for r in table.groupBy("column").count().collect()})
-        return CategoryCodes(table, sizes, None)
+        """Codes from a table of category counts (column, category, rows)."""
+        most = FREQUENT_CODES * max(1, len(columns))
+        # the most frequent categories of all columns together start every column's own order
+        top = counts.orderBy(F.col("rows").desc(), F.col("category").asc()).limit(most + 1).collect()
+        frequent: dict[str, dict[str, int]] = {c: {} for c in columns}
+        for r in top[:most]:
+            frequent[r["column"]][r["category"]] = len(frequent[r["column"]])
+        sizes = {c: len(codes) for c, codes in frequent.items()}
+        if len(top) <= most:
+            return CategoryCodes(sizes, frequent)
+        ranked = checkpoint(rank_categories(counts))
+        sizes.update({r["column"]: int(r["n"]) for r in ranked.groupBy("column").agg(F.count("*").alias("n")).collect()})
+        known = F.lit(False)
+        for c, codes in frequent.items():
+            known = known | ((F.col("column") == c) & (F.col("code") < len(codes)))
+        return CategoryCodes(sizes, frequent, ranked.where(~known).select("column", "category", "code"))
 
     def for_copies(self, name: Callable[[str], str]) -> "CategoryCodes":
         """The same codes for copies of the columns, which ``name`` names."""
-        table = self.table.replace({c: name(c) for c in self.sizes}, subset=["column"]) if self.sizes else self.table
-        inline = None if self.inline is None else {name(c): codes for c, codes in self.inline.items()}
-        return CategoryCodes(table, {name(c): n for c, n in self.sizes.items()}, inline)
-
-    def code_expr(self, column: str) -> Column:
-        """Code of ``column`` as a double; null or unseen gives the column's category count."""
-        unseen = F.lit(float(self.sizes[column]))
-        mapping = self.inline[column]
-        if not mapping:
-            return unseen
-        lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(float(v)))])
+        rare = self.rare.replace({c: name(c) for c in self.sizes}, subset=["column"]) if self.rare else None
+        return CategoryCodes(
+            {name(c): n for c, n in self.sizes.items()}, {name(c): codes for c, codes in self.frequent.items()}, rare
+        )
+
+    def _frequent_code(self, column: str) -> Column:
+        """Code of a frequent category, else null."""
+        codes = self.frequent[column]
+        if not codes:
+            return F.lit(None).cast("double")
+        lookup = F.create_map(*[x for k, v in codes.items() for x in (F.lit(k), F.lit(float(v)))])
         value = F.col(column).cast("string")
-        return F.when(value.isNull(), unseen).otherwise(F.coalesce(F.try_element_at(lookup, value), unseen))
+        return F.when(value.isNotNull(), F.try_element_at(lookup, value))
 
     def apply(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Replace each listed column by its code (double), keeping column order."""
-        columns = list(columns or self.sizes.keys())
-        if self.inline is not None:
-            return df.select(*[self.code_expr(c).alias(c) if c in columns else F.col(c) for c in df.columns])
-        out = df
+        """Replace each listed column by its code (double), keeping column order.
+
+        A null or a category that was not fitted gives the column's number of categories.
+        Only rows with a value outside the maps are joined with the table of rare codes.
+        """
+        columns = list(columns or self.sizes)
+        unseen = {c: F.lit(float(self.sizes[c])) for c in columns}
+        mapped = [F.coalesce(self._frequent_code(c), unseen[c]).alias(c) if c in columns else F.col(c) for c in df.columns]
+        if self.rare is None:
+            return df.select(*mapped)
+        is_open = F.lit(False)
         for c in columns:
-            codes = self.table.where(F.col("column") == c).select(
-                F.col("category").alias(f"__cat_{c}"), F.col("code").cast("double").alias(f"__code_{c}")
+            is_open = is_open | (F.col(c).isNotNull() & self._frequent_code(c).isNull())
+        return df.where(~is_open).select(*mapped).unionByName(self._join_rare(df.where(is_open), columns, unseen))
+
+    def _join_rare(self, rows: DataFrame, columns: Sequence[str], unseen: dict[str, Column]) -> DataFrame:
+        names = rows.columns
+        # values that need no table meet no code; the row's hash keeps them from crowding into one task
+        spread = F.xxhash64(*columns)
+        for c in columns:
+            codes = self.rare.where(F.col("column") == c).select(
+                F.col("category").alias("__category"), F.lit(0).cast("long").alias("__spread"), F.col("code").cast("double").alias("__code")
+            )
+            frequent, value = self._frequent_code(c), F.col(c).cast("string")
+            wanted = value.isNotNull() & frequent.isNull()
+            keyed = rows.withColumns(
+                {
+                    "__frequent": frequent,
+                    "__category": F.when(wanted, value).otherwise(""),
+                    "__spread": F.when(wanted, F.lit(0).cast("long")).otherwise(F.coalesce(F.nullif(spread, F.lit(0)), F.lit(1))),
+                }
             )
-            out = out.join(codes, out[c].cast("string") == codes[f"__cat_{c}"], "left")
-            out = out.withColumn(c, F.coalesce(F.col(f"__code_{c}"), F.lit(float(self.sizes[c])))).drop(
-                f"__cat_{c}", f"__code_{c}"
+            coded = keyed.join(codes, ["__category", "__spread"], "left")
+            rows = coded.withColumn(f"__coded_{c}", F.coalesce("__frequent", "__code", unseen[c])).select(
+                *names, *[x for x in rows.columns if x not in names], f"__coded_{c}"
             )
-        return out.select(*df.columns)
+        return rows.select(*[F.col(f"__coded_{c}").alias(c) if c in columns else F.col(c) for c in names])
 
 
 def assemble(cols: Sequence[str]) -> Column:

@@ -310,7 +310,7 @@ def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_roc_auc(spark: SparkSession, data_dir: str, max_points: int = 1000) -> DataFrame:
     """ROC area of each raw feature from a curve down-sampled to at most 1000 points."""
-    return _every_feature(binned_roc_area(_feature_scores(spark, data_dir), ["feature"], max_points - 1), "auroc")
+    return _every_feature(binned_roc_area(_feature_scores(spark, data_dir), ["feature"], max_points), "auroc")
 
 
 def _low_variance_scores(spark: SparkSession, data_dir: str) -> DataFrame:

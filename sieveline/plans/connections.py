@@ -25,6 +25,7 @@ from sieveline.operators.chisquare import (
 from sieveline.operators.features import CategoryCodes, category_counts, fit_category_codes
 from sieveline.operators.metrics import confusion_counts, curve_areas
 from sieveline.operators.models import bayes_spec, fit_linear_svm, fit_logistic, naive_bayes_sums, score_many
+from sieveline.operators.quantiles import quantile_sketches, quantiles_of
 from sieveline.plans.experiment import feature_sets, sweep
 from sieveline.plans.prepare import (
     PreparedSet,
@@ -238,19 +239,13 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Deciles of every numeric feature over all records, rank error within 1/accuracy."""
+def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of every numeric feature over all records, as cut points for binning; rank error below 0.001."""
     net = load_netconn(spark, data_dir)
-    feats = numeric_features(net, connection_features(net))
-    qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    row = net.agg(*[F.percentile_approx(c, qs, accuracy).alias(c) for c in feats])
-    return row.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("values")) for c in feats])
-        ).alias("s")
-    ).select(
-        "s.feature", F.posexplode("s.values").alias("i", "value")
-    ).select("feature", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "value")
+    shares = [round(0.1 * i, 1) for i in range(1, 10)]
+    sketches = quantile_sketches(net, {c: F.col(c) for c in numeric_features(net, connection_features(net))})
+    pairs = F.arrays_zip(F.array(*map(F.lit, shares)).alias("q"), quantiles_of("sketch", "n", shares).alias("value"))
+    return sketches.select(F.col("name").alias("feature"), F.inline(pairs).alias("q", "value"))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sieveline.operators import quantiles
 from sieveline.operators.metrics import binned_roc_area, curve_areas, curve_points
 from sieveline.operators.running import running_totals
 
@@ -92,6 +93,25 @@ def test_binned_area_is_close(spark):
     assert approx == pytest.approx(exact, rel=0.01)
 
 
+def test_binned_area_of_tied_and_single_class_groups(spark):
+    tied = [(i % 3, int(i % 4 == 0 or i % 3 == 2)) for i in range(3000)]
+    df = _scored(spark, tied + [(1, 1), (2, 1), (1, 0)], ["tied"] * 3000 + ["pos", "pos", "neg"])
+    exact = {r["g"]: r["auroc"] for r in curve_areas(df, ["g"]).collect()}
+    found = {r["g"]: r["auroc"] for r in binned_roc_area(df, ["g"]).collect()}
+    assert found == pytest.approx(exact, rel=0.005)
+
+
+def test_quantiles_of_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MERGE_WIDTH", 5)
+    n = 400_000
+    rows = spark.range(n, numPartitions=40).select(F.pmod(F.col("id") * 7919, F.lit(n)).alias("v"), F.lit(None).cast("int").alias("none"))
+    shares = [0.001, 0.25, 0.5, 0.999]
+    sketches = quantiles.quantile_sketches(rows, {"v": F.col("v"), "none": F.col("none")})
+    found = {r["name"]: r["q"] for r in sketches.select("name", quantiles.quantiles_of("sketch", "n", shares).alias("q")).collect()}
+    assert found["none"] is None
+    assert found["v"] == pytest.approx([s * n for s in shares], abs=0.001 * n)
+
+
 def test_curve_points(spark):
     pairs = [(0.9, 1), (0.8, 0), (0.8, 1), (0.4, 1), (0.4, 0), (0.1, 0)]
     pts = {r["threshold"]: r for r in curve_points(_scored(spark, pairs)).collect()}

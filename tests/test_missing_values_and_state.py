@@ -49,13 +49,19 @@ def test_p_values_of_rich_features(dof):
     assert chi2_survival(dof - 2 / 3, dof) == pytest.approx(0.5, abs=1e-6)
 
 
-def test_both_ways_to_apply_codes_agree(spark, monkeypatch):
-    rows = spark.createDataFrame([("x",), ("y",), ("x",), (None,)], "c string")
-    inline = features.CategoryCodes.fit(rows, ["c"]).apply(rows)
-    monkeypatch.setattr(features, "INLINE_CODE_LIMIT", 1)
-    joined = features.CategoryCodes.fit(rows, ["c"])
-    assert joined.inline is None
-    assert sorted(r["c"] for r in joined.apply(rows).collect()) == sorted(r["c"] for r in inline.collect()) == [0.0, 0.0, 1.0, 2.0]
+def test_rare_codes_agree_with_frequent_ones(spark, monkeypatch):
+    values = [(f"v{i % 7}", None if i % 5 == 0 else f"w{i * i % 11}") for i in range(60)] + [("v0", "w0")] * 40
+    rows = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "id int, c string, d string")
+    later = rows.union(spark.createDataFrame([(100, "new", "w1"), (101, None, None), (102, "", "new")], rows.schema))
+    small = features.CategoryCodes.fit(rows, ["c", "d"])
+    assert small.rare is None
+    monkeypatch.setattr(features, "FREQUENT_CODES", 2)
+    split = features.CategoryCodes.fit(rows, ["c", "d"])
+    assert split.sizes == small.sizes and sum(map(len, split.frequent.values())) == 4
+    assert split.rare.count() == sum(small.sizes.values()) - 4
+    assert sorted(split.apply(later).collect()) == sorted(small.apply(later).collect())
+    copies = later.toDF("id", "c2", "d2")
+    assert sorted(split.for_copies(lambda c: c + "2").apply(copies).collect()) == sorted(small.apply(later).collect())
 
 
 def test_half_written_attempt_is_never_read(spark):
