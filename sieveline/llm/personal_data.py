@@ -4,7 +4,8 @@ Generators of high recall propose spans, which may overlap. Gradient-boosted tre
 each by its format and the word before it. They learn from the corpus itself: what the
 fixed formats confirm is an example for, what they refuse an example against, with the
 deciding mark (a leading plus) hidden, so numbers written without it are found too. The
-threshold is the lowest one at which held-out examples keep the wanted precision.
+threshold is the lowest one at which examples of held-out documents keep the wanted
+precision.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import re
 import string
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -36,6 +38,7 @@ GROUPED = re.compile(r"(?<![A-Za-z0-9])\+?\(?[0-9]{1,4}\)?([\x20.-]\(?[0-9]{2,5}
 PLAIN = re.compile(r"(?<![A-Za-z0-9])[0-9]{9,19}(?![A-Za-z0-9])")
 
 TRAINING_DOCS = 5_000  # documents whose candidates the model learns from
+TRAINING_ROWS = 50_000  # different examples among them that it learns from at most, each with its count
 PRECISION = 0.98
 
 Span = tuple[str, int, int]
@@ -76,6 +79,16 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted({m.span() for pattern in (GROUPED, PLAIN, PHONE) for m in pattern.finditer(text)}) if DIGIT.search(text) else []
 
 
+def apart_from(spans: list[tuple[int, int]], taken: list[Span]) -> list[tuple[int, int]]:
+    """The spans that overlap none of ``taken``."""
+    starts, ends = [], []  # taken spans by start, and how far they and all earlier ones reach
+    for _, a, b in sorted(taken, key=lambda s: s[1]):
+        starts.append(a)
+        ends.append(max(b, ends[-1] if ends else 0))
+    before = [(a, b, bisect_left(starts, b)) for a, b in spans]
+    return [(a, b) for a, b, n in before if n == 0 or ends[n - 1] <= a]
+
+
 def describe(text: str, start: int, end: int) -> list[float]:
     """Format and context of a candidate, without a leading plus."""
     span = text[start:end].lstrip("+")
@@ -110,11 +123,11 @@ class BoostedTrees:
     trees: list = field(default_factory=list)
     threshold: float = 1.0
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
+    def fit(self, x: np.ndarray, y: np.ndarray, count: np.ndarray) -> BoostedTrees:
         score = np.zeros(len(y))
         for _ in range(self.rounds):
             p = 1 / (1 + np.exp(-score))
-            tree = self._grow(x, y - p, p * (1 - p), self.depth)
+            tree = self._grow(x, count * (y - p), count * p * (1 - p), self.depth)
             self.trees.append(tree)
             score += self.rate * self._follow(tree, x)
         return self
@@ -122,7 +135,7 @@ class BoostedTrees:
     def _grow(self, x: np.ndarray, grad: np.ndarray, curve: np.ndarray, depth: int):
         gain = lambda g, h: g**2 / (h + 1)
         best = (1e-3, None, None)
-        for j in range(x.shape[1]) if depth and len(x) > 10 else ():
+        for j in range(x.shape[1]) if depth and len(x) > 1 else ():
             values, at = np.unique(x[:, j], return_inverse=True)
             g, h = (np.cumsum(np.bincount(at, v))[:-1] for v in (grad, curve))
             if len(g):
@@ -144,29 +157,44 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-self.rate * sum(self._follow(t, x) for t in self.trees)))
 
 
-def fit_candidates(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> BoostedTrees | None:
-    """Learn from a sample of at most ``training_docs`` documents, chosen by hash; None without both kinds of examples."""
+def training_examples(docs: DataFrame, training_docs: int) -> DataFrame:
+    """Candidates of at most ``training_docs`` documents, chosen by hash: x, y, held_out, count.
+
+    Equal ones are counted together. A third of the texts is held out, with all its candidates.
+    """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for text in (value.as_py() for value in tx.text_column(batch)):
                 known = {(a, b) for k, a, b in fixed_spans(text) if k in ("phone", "card")}
-                rows += [(describe(text, a, b), int((a, b) in known)) for a, b in candidates(text)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())), pa.array([r[1] for r in rows])], names=["x", "y"])
-
-    ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
-    found = docs.select("doc_id", "text").join(ids.distinct(), "doc_id", "left_semi").select("text").mapInArrow(examples, "x array<double>, y long")
-    rows = sorted((tuple(r["x"]), r["y"]) for r in found.collect())  # numbers of a bounded sample
-    if len({y for _, y in rows}) < 2:
+                found = candidates(text)
+                if found:
+                    held_out = zlib.crc32(text.encode()) % 3 == 0
+                    x = pa.array([describe(text, a, b) for a, b in found], pa.list_(pa.float64()))
+                    y = pa.array([int(span in known) for span in found])
+                    yield pa.RecordBatch.from_arrays([x, y, pa.array([held_out] * len(found))], names=["x", "y", "held_out"])
+
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    chosen = keyed.select("key").distinct().orderBy("key").limit(training_docs)
+    texts = keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("text")
+    found = texts.mapInArrow(examples, "x array<double>, y long, held_out boolean")
+    return found.groupBy("x", "y", "held_out").agg(F.count("*").alias("count"))
+
+
+def fit_candidates(docs: DataFrame, training_docs: int = TRAINING_DOCS, training_rows: int = TRAINING_ROWS) -> BoostedTrees | None:
+    """Learn from a sample bounded in documents and in rows; None unless it holds both kinds of examples to learn from."""
+    sample = training_examples(docs, training_docs).orderBy(F.xxhash64("x", "y", "held_out"), "x", "y", "held_out").limit(training_rows)
+    rows = sample.collect()
+    x, y = np.array([r["x"] for r in rows]), np.array([r["y"] for r in rows], float)
+    test, count = np.array([r["held_out"] for r in rows], bool), np.array([r["count"] for r in rows], float)
+    if len(set(y[~test])) < 2:
         return None
-    x, y = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], float)
-    test = np.arange(len(y)) % 3 == 0
-    model = BoostedTrees().fit(x[~test], y[~test])
-    rated = model.rate_rows(x[test])
-    fitting = [t for t in np.unique(np.floor(rated * 1000) / 1000) if t >= 0.5 and y[test][rated >= t].mean() >= PRECISION] if test.any() else []
-    model.threshold = min(fitting, default=1.0)
+    model = BoostedTrees().fit(x[~test], y[~test], count[~test])
+    if not test.any():
+        return model
+    rated, right, weight = model.rate_rows(x[test]), y[test], count[test]
+    steps = [t for t in np.unique(np.floor(rated * 1000) / 1000) if t >= 0.5]
+    model.threshold = min((t for t in steps if np.average(right[rated >= t], weights=weight[rated >= t]) >= PRECISION), default=1.0)
     return model
 
 
@@ -178,13 +206,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, the number of spans of each fixed kind, base_sha256, spans.
 
     A span is kind:start:end in code points, end exclusive. ``number`` marks what the
-    model adds. Null texts count as empty.
+    model adds. Null texts count as empty, and repeated rows get equal results.
     """
     model = fit_candidates(docs)
     schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
     def added(text: str, base: list[Span]) -> list[Span]:
-        fresh = [(a, b) for a, b in candidates(text) if not any(s < b and a < e for _, s, e in base)] if model else []
+        fresh = apart_from(candidates(text), base) if model else []
         if not fresh:
             return []
         rated = model.rate_rows(np.array([describe(text, a, b) for a, b in fresh]))
