@@ -4,7 +4,9 @@
 2. Each window of benchmark words is looked up by its rarest terms: their postings,
    shifted by the term's offset in the item, must meet at the same start.
 3. The few (document, item, start) left are compared word by word, which gives exact
-   phrase matches. ``near_matches`` accepts the rare terms at shifted distances instead.
+   phrase matches.
+4. Proximity matches take the rare terms at shifted distances too, and then ask for most
+   of the window's words, in any order, in the stretch around them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from sieveline.session import checkpoint, fresh_dir, read_table, shared_dir
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 13
 RARE_TERMS = 2
+SLACK = 8  # words that a proximity match may be astray
+NEAR_SHARE = 0.8  # of an item window's different words, those that a proximity match holds
+SALTS = 16  # parts that the finds of one item are split into when they meet its words
 # terms that are broadcast at once; a larger benchmark vocabulary is indexed block by block
 TERMS_PER_BLOCK = 500_000
 
@@ -79,38 +84,52 @@ def _complete(found: DataFrame, rare: DataFrame, keys: list[str]) -> DataFrame:
     return some.where(F.exists("wanted", lambda w: F.size(F.array_except(w, F.col("places"))) == 0)).select(*keys)
 
 
-def near_matches(postings: DataFrame, rare: DataFrame, slack: int = 8) -> DataFrame:
-    """(doc_id, item) where the rarest terms of a window stand in a document, each at most ``slack`` words astray."""
+def near_matches(postings: DataFrame, rare: DataFrame, slack: int = SLACK) -> DataFrame:
+    """(doc_id, item, length, start) where the rarest terms of a window stand in a document, each at most ``slack`` words astray.
+
+    The item would start between ``start`` and ``start + 2 * slack + 1``.
+    """
     hits = _rare_hits(postings, rare)
-    slot = F.floor(F.col("start") / (slack + 1))
-    both = hits.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    return _complete(both, rare, ["doc_id", "item", "slot"]).select("doc_id", "item").distinct()
+    slot = F.floor(F.col("start") / (slack + 1)).cast("int")
+    both = hits.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    found = _complete(both, rare, ["doc_id", "item", "length", "slot"])
+    return found.select("doc_id", "item", "length", (F.col("slot") * (slack + 1)).alias("start"))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> DataFrame:
-    """One row per document: doc_id, text_key, n_words, n_hit, item_ids.
+def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, near: bool = False) -> DataFrame:
+    """One row per document: doc_id, text_key, n_words, n_hit, item_ids, and near_ids if ``near``.
 
     A window is ``n`` consecutive words of an item, or the whole of a shorter one.
     ``n_hit`` counts the document's words inside any occurrence of a window, and
-    ``item_ids`` lists the items that have one, as sorted strings. Null or wordless
-    texts and items match nothing. Rows that repeat id and text get equal results.
+    ``item_ids`` lists the items that have one, as sorted strings. ``near_ids`` lists further
+    items of which a window stands in the document with words put in, left out or moved;
+    items shorter than a window, whose few words meet by chance, have exact matches only.
+    Null or wordless texts and items match nothing. Rows that repeat id and text get equal results.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    # documents without id are told apart by their texts; rows that share a key are compared word by word later
+    full = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).withColumn("doc", F.coalesce("doc_id", "text_key"))
     items = benchmark_items(benchmark)
     terms = checkpoint(items.select(F.explode("item_words").alias("term")).distinct().withColumn("term_id", F.xxhash64("term")))
-    postings = build_postings(docs, terms, fresh_dir(f"{shared_dir(spark)}/postings"))
+    postings = build_postings(full.select(F.col("doc").alias("doc_id"), "text"), terms, fresh_dir(f"{shared_dir(spark)}/postings"))
     rare = checkpoint(rare_places(items, postings, terms, n))
     starts = _complete(_rare_hits(postings, rare), rare, ["doc_id", "item", "length", "start"])
-    per_doc = starts.groupBy("doc_id").agg(F.collect_list(F.struct("item", "length", "start")).alias("starts"))
-    full = docs.withColumn("text_key", F.xxhash64("text"))
-    suspects = full.join(per_doc, full["doc_id"].eqNullSafe(per_doc["doc_id"])).select(full["doc_id"], "text_key", "text", "starts")
-    return _count_hits(full, _compare(suspects.distinct(), items, n))
-
-
-def _compare(suspects: DataFrame, items: DataFrame, n: int) -> DataFrame:
-    """Positions of each suspected document that an item's windows really cover."""
-    words = suspects.select("doc_id", "text_key", words_of("text").alias("words"), "starts")
+    hits = _compare(_beside(full, starts, 0), items, n)
+    if not near:
+        return _count_hits(full, hits)
+    hits = checkpoint(hits)
+    loose = _resemble(_beside(full, near_matches(postings, rare.where(F.col("length") >= n)), 2 * SLACK + 1), items, n)
+    close = loose.join(hits, ["doc", "text_key", "item_id"], "left_anti")
+    listed = close.groupBy("doc", "text_key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_ids"))
+    counted = _count_hits(full, hits, "doc").join(listed, ["doc", "text_key"], "left").drop("doc")
+    return counted.withColumn("near_ids", F.coalesce("near_ids", F.array().cast("array<string>")))
+
+
+def _beside(full: DataFrame, starts: DataFrame, more: int) -> DataFrame:
+    """The words of each suspected document from an item's start on, ``more`` than the item has: doc, text_key, item, start, there."""
+    per_doc = starts.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_list(F.struct("item", "length", "start")).alias("starts"))
+    suspects = full.select("doc", "text_key", "text").join(per_doc, "doc").distinct()
+    words = suspects.select("doc", "text_key", words_of("text").alias("words"), "starts")
     # only the stretch beside the item is carried on; a start before the text begins is padded by ""
     stretch = F.transform(
         "starts",
@@ -119,31 +138,54 @@ def _compare(suspects: DataFrame, items: DataFrame, n: int) -> DataFrame:
             s["start"].alias("start"),
             F.concat(
                 F.array_repeat(F.lit(""), F.greatest(F.lit(0), -s["start"])),
-                F.slice("words", F.greatest(F.lit(0), s["start"]) + 1, F.greatest(F.lit(0), s["length"] + F.least(F.lit(0), s["start"]))),
+                F.slice("words", F.greatest(F.lit(0), s["start"]) + 1, F.greatest(F.lit(0), s["length"] + more + F.least(F.lit(0), s["start"]))),
             ).alias("there"),
         ),
     )
-    beside = words.select("doc_id", "text_key", F.explode(stretch).alias("s")).select("doc_id", "text_key", "s.*")
-    joined = beside.join(items, "item")
+    return words.select("doc", "text_key", F.explode(stretch).alias("s")).select("doc", "text_key", "s.*")
+
+
+def _with_items(beside: DataFrame, items: DataFrame) -> DataFrame:
+    """Finds with their item's words. A passage that many documents share meets them in several tasks."""
+    salted = items.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return beside.withColumn("salt", F.pmod(F.xxhash64("doc", "start"), F.lit(SALTS)).cast("int")).join(salted, ["item", "salt"])
+
+
+def _compare(beside: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """Positions of each suspected document that an item's windows really cover."""
     size = F.least(F.lit(n), F.size("item_words"))
     covered = F.filter(
         F.sequence(F.lit(0), F.size("item_words") - size),
         lambda w: F.slice("there", w + 1, size) == F.slice("item_words", w + 1, size),
     )
     places = F.flatten(F.transform("covered", lambda w: F.sequence(F.col("start") + w, F.col("start") + w + size - 1)))
-    return joined.withColumn("covered", covered).where(F.size("covered") > 0).select("doc_id", "text_key", "item_id", F.array_distinct(places).alias("places"))
+    found = _with_items(beside, items).withColumn("covered", covered).where(F.size("covered") > 0)
+    return found.select("doc", "text_key", "item_id", F.array_distinct(places).alias("places"))
+
+
+def _resemble(beside: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """(doc, text_key, item_id) where most words of an item's window stand about where they should."""
+    size = F.least(F.lit(n), F.size("item_words"))
+
+    def resembles(w: Column) -> Column:
+        wanted = F.array_distinct(F.slice("item_words", w + 1, size))
+        around = F.slice("there", w + 1, size + 2 * SLACK + 1)
+        return F.size(F.array_intersect(wanted, around)) >= F.size(wanted) * NEAR_SHARE
 
+    alike = F.exists(F.sequence(F.lit(0), F.size("item_words") - size), resembles)
+    return _with_items(beside, items).where(alike).select("doc", "text_key", "item_id").distinct()
 
-def _count_hits(full: DataFrame, hits: DataFrame) -> DataFrame:
-    found = hits.groupBy("doc_id", "text_key").agg(
+
+def _count_hits(full: DataFrame, hits: DataFrame, *keep: str) -> DataFrame:
+    found = hits.groupBy("doc", "text_key").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
     )
-    counted = full.select("doc_id", "text_key", F.size(words_of("text")).cast("long").alias("n_words"))
-    same = counted["doc_id"].eqNullSafe(found["doc_id"]) & (counted["text_key"] == found["text_key"])
-    return counted.join(found, same, "left").select(
-        counted["doc_id"],
-        counted["text_key"],
+    counted = full.select("doc_id", "doc", "text_key", F.size(words_of("text")).cast("long").alias("n_words"))
+    return counted.join(found, ["doc", "text_key"], "left").select(
+        *keep,
+        "doc_id",
+        "text_key",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -156,8 +198,8 @@ def is_contaminated() -> Column:
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which documents repeat benchmark passages, how many of their words, and from which items?"""
-    found = find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    """Which documents repeat benchmark passages, how many of their words, from which items, and which others come near?"""
+    found = find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), near=True)
     return found.select(
         "doc_id",
         "n_words",
@@ -165,4 +207,5 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
+        F.array_join("near_ids", ",").alias("near_items"),
     )
