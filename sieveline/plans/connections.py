@@ -8,7 +8,7 @@ returns a DataFrame. Sources are the files a record came from: ``train_full``,
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveline.functions.columns import all_not_null, binary_class, positive_label
@@ -64,16 +64,20 @@ def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return net.select("conn_id", "class", binary_class("class").alias("binary_class"))
 
 
+def canonical_class() -> Column:
+    """The stored class without case, outer white space and one trailing full stop."""
+    return F.regexp_replace(F.regexp_replace(F.lower(F.col("class")), r"(?U)^\s+|\s+$", ""), r"\.$", "")
+
+
 def class_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored class spelling: rows, binary class, canonical form and whether it only looks normal."""
     net = load_netconn(spark, data_dir)
     counts = net.groupBy("class").agg(F.count(F.lit(1)).alias("rows"))
-    canonical = F.regexp_replace(F.regexp_replace(F.lower(F.col("class")), r"(?U)^\s+|\s+$", ""), r"\.$", "")
     out = counts.select(
         "class",
         "rows",
         binary_class("class").alias("binary_class"),
-        canonical.alias("canonical"),
+        canonical_class().alias("canonical"),
     )
     return out.withColumn(
         "suspect", F.coalesce((F.col("canonical") == "normal") & (F.col("binary_class") == "attack"), F.lit(False))
