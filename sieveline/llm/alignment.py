@@ -3,7 +3,8 @@
 1. Texts are encoded by both vocabularies. Where tokens of both end at one byte, a link
    joins the two. The pairs of ids linked within ``tx.SLICE_BYTES`` of text are counted and
    sorted there, by the second vocabulary's id first: a run. Runs are written to the shared
-   folder with Zstandard, and a document's links in them are places in the run's pairs.
+   folder, and a document's links in them are places in the run's pairs. The links are most
+   of a run, so they stay compressed until its totals are known: readers hold many runs at once.
 2. Counts of all runs are dealt out by pair and merged. Sorted by the second id, the pairs
    of one id stand together, which gives its highest count.
 3. Totals go back to the runs that hold the pair, and from there to each document.
@@ -33,6 +34,8 @@ from sieveline.session import fresh_dir, read_table, shared_dir
 
 SPREAD = 16
 KNOWN_WORDS = 400_000  # words whose alignment a task remembers; beyond it starts afresh
+KNOWN_BYTES = 64_000_000  # the same for the bytes of these words and of their groups
+LEARNED_AT_ONCE = 4096  # the encoders' results take a hundred times the memory of the words
 SPACE = "\u2581"  # stands for a space in pieces
 WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 SIDE = 32  # a pair is the second vocabulary's id in the high bits and the first one's in the low ones
@@ -74,6 +77,7 @@ class TokenPair:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0  # bytes of the known words and their groups
         self.groups: list[bytes] = []
         self.sizes = np.zeros((0, 3), np.int64)  # tokens of both sides and groups; -1 for a word that isn't given back
         self.pairs = np.zeros(0, np.int64)  # those of a word stand together
@@ -102,19 +106,21 @@ class TokenPair:
         n_groups = np.diff(np.append(0, np.cumsum(last_a))[bounds_a])
 
         self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
-        self.groups += [b"".join(named[lo:hi])[:-1] for lo, hi in pairwise(bounds)]
+        groups = [b"".join(named[lo:hi])[:-1] for lo, hi in pairwise(bounds)]
+        self.groups += groups
+        self.held += sum(map(len, whole)) + sum(map(len, groups))
         sizes = np.stack([np.where(given_back, np.diff(bounds_a), -1), np.diff(bounds_b), n_groups], 1)
         self.sizes = np.concatenate([self.sizes, sizes])
         self.pairs = np.concatenate([self.pairs, b[last_b] << SIDE | a[last_a]])
 
     def align(self, texts: list[str]) -> tuple[list[tuple], np.ndarray]:
         """Each text's (n_a, n_b, n_groups, digest of its groups), and the linked pairs of all texts in order."""
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS or self.held > KNOWN_BYTES:
             self.forget()
         split = [WORD_END.split(t) if t else [] for t in texts]
-        fresh = set(chain.from_iterable(split)).difference(self.known)
-        if fresh:
-            self.learn(list(fresh))
+        fresh = list(set(chain.from_iterable(split)).difference(self.known))
+        for lo in range(0, len(fresh), LEARNED_AT_ONCE):
+            self.learn(fresh[lo : lo + LEARNED_AT_ONCE])
         found, linked = [], []
         for words in split:
             at = list(map(self.known.__getitem__, words))
@@ -148,13 +154,17 @@ def write_runs(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, pat
                 found, linked = tokens.align(texts[lo:hi].to_pylist())
                 pairs, links, counts = np.unique(linked, return_inverse=True, return_counts=True)
                 documents = pa.StructArray.from_arrays([batch.column(0)[lo:hi], *map(pa.array, zip(*found))], ["doc_id", *names])
-                arrays = [pa.array([number], pa.int64()), _one_list(documents), pa.array([links.astype("<u4").tobytes()]), _one_list(pa.array(pairs)), _one_list(pa.array(counts))]
+                arrays = [pa.array([number], pa.int64()), _one_list(documents), pa.array([_squeezed(links)]), _one_list(pa.array(pairs)), _one_list(pa.array(counts))]
                 yield pa.RecordBatch.from_arrays(arrays, names=["run", "documents", "links", "pairs", "counts"])
                 number += 1
 
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, RUNS).write.option("compression", "zstd").parquet(path)
 
 
+def _squeezed(links: np.ndarray) -> bytes:
+    return pa.compress(links.astype("<u4").tobytes(), codec="zstd", asbytes=True)
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -184,10 +194,11 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -
     write_runs(docs, byte_vocabulary, piece_vocabulary, path)
     runs = spark.read.schema(RUNS).parquet(path)
 
+    # the copies are far larger than Spark's estimate of them, so they are never broadcast
     held = runs.select("run", F.posexplode("pairs").alias("at", "pair")).withColumn("copy", F.pmod(F.xxhash64("run"), F.lit(SPREAD)).cast("int"))
     copies = pair_totals(runs).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     # a run has no more pairs than its slice of text has tokens
-    back = held.join(copies, ["pair", "copy"]).groupBy("run").agg(F.collect_list(F.struct("at", "total", "best")).alias("totals"))
+    back = held.join(copies.hint("merge"), ["pair", "copy"]).groupBy("run").agg(F.collect_list(F.struct("at", "total", "best")).alias("totals"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,9 +210,9 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -
                     at, total, best = (c.to_numpy(zero_copy_only=False) for c in totals.values.flatten())
                     values = np.empty((2, len(at)), np.int64)
                     values[:, at] = best, total
-                linked = values[:, np.frombuffer(links.as_py(), "<u4")]
-                sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(linked, 1)], 1)
                 bounds = np.append(0, np.cumsum(columns["n_groups"].to_numpy()))
+                linked = values[:, np.frombuffer(pa.decompress(links.as_buffer(), 4 * int(bounds[-1]), "zstd"), "<u4")]
+                sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(linked, 1)], 1)
                 n_best, count_sum = np.diff(sums[:, bounds])
                 # tokens are never empty, so one pair of them ends at the end of each group
                 arrays = [columns[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "n_groups")]

@@ -11,8 +11,8 @@ from collections import Counter, defaultdict
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from sieveline.llm import text as tx
-from sieveline.llm.alignment import align_tokens
+from sieveline.llm import alignment, text as tx
+from sieveline.llm.alignment import RUNS, align_tokens, write_runs
 from sieveline.llm.token_counts import byte_letters
 
 BYTES, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -68,3 +68,19 @@ def test_alignment(spark, monkeypatch):
     got = sorted(tuple(r)[1:] for r in align_tokens(docs, BYTES, PIECES).collect())
     assert got == sorted(plain_alignment(texts))
     assert align_tokens(docs.limit(0), BYTES, PIECES).count() == 0
+
+
+def test_links_stay_compressed_in_runs(spark, tmp_path):
+    # made-up text that repeats, so that its links are far more than its pairs
+    docs = spark.createDataFrame([(i, "one word and another " * 500) for i in range(20)], "doc_id long, text string")
+    write_runs(docs.coalesce(1), BYTES, PIECES, str(tmp_path / "runs"))
+    run = spark.read.schema(RUNS).parquet(str(tmp_path / "runs")).first()
+    assert 10 * len(run["links"]) < 4 * sum(d["n_groups"] for d in run["documents"])
+
+
+def test_known_words_are_bounded_by_their_bytes(monkeypatch):
+    monkeypatch.setattr(alignment, "KNOWN_BYTES", 1000)
+    tokens = alignment.TokenPair(BYTES, PIECES)
+    tokens.align(["x" * 5000])
+    tokens.align(["short"])
+    assert list(tokens.known) == ["short"]
