@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sieveline.operators.blocks import block_sums, pack
+from sieveline.operators import blocks
+from sieveline.operators.blocks import block_sums, held_blocks, pack
 from sieveline.operators.models import fit_linear_svm
 from sieveline.plans import files
 
@@ -46,3 +47,16 @@ def test_result_logs_only_grow(spark, tmp_path):
     after = run(first + second)
     assert before.items() <= after.items()
     assert "".join(text for p, text in after.items() if p not in before).splitlines() == second
+
+
+def test_a_pass_starts_no_more_tasks_than_its_rows_are_worth(spark, monkeypatch):
+    rows = _rows(spark)
+    with held_blocks(rows, ["label", "a"]) as held:
+        assert held.partitions == 1 == held.frame.rdd.getNumPartitions()
+        assert list(block_sums(held, ["a"], lambda x: x.sum(0), 1)) == [499500 / 8]
+    monkeypatch.setattr(blocks, "TASK_BYTES", 2000)
+    with held_blocks(rows, ["label", "a"]) as held:
+        assert held.partitions == 8
+        found = held.frame.select(F.spark_partition_id().alias("task"), "part").distinct().collect()
+        assert {r["task"] for r in found} == set(range(8)) and len(found) == 23
+        assert list(block_sums(held, ["a"], lambda x: x.sum(0), 1)) == [499500 / 8]
