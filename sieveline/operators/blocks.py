@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Vectors that one node of the summing tree, or the driver, adds up.
 SUM_WIDTH = 256
+# Bytes of vectors that the driver takes from one pass, unless a single one is larger.
+DRIVER_BYTES = 2_000_000
 # Packed rows that are worth a task of their own.
 TASK_BYTES = 16_000_000
 _SUMS = "part long, v binary"
@@ -103,7 +105,7 @@ def block_sums(
 
     ``kernel`` returns a vector of ``size`` partial sums. Each task adds up its blocks; the
     tasks' vectors are then added in a tree whose nodes take up to ``width`` of them, until
-    the driver has at most ``width`` left to add.
+    the driver has at most ``width`` and ``DRIVER_BYTES`` left to add.
     """
     at, stored = [blocks.columns.index(c) for c in columns], len(blocks.columns)
 
@@ -117,7 +119,7 @@ def block_sums(
         yield pa.RecordBatch.from_arrays(arrays, names=["part", "v"])
 
     partial, parts = blocks.frame.select("block").mapInArrow(per_partition, _SUMS), blocks.partitions
-    most = width
+    most = max(1, min(width, DRIVER_BYTES // (8 * max(size, 1))))
     while parts > most:
         taken = min(width, math.ceil(parts / most))
         partial = partial.groupBy(F.floor(F.col("part") / taken)).applyInArrow(_node(taken, size), _SUMS)

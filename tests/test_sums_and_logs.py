@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sieveline.operators import blocks
@@ -60,3 +61,12 @@ def test_a_pass_starts_no_more_tasks_than_its_rows_are_worth(spark, monkeypatch)
         found = held.frame.select(F.spark_partition_id().alias("task"), "part").distinct().collect()
         assert {r["task"] for r in found} == set(range(8)) and len(found) == 23
         assert list(block_sums(held, ["a"], lambda x: x.sum(0), 1)) == [499500 / 8]
+
+
+def test_the_driver_takes_few_large_vectors(spark, monkeypatch):
+    packed, taken = pack(_rows(spark), ["a"]), []
+    add = blocks._in_order
+    monkeypatch.setattr(blocks, "DRIVER_BYTES", 5 * 8 * 1000)
+    monkeypatch.setattr(blocks, "_in_order", lambda vectors, size: add(taken.append(list(vectors)) or taken[-1], size))
+    assert list(block_sums(packed, ["a"], lambda x: np.full(1000, x.sum()), 1000)) == [499500 / 8] * 1000
+    assert len(taken[-1]) == 5
