@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sieveline.operators import quantiles
-from sieveline.operators.metrics import binned_roc_area, curve_areas, curve_points
+from sieveline.operators import quantiles, running
+from sieveline.operators.metrics import binned_roc_area, curve_areas, curve_points, threshold_table
 from sieveline.operators.running import running_totals
 
 
@@ -133,6 +133,20 @@ def test_running_totals_match_window(spark):
     assert joined.where(F.col("cum_v") != F.col("ref")).count() == 0
 
 
+@pytest.mark.parametrize("inline", [0, 100_000])
+def test_group_totals_need_no_meeting_of_a_groups_rows(spark, monkeypatch, inline):
+    monkeypatch.setattr(running, "INLINE_OFFSETS", inline)
+    rows = [("x" if i % 10 else None, i, i % 7) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = running_totals(df, ["g"], [F.col("o").asc()], ["v"], num_partitions=7, total_prefix="total_")
+    whole = {g: sum(v for h, _, v in rows if h == g) for g in ("x", None)}
+    assert {(r["g"], r["total_v"]) for r in got.collect()} == set(whole.items())
+    # thresholds are dealt out by group and slice, never by group alone
+    points = threshold_table(df.withColumn("label", F.lit(1.0)), ["g"], "o")
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert inline == 0 or "Join" not in plan
+
+
 def test_areas_do_not_depend_on_partitioning(spark):
     rnd = random.Random(21)
     pairs = [(round(rnd.random(), 2), 1 if rnd.random() < 0.3 else 0) for _ in range(3000)]
