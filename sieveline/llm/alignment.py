@@ -35,7 +35,7 @@ from sieveline.session import fresh_dir, read_table, shared_dir
 SPREAD = 16
 KNOWN_WORDS = 400_000  # words whose alignment a task remembers; beyond it starts afresh
 KNOWN_BYTES = 64_000_000  # the same for the bytes of these words and of their groups
-LEARNED_AT_ONCE = 4096  # the encoders' results take a hundred times the memory of the words
+LEARNED_AT_ONCE = 20_000  # the encoders' results take a hundred times the memory of the words
 SPACE = "\u2581"  # stands for a space in pieces
 WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 SIDE = 32  # a pair is the second vocabulary's id in the high bits and the first one's in the low ones
