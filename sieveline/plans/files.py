@@ -83,17 +83,18 @@ def quarantine_lines(store: ResultStore, lines: DataFrame, layout: Layout, tag:
 def prepared_connection_lines(
     spark: SparkSession, data_dir: str, train_source: str, test_source: str, store: ResultStore | None = None
 ) -> PreparedSet:
-    """Parse both files, leave out malformed lines (quarantined when a store is given) and prepare on train."""
+    """Parse both files, leave out malformed lines (quarantined when a store is given) and prepare on train.
+
+    The parsed rows are landed once; every fitting pass then reads typed columns.
+    """
     layout = connection_layout(spark, data_dir)
     lines = read_table(spark, data_dir, "netconn_lines").where(F.col("source").isin(train_source, test_source))
-    parsed = parse_lines(well_formed(lines, layout), layout)
+    tag = f"{train_source}__{test_source}"
     if store is not None:
-        tag = f"{train_source}__{test_source}"
         quarantine_lines(store, lines, layout, tag)
-        # land the parsed rows once; every fitting pass then reads typed columns
-        landed = fresh_dir(f"{store.root}/parsed/{tag}")
-        parsed.write.parquet(landed)
-        parsed = spark.read.parquet(landed)
+    landed = fresh_dir(f"{store.root if store else results_store(spark, data_dir).root}/parsed/{tag}")
+    parse_lines(well_formed(lines, layout), layout).write.parquet(landed)
+    parsed = spark.read.parquet(landed)
     src = F.col("source")
     return prepare_connections(
         parsed, src == train_source, src == test_source, "line_id", features=layout.features

@@ -85,6 +85,14 @@ def line_problem(layout: Layout, line_col: str = "line") -> Column:
     )
 
 
+def is_well_formed(layout: Layout, line_col: str = "line") -> Column:
+    """True for lines without a ``line_problem``, by one pattern for the whole line."""
+    numeric = set(layout.numeric_positions)
+    fields = [r"-?+[0-9]++(?:\.[0-9]*+)?+" if pos in numeric else "[^,]*+" for pos in range(1, layout.width + 1)]
+    line = F.col(line_col)
+    return F.coalesce((line != "") & line.rlike("^" + ",".join(fields) + r"\z"), F.lit(False))
+
+
 def malformed_lines(
     lines: DataFrame,
     layout: Layout,
@@ -102,9 +110,11 @@ def malformed_lines(
     ]
     if keep_text:
         cols.append(F.col(line_col))
-    return with_fields(lines, line_col).select(*cols).where(F.col("problem").isNotNull())
+    # only lines that fail the whole pattern are looked at field by field
+    bad = lines.where(~is_well_formed(layout, line_col))
+    return with_fields(bad, line_col).select(*cols).where(F.col("problem").isNotNull())
 
 
 def well_formed(lines: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
     """Only the lines that pass validation (a filter, no join against the report)."""
-    return with_fields(lines, line_col).where(line_problem(layout, line_col).isNull())
+    return lines.where(is_well_formed(layout, line_col))

@@ -58,3 +58,8 @@ def test_weights_by_k_cover_the_selected_features(spark, small_dir):
         assert [r["position"] for r in rs] == sorted(r["position"] for r in rs)
     four = {r["feature"] for r in by[("svm", 4)]}
     assert four <= {r["feature"] for r in by[("svm", 6)]}
+
+
+def test_lines_are_parsed_once_for_all_fitting_passes(spark, small_dir):
+    prepared = files.prepared_connection_lines(spark, small_dir, "train_full", "test_full")
+    assert prepared.frame.inputFiles() and all("/parsed/" in path for path in prepared.frame.inputFiles())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sieveline.sources.descriptor import Layout, descriptor_schema
-from sieveline.sources.lines import malformed_lines, parse_lines, well_formed
+from sieveline.sources.lines import is_well_formed, line_problem, malformed_lines, parse_lines, well_formed, with_fields
 
 
 def _specs(spark):
@@ -69,3 +69,13 @@ def test_malformed_lines(spark):
     }
     kept = {r["line_id"] for r in well_formed(_lines(spark), layout).select("line_id").collect()}
     assert kept == {4, 6}
+
+
+def test_one_pattern_finds_the_lines_without_a_problem(spark):
+    layout = Layout.from_specs(_specs(spark), "kdd")
+    # made-up lines with line breaks, signs and points in odd places
+    texts = ["1,b,0,normal,3\n", "1,b\n,0,,3", "-1.,,0.5,normal,-0", "--1,b,0,x,3", "1,b,0,x,.5", ",,,,", "1,b,0,x,", "1,b,0,x,3,", None]
+    lines = _lines(spark).unionByName(spark.createDataFrame([(10 + i, "a", t) for i, t in enumerate(texts)], "line_id long, source string, line string"))
+    checked = with_fields(lines).select(is_well_formed(layout).alias("fits"), line_problem(layout).isNull().alias("sound")).collect()
+    assert [r["fits"] for r in checked] == [r["sound"] for r in checked]
+    assert sum(r["fits"] for r in checked) == 4
