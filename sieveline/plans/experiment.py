@@ -12,7 +12,7 @@ per-class sums. All (model, k) scores are evaluated in one grouped pass.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,7 @@ from sieveline.operators.models import (
     weighted_views,
 )
 from sieveline.plans.prepare import PreparedSet
+from sieveline.session import start_job
 from sieveline.sources.fit_ledger import FitLedger
 
 MODELS = ("svm", "logistic", "bayes")
@@ -76,10 +77,10 @@ class SweepModels:
 def fit_each_model(
     prepared: PreparedSet, wanted: Mapping[str, Sequence[int]], with_chi: bool = True, ledgers: Callable[[str], FitLedger] | None = None
 ) -> Iterator[tuple[str, SweepModels]]:
-    """Rank once, then fit one model after the other for its k values, so each can be used before the next is fitted.
+    """Rank once, then fit every model for its k values; each is handed over when it is ready, in the order of bayes, svm, logistic.
 
-    All k of a model share its passes over the train rows. ``ledgers`` names the ledger in
-    which a model's fit notes its steps.
+    All k of a model share its passes over the train rows, and the SVM and the logistic model
+    are fitted at the same time. ``ledgers`` names the ledger in which a model's fit notes its steps.
     """
     every = list(dict.fromkeys(int(k) for ks in wanted.values() for k in ks))
     train = prepared.train().select("label", *prepared.features).persist(StorageLevel.MEMORY_AND_DISK)
@@ -87,18 +88,23 @@ def fit_each_model(
         fitted = SweepModels(feature_sets(prepared, every, with_chi, train), {}, {}, None)
         if "bayes" in wanted:
             fitted.bayes = naive_bayes_sums(train, prepared.features)
-            yield "bayes", fitted
         if {"svm", "logistic"}.isdisjoint(wanted):
+            yield "bayes", fitted
             return
         compact = distinct_rows(train, ["label", *prepared.features])
-        with held_blocks(compact, ["label", *prepared.features, "weight"]) as blocks:
+        with held_blocks(compact, ["label", *prepared.features, "weight"]) as blocks, ThreadPoolExecutor(2) as pool:
             n = block_sums(blocks, ["weight"], lambda x: np.array([x.sum(), len(x)]), 2)
             fitted.rows, fitted.distinct_rows = int(n[0]), int(n[1])
+            fits = {}
             for model, fit in (("svm", fit_linear_svm), ("logistic", fit_logistic)):
                 if model in wanted:
                     own = {s: list(s) for s in dict.fromkeys(fitted.sets[k] for k in wanted[model])}
-                    setattr(fitted, model, fit(blocks, own, views=weighted_views(own), ledger=ledgers and ledgers(model)))
-                    yield model, fitted
+                    fits[model] = start_job(train.sparkSession, pool, fit, blocks, own, views=weighted_views(own), ledger=ledgers and ledgers(model))
+            if "bayes" in wanted:
+                yield "bayes", fitted
+            for model, fit in fits.items():
+                setattr(fitted, model, fit.result())
+                yield model, fitted
     finally:
         train.unpersist()
 

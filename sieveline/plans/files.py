@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from sieveline.plans.prepare import (
     prepare_connections,
     prepare_split_banknotes,
 )
-from sieveline.session import fresh_dir, job_dir, read_table, stream_dir, table_path
+from sieveline.session import fresh_dir, job_dir, read_table, shared_dir, start_job, stream_dir, table_path
 from sieveline.sources.descriptor import Layout, descriptor_schema as build_descriptor_schema
 from sieveline.sources.fit_ledger import FitLedger
 from sieveline.sources.lines import malformed_lines, parse_lines, well_formed
@@ -36,6 +37,7 @@ from sieveline.sources.results_table import ResultStore
 CONNECTIONS = "kdd"
 BANKNOTES = "banknote"
 DEFAULT_KS = tuple(range(4, 41, 2))
+RUNS_AT_ONCE = 4
 
 
 def connection_layout(spark: SparkSession, data_dir: str) -> Layout:
@@ -218,12 +220,14 @@ def banknote_random_split_sweep(spark: SparkSession, data_dir: str, ks: Sequence
     The split is written once; a restart reads it again and adds only missing results.
     """
     store = results_store(spark, data_dir)
-    prep = prepare_split_banknotes(_random_banknote_split(spark, data_dir, store.root))
-    key = f"{BANKNOTES}:random"
-    found = _run_sweep(store, key, lambda: prep, ks, True, (BANKNOTES, "random_train", "random_test"))
+    with ThreadPoolExecutor(1) as pool:
+        keyed = start_job(spark, pool, banknote_experiment, spark, data_dir, ks)
+        prep = prepare_split_banknotes(_random_banknote_split(spark, data_dir, store.root))
+        key = f"{BANKNOTES}:random"
+        found = _run_sweep(store, key, lambda: prep, ks, True, (BANKNOTES, "random_train", "random_test"))
     chosen = spark.createDataFrame([(k, list(s)) for k, s in feature_sets(prep, ks).items()], "k int, features array<string>")
     sides = prep.frame.agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test")).first()
-    keyed = banknote_experiment(spark, data_dir, ks).select("model", "k", F.col("auroc").alias("keyed_auroc"), F.col("aupr").alias("keyed_aupr"))
+    keyed = keyed.result().select("model", "k", F.col("auroc").alias("keyed_auroc"), F.col("aupr").alias("keyed_aupr"))
     return found.join(chosen, "k").join(keyed, ["model", "k"]).select(
         "model",
         "k",
@@ -242,15 +246,19 @@ def configured_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every experiment listed in ``sweep_runs`` and return all rows tagged with their run."""
     # the run list is configuration: a handful of rows
     runs = read_table(spark, data_dir, "sweep_runs").orderBy("run_id").collect()
-    parts = []
-    for r in runs:
+
+    def rows_of(r) -> DataFrame:
         ks = list(range(int(r["k_from"]), int(r["k_to"]) + 1, max(1, int(r["k_step"]))))
         key = f"run:{r['run_id']}"
         if r["dataset"] == BANKNOTES:
             rows = banknote_experiment(spark, data_dir, ks, bool(r["with_chi"]), key)
         else:
             rows = connection_sweep(spark, data_dir, r["train_source"], r["test_source"], ks, bool(r["with_chi"]), key)
-        parts.append(rows.select(F.lit(int(r["run_id"])).alias("run_id"), "model", "k", "auroc", "aupr", "accuracy"))
+        return rows.select(F.lit(int(r["run_id"])).alias("run_id"), "model", "k", "auroc", "aupr", "accuracy")
+
+    shared_dir(spark)  # settled before the runs look for it
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        parts = [run.result() for run in [start_job(spark, pool, rows_of, r) for r in runs]]
     if not parts:
         return spark.createDataFrame([], "run_id int, model string, k int, auroc double, aupr double, accuracy double")
     out = parts[0]

@@ -11,6 +11,7 @@ are added later follow, and written lines are never rewritten.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,9 @@ LOG_SCHEMA = "run_key string, line_id bigint, log_file string, line string"
 
 
 class ResultStore:
+    # Spark's writers share one temporary folder per table, so runs of one session take turns
+    _writing = threading.RLock()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -51,21 +55,21 @@ class ResultStore:
 
     def append(self, run_key: str, rows: DataFrame) -> None:
         """Commit result rows (model, k, auroc, aupr, accuracy) of a run."""
-        out = rows.select(
-            F.lit(run_key).alias("run_key"),
-            "model",
-            F.col("k").cast("int").alias("k"),
-            "auroc",
-            "aupr",
-            "accuracy",
-        )
-        out.write.mode("append").partitionBy("model").parquet(self.results_path)
+        # one row per (model, k): computed first, so that no other run waits for it
+        found = [(run_key, *r) for r in rows.select("model", F.col("k").cast("int"), "auroc", "aupr", "accuracy").collect()]
+        with self._writing:
+            out = self.spark.createDataFrame(found, RESULT_SCHEMA).coalesce(1)
+            out.write.mode("append").partitionBy("model").parquet(self.results_path)
 
     def logs(self) -> DataFrame:
         return self._read(self.logs_path, LOG_SCHEMA)
 
     def append_logs(self, run_key: str, dataset: str, train: str, test: str, models: Iterable[str]) -> None:
         """Append the run's k values that each model's log doesn't hold yet, after a header unless the log ends with this run."""
+        with self._writing:
+            self._append_new_lines(run_key, dataset, train, test, models)
+
+    def _append_new_lines(self, run_key: str, dataset: str, train: str, test: str, models: Iterable[str]) -> None:
         logs = self.logs()
         # one row per logged (model, k) of one run: bounded by the run's configuration
         k = F.regexp_extract("line", "^chiSqNum: ([0-9]+) ", 1)

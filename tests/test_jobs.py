@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
@@ -63,3 +64,16 @@ def test_weights_by_k_cover_the_selected_features(spark, small_dir):
 def test_lines_are_parsed_once_for_all_fitting_passes(spark, small_dir):
     prepared = files.prepared_connection_lines(spark, small_dir, "train_full", "test_full")
     assert prepared.frame.inputFiles() and all("/parsed/" in path for path in prepared.frame.inputFiles())
+
+
+def test_configured_runs_go_on_at_the_same_time(spark, small_dir, monkeypatch):
+    runs = spark.createDataFrame([(i, "banknote", True, 2, 2, 1) for i in (1, 2)], "run_id int, dataset string, with_chi boolean, k_from int, k_to int, k_step int")
+    both = threading.Barrier(2, timeout=60)
+
+    def experiment(spark, data_dir, ks, with_chi, key):
+        both.wait()  # passes only when the other run has started too
+        return spark.createDataFrame([("svm", ks[0], 0.5, 0.5, 0.5)], "model string, k int, auroc double, aupr double, accuracy double")
+
+    monkeypatch.setattr(files, "read_table", lambda *args: runs)
+    monkeypatch.setattr(files, "banknote_experiment", experiment)
+    assert sorted(r["run_id"] for r in files.configured_sweeps(spark, small_dir).collect()) == [1, 2]
