@@ -32,8 +32,9 @@ RANK_BITS = 512
 BLOCK_TOKENS = 500_000
 KNOWN_WORDS = 400_000  # words whose ids a task remembers; beyond it starts afresh
 
-# marks between a letter and white space are a word of their own to the vocabulary
-LAST_MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?=\s|$)")
+# marks between a letter and white space are a word of their own to the vocabulary;
+# the pattern starts with a mark, so that the search skips all other characters quickly
+LAST_MARKS = re.compile(rb"[!-/:-@\[-`{-~](?<=[a-z].)[!-/:-@\[-`{-~]*(?!\S)")
 
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
 FILE_SCHEMA = f"part long, block long, n_tokens long, doc_ids array<long>, lengths array<long>, levels array<{LEVEL}>"
@@ -107,23 +108,26 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = dict(enumerate(byte_letters()))
+        self.codes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # lower case is the vocabulary's own first step; special tokens are matched before it
-        words = [(t if b"<|" in t else LAST_MARKS.sub(rb" \1", t.lower())).split() for t in texts]
+        words = [(t if b"<|" in t else LAST_MARKS.sub(rb" \g<0>", t.lower())).split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        fresh = list({w for ws in words for w in ws}.difference(self.known))
         other = []
-        for word in fresh:
+        for word in set().union(*words).difference(self.known):
             text = word.decode()
-            if text.isalpha() and text.islower() and max(text) < "\u0250":
-                tokens = self.model.tokenize(text if text.isascii() else word.decode("latin-1").translate(self.letters))
-                self.known[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            if word.isalpha() and word.islower():  # bytes: true of ASCII letters only
+                tokens = self.model.tokenize(text)
+            elif text.isalpha() and text.islower() and max(text) < "\u0250":
+                tokens = self.model.tokenize(word.decode("latin-1").translate(self.letters))
             else:
                 other.append((word, text))
+                continue
+            self.known[word] = b"".join([self.codes[t.id] for t in tokens])
         encoded = self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)
         self.known.update((word, np.array(e.ids, "<u4").tobytes()) for (word, _), e in zip(other, encoded))
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
@@ -190,7 +194,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 bounds = np.concatenate([[0], np.cumsum(row["lengths"])]).astype(int)
-                sums = [zlib.crc32(tokens_between(row["levels"], a, b).astype("<u4").tobytes()) for a, b in zip(bounds, bounds[1:])]
+                tokens = memoryview(tokens_between(row["levels"], 0, int(bounds[-1])).astype("<u4").tobytes())
+                sums = [zlib.crc32(tokens[4 * a : 4 * b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
                 n = len(sums)
                 columns = [[row["part"]] * n, [row["block"]] * n, row["doc_ids"], bounds[:-1], row["lengths"], sums]
                 names = ["part", "block", "doc_id", "offset", "n_tokens", "ids_crc32"]
