@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,7 +122,12 @@ def with_p_values(stats: DataFrame, features: Sequence[str]) -> list[dict]:
 
 def chi_square_scores(df: DataFrame, features: Sequence[str], label_col: str = "label") -> list[dict]:
     """Statistic, dof and p-value for each feature, as dictionaries in feature order."""
-    return with_p_values(chi_square_from_cells(contingency_cells(df, features, label_col)), features)
+    # totals and terms both read the cells, which would otherwise be counted twice
+    cells = contingency_cells(df, features, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return with_p_values(chi_square_from_cells(cells), features)
+    finally:
+        cells.unpersist()
 
 
 def scores_frame(spark: SparkSession, scores: list[dict]) -> DataFrame:

@@ -19,6 +19,8 @@ from sieveline.session import checkpoint
 
 # Categories per column whose codes travel inside the query; rarer ones are looked up by a join.
 FREQUENT_CODES = 20_000
+# A deviation keeps three running values, and Spark compiles an aggregate of up to 100 only; a wider one takes longer than two passes.
+COMPILED_DEVIATIONS = 30
 
 
 def category_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -154,9 +156,13 @@ def assemble(cols: Sequence[str]) -> Column:
 
 
 def fit_std(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Sample standard deviation of each column (one aggregate pass)."""
-    row = df.agg(*[F.stddev_samp(c).alias(c) for c in cols]).collect()[0]
-    return {c: row[c] for c in cols}
+    """Sample standard deviation of each column, ``COMPILED_DEVIATIONS`` columns a pass."""
+    out = {}
+    for i in range(0, len(cols), COMPILED_DEVIATIONS):
+        some = cols[i : i + COMPILED_DEVIATIONS]
+        row = df.agg(*[F.stddev_samp(c).alias(c) for c in some]).collect()[0]
+        out.update({c: row[c] for c in some})
+    return out
 
 
 def scale_by(cols: Sequence[str], divisors: dict[str, float | None]) -> list[Column]:

@@ -17,11 +17,11 @@ costs far more than the arithmetic.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +29,11 @@ from sieveline.functions.columns import dot
 from sieveline.operators.blocks import Blocks, block_sums, held_blocks
 from sieveline.sources.fit_ledger import FitLedger
 
-def _ordered_dot(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Row-wise dot product summed feature by feature, in feature order."""
-    out = np.zeros(x.shape[0])
-    for j in range(x.shape[1]):
-        out = out + x[:, j] * w[j]
+def _ordered_dot(columns: np.ndarray, w: Sequence[float]) -> np.ndarray:
+    """Each row's dot product with ``w``, summed feature by feature, in feature order; ``columns`` holds one feature a line."""
+    out = np.zeros(columns.shape[1])
+    for values, weight in zip(columns, w):
+        out += values * weight
     return out
 
 
@@ -443,39 +443,36 @@ def score_many(df: DataFrame, specs: Sequence[ScoreSpec], label_col: str = "labe
     columns = _union({i: s.features for i, s in enumerate(specs)})
     plan = [(s, _index(s.features, columns)) for s in specs]
 
-    def per_partition(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            x = pdf[columns].to_numpy(dtype=float)
-            y = pdf[label_col].to_numpy(dtype=float)
-            parts = []
+            label, *values = batch.columns
+            x = np.array([v.to_numpy(zero_copy_only=False) for v in values]).reshape(len(columns), n)
             for spec, idx in plan:
-                xk = x[:, idx]
+                xk = x[idx]
                 if spec.kind == "margin":
-                    score = _ordered_dot(xk, np.asarray(spec.params))
+                    score = _ordered_dot(xk, spec.params)
                     pred = (score > 0).astype(float)
                 elif spec.kind == "probability":
-                    z = _ordered_dot(xk, np.asarray(spec.params))
+                    z = _ordered_dot(xk, spec.params)
                     score = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
                     pred = (score > 0.5).astype(float)
                 else:
                     if np.any(xk < 0):
                         raise ValueError("Naive Bayes needs non-negative feature values")
                     p0, t0, p1, t1 = spec.params
-                    a0 = p0 + _ordered_dot(xk, np.asarray(t0))
-                    a1 = p1 + _ordered_dot(xk, np.asarray(t1))
+                    a0 = p0 + _ordered_dot(xk, t0)
+                    a1 = p1 + _ordered_dot(xk, t1)
                     pred = (a1 > a0).astype(float)
                     if spec.kind == "bayes_class":
                         score = pred
                     else:
                         score = 1.0 / (1.0 + np.exp(np.clip(a0 - a1, -700.0, 700.0)))
-                parts.append(
-                    pd.DataFrame(
-                        {"model": spec.model, "k": np.full(len(y), spec.k, dtype=np.int32), "label": y,
-                         "score": score, "prediction": pred}
-                    )
-                )
-            yield pd.concat(parts, ignore_index=True)
-
-    return df.select(label_col, *columns).mapInPandas(per_partition, SCORED_SCHEMA)
+                # a score that is no number is null
+                scored = [pa.repeat(spec.model, n), pa.repeat(pa.scalar(spec.k, pa.int32()), n), label]
+                scored += [pa.array(score, from_pandas=True), pa.array(pred)]
+                yield pa.RecordBatch.from_arrays(scored, names=["model", "k", "label", "score", "prediction"])
+
+    return df.select(*[F.col(c).cast("double").alias(c) for c in (label_col, *columns)]).mapInArrow(per_partition, SCORED_SCHEMA)

@@ -14,9 +14,8 @@ on (group, order) instead, so a big group is spread over many tasks:
 3. per-slice totals, a small table with at most one row per (group, slice),
    turned into offsets: the sum of all earlier slices of the same group;
 4. offsets added to the in-slice sums, giving the running sum over the whole
-   group. Up to ``INLINE_OFFSETS`` slices the offsets are applied as a literal
-   map (the table is size-checked before it is collected); beyond that they are
-   joined back.
+   group. Up to ``INLINE_OFFSETS`` slices the offsets are applied as literals, found
+   by slice number and then among the groups of that slice; beyond that they are joined back.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from sieveline.session import checkpoint
 
 _PID = "__slice"
-# Up to this many (group, slice) pairs the offsets travel as a literal map; beyond it, by a join.
+# Up to this many (group, slice) pairs the offsets travel as literals; beyond it, by a join.
 INLINE_OFFSETS = 100_000
 
 
@@ -66,15 +65,17 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = ranked.groupBy(*slice_keys).agg(*[F.sum(v).alias(f"__tot_{v}") for v in value_cols])
-    # at most one row per slice and group: size-checked before it is collected
-    if totals.limit(INLINE_OFFSETS + 1).count() <= INLINE_OFFSETS:
-        offsets, sums = _inline_offsets(totals.collect(), group_cols, value_cols)
-        return ranked.select(
+    local = ranked.select("*", *[F.sum(v).over(in_slice).alias(f"__loc_{v}") for v in value_cols])
+    # at most one row per slice and group
+    found = totals.limit(INLINE_OFFSETS + 1).collect()
+    if 0 < len(found) <= INLINE_OFFSETS:
+        # a column of its own, so that each row looks its sums up once
+        placed = local.withColumn("__sums", _inline_sums(found, group_cols, value_cols))
+        return placed.select(
             *df.columns,
-            *[(F.sum(v).over(in_slice) + offsets[v]).alias(f"{prefix}{v}") for v in value_cols],
-            *[sums[v].alias(f"{total_prefix}{v}") for v in value_cols if total_prefix is not None],
+            *[(F.col(f"__loc_{v}") + F.col(f"__sums.off_{v}")).alias(f"{prefix}{v}") for v in value_cols],
+            *[F.col(f"__sums.sum_{v}").alias(f"{total_prefix}{v}") for v in value_cols if total_prefix is not None],
         )
-    local = ranked.select("*", *[F.sum(v).over(in_slice).alias(f"__loc_{v}") for v in value_cols])
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     table = totals.select(
         *[F.col(k).alias(f"__o_{k}") for k in slice_keys],
@@ -101,28 +102,20 @@ def _slice_key_expr(cols: Sequence[str]) -> Column:
     return F.concat_ws("\x1f", *parts)
 
 
-def _inline_offsets(rows, group_cols: Sequence[str], value_cols: Sequence[str]) -> tuple[dict[str, Column], dict[str, Column]]:
-    """Per value column: the sum of all earlier slices of the row's group, and of all its slices, as map lookups."""
+def _inline_sums(rows, group_cols: Sequence[str], value_cols: Sequence[str]) -> Column:
+    """Per value column: the sum of all earlier slices of the row's group (``off_``), and of all its slices (``sum_``)."""
     by_group: dict[tuple, list] = {}
     for r in rows:
         by_group.setdefault(tuple(r[g] for g in group_cols), []).append(r)
-    earlier, whole = {v: {} for v in value_cols}, {v: {} for v in value_cols}
-    for g, slices in by_group.items():
-        running = {v: 0 for v in value_cols}
-        keys = []
-        for r in sorted(slices, key=lambda r: r[_PID]):
-            keys.append(_slice_key([*g, r[_PID]]))
+    slices: list[list[Column]] = [[] for _ in range(1 + max(r[_PID] for r in rows))]
+    for g, own in by_group.items():
+        whole = {v: sum(r[f"__tot_{v}"] or 0 for r in own) for v in value_cols}
+        running = dict.fromkeys(value_cols, 0)
+        for r in sorted(own, key=lambda r: r[_PID]):
+            sums = [F.lit(running[v]).cast("long").alias(f"off_{v}") for v in value_cols]
+            sums += [F.lit(whole[v]).cast("long").alias(f"sum_{v}") for v in value_cols]
+            slices[r[_PID]] += [F.lit(_slice_key(g)), F.struct(*sums)]
             for v in value_cols:
-                earlier[v][keys[-1]] = running[v]
                 running[v] += r[f"__tot_{v}"] or 0
-        for v in value_cols:
-            whole[v].update(dict.fromkeys(keys, running[v]))
-    key = _slice_key_expr([*group_cols, _PID])
-
-    def lookup(items: dict) -> Column:
-        if not items:
-            return F.lit(0)
-        found = F.create_map(*[x for k, value in items.items() for x in (F.lit(k), F.lit(value))])
-        return F.coalesce(F.try_element_at(found, key), F.lit(0))
-
-    return {v: lookup(earlier[v]) for v in value_cols}, {v: lookup(whole[v]) for v in value_cols}
+    groups = F.get(F.array(*[F.create_map(*s) if s else F.lit(None) for s in slices]), F.col(_PID))
+    return F.try_element_at(groups, _slice_key_expr(group_cols))

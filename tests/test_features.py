@@ -105,3 +105,18 @@ def test_chi_square_does_not_depend_on_partitioning(spark):
     for a, b in zip(one, many):
         assert (a["feature"], a["dof"], a["rows"]) == (b["feature"], b["dof"], b["rows"])
         assert a["statistic"] == pytest.approx(b["statistic"], rel=1e-12)
+
+
+def test_chi_square_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(600, numPartitions=3).selectExpr("id % 2 * 1.0D AS label", "id % 3 * 1.0D AS a", "id % 4 * 1.0D AS b")
+    scores = chi_square_scores(rows.mapInArrow(counted, rows.schema), ["a", "b"])
+    assert [s["distinct_values"] for s in scores] == [3, 4]
+    assert scores[0]["statistic"] == pytest.approx(0.0) and scores[1]["statistic"] == pytest.approx(600.0)
+    assert read.value == 600
