@@ -13,12 +13,13 @@ written again and only whole files count.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,11 +31,9 @@ from sieveline.session import fresh_dir, read_table, shared_dir
 END_ID = 2
 RANK_BITS = 512
 BLOCK_TOKENS = 500_000
-KNOWN_WORDS = 400_000  # words whose ids a task remembers; beyond it starts afresh
-
-# marks between a letter and white space are a word of their own to the vocabulary;
-# the pattern starts with a mark, so that the search skips all other characters quickly
-LAST_MARKS = re.compile(rb"[!-/:-@\[-`{-~](?<=[a-z].)[!-/:-@\[-`{-~]*(?!\S)")
+KNOWN_WORDS = 300_000  # beyond it, words that are not met again are forgotten
+TEXT_BYTES = 8_000_000  # encoded at once
+LAST_MARKS = r"([a-z])([!-/:-@\[-`{-~]+)$"
 
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
 FILE_SCHEMA = f"part long, block long, n_tokens long, doc_ids array<long>, lengths array<long>, levels array<{LEVEL}>"
@@ -97,40 +96,87 @@ class WordEncoder:
     """Encodes texts word by word, remembering each word's ids.
 
     The vocabulary drops white space and never joins what it separates, so a text's ids
-    are those of its words in order. Lower-case Latin words need none of its preparation
-    and go to its merges directly.
+    are those of its words in order. Each distinct word of a call is looked up once.
+    Lower-case Latin words need none of the vocabulary's preparation: many of them go to
+    its merges in one text.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
         self.letters = dict(enumerate(byte_letters()))
-        self.codes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+        tokens, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        column = pa.array(texts, pa.large_binary()).cast(pa.large_string())
         # lower case is the vocabulary's own first step; special tokens are matched before it
-        words = [(t if b"<|" in t else LAST_MARKS.sub(rb" \g<0>", t.lower())).split() for t in texts]
+        column = pc.if_else(pc.match_substring(column, "<|"), column, pc.ascii_lower(column))
+        return _list(_by_word(column, lambda words: _by_word(_marks_apart(words), self._codes)))
+
+    def _codes(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those not met for longest are forgotten first."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        other = []
-        for word in set().union(*words).difference(self.known):
+            self.known, self.older = {}, self.known
+        words, known, older = _list(words), self.known, self.older
+        new = [word for word in words if word not in known]
+        known.update((word, older[word]) for word in new if word in older)
+        self._learn([word for word in new if word not in known])
+        return pa.array([known[word] for word in words], pa.large_binary())
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, texts, other = [], [], []
+        for word in words:
             text = word.decode()
             if word.isalpha() and word.islower():  # bytes: true of ASCII letters only
-                tokens = self.model.tokenize(text)
+                texts.append(text)
             elif text.isalpha() and text.islower() and max(text) < "\u0250":
-                tokens = self.model.tokenize(word.decode("latin-1").translate(self.letters))
+                texts.append(word.decode("latin-1").translate(self.letters))
             else:
                 other.append((word, text))
                 continue
-            self.known[word] = b"".join([self.codes[t.id] for t in tokens])
+            plain.append(word)
+        joined = [" ".join(texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
+        ids = [np.array(e.ids, "<u4") for e in self.merges.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *ids])
+        ends, ids = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(plain, [0, *ends], ends, strict=False))
         encoded = self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)
         self.known.update((word, np.array(e.ids, "<u4").tobytes()) for (word, _), e in zip(other, encoded))
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+
+
+def _by_word(texts: pa.Array, codes_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The codes of texts, put together from those of their distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    placed = words.flatten().dictionary_encode()
+    codes = codes_of(placed.dictionary).take(placed.indices)
+    _, ends, data = codes.buffers()
+    ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
+
+
+def _marks_apart(words: pa.Array) -> pa.Array:
+    """Marks between a letter and white space are a word of their own to the vocabulary."""
+    return pc.if_else(pc.match_substring(words, "<|"), words, pc.replace_substring_regex(words, LAST_MARKS, r"\1 \2"))
+
+
+def _list(column: pa.Array) -> list[bytes]:
+    return column.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str, changed: int) -> WordEncoder:
+    """One encoder for all tasks of a worker, as long as the vocabulary stays as it is."""
+    return WordEncoder(path)
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_ID) -> None:
@@ -141,7 +187,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(vocabulary), TaskContext.get().partitionId()
+        encoder, part = _encoder(vocabulary, os.stat(vocabulary).st_mtime_ns), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         ids, codes, size, block = [], [], 0, 0
 
@@ -153,7 +199,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_
 
         for batch in batches:
             texts = tx.text_column(batch)
-            for lo, hi in tx.row_slices(texts):
+            for lo, hi in tx.row_slices(texts, TEXT_BYTES):
                 encoded = encoder.encode(texts[lo:hi].cast(pa.large_binary()).to_pylist())
                 for doc_id, code in zip(batch.column(0)[lo:hi].to_pylist(), encoded):
                     ids.append(doc_id)
