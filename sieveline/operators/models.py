@@ -431,6 +431,45 @@ def bayes_spec(model: str, k: int, nb: "NaiveBayesModel", posterior: bool = Fals
 SCORED_SCHEMA = "model string, k int, label double, score double, prediction double"
 
 
+def scoring_columns(specs: Sequence[ScoreSpec]) -> list[str]:
+    """Every feature that a spec reads."""
+    return _union({i: s.features for i, s in enumerate(specs)})
+
+
+def scored_batches(
+    batches: Iterator[pa.RecordBatch], specs: Sequence[ScoreSpec], columns: Sequence[str]
+) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """(number of the spec, labels, scores, predictions) for each batch of a label and ``columns``, and each spec."""
+    plan = [(s, _index(s.features, columns)) for s in specs]
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        label, *values = batch.columns
+        x = np.array([v.to_numpy(zero_copy_only=False) for v in values]).reshape(len(columns), n)
+        for i, (spec, idx) in enumerate(plan):
+            xk = x[idx]
+            if spec.kind == "margin":
+                score = _ordered_dot(xk, spec.params)
+                pred = (score > 0).astype(float)
+            elif spec.kind == "probability":
+                z = _ordered_dot(xk, spec.params)
+                score = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
+                pred = (score > 0.5).astype(float)
+            else:
+                if np.any(xk < 0):
+                    raise ValueError("Naive Bayes needs non-negative feature values")
+                p0, t0, p1, t1 = spec.params
+                a0 = p0 + _ordered_dot(xk, t0)
+                a1 = p1 + _ordered_dot(xk, t1)
+                pred = (a1 > a0).astype(float)
+                if spec.kind == "bayes_class":
+                    score = pred
+                else:
+                    score = 1.0 / (1.0 + np.exp(np.clip(a0 - a1, -700.0, 700.0)))
+            yield i, label, score, pred
+
+
 def score_many(df: DataFrame, specs: Sequence[ScoreSpec], label_col: str = "label") -> DataFrame:
     """(model, k, label, score, prediction) for every row of ``df`` and every spec.
 
@@ -440,39 +479,14 @@ def score_many(df: DataFrame, specs: Sequence[ScoreSpec], label_col: str = "labe
     feature value given to Naive Bayes is an error.
     """
     specs = list(specs)
-    columns = _union({i: s.features for i, s in enumerate(specs)})
-    plan = [(s, _index(s.features, columns)) for s in specs]
+    columns = scoring_columns(specs)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            label, *values = batch.columns
-            x = np.array([v.to_numpy(zero_copy_only=False) for v in values]).reshape(len(columns), n)
-            for spec, idx in plan:
-                xk = x[idx]
-                if spec.kind == "margin":
-                    score = _ordered_dot(xk, spec.params)
-                    pred = (score > 0).astype(float)
-                elif spec.kind == "probability":
-                    z = _ordered_dot(xk, spec.params)
-                    score = 1.0 / (1.0 + np.exp(-np.clip(z, -700.0, 700.0)))
-                    pred = (score > 0.5).astype(float)
-                else:
-                    if np.any(xk < 0):
-                        raise ValueError("Naive Bayes needs non-negative feature values")
-                    p0, t0, p1, t1 = spec.params
-                    a0 = p0 + _ordered_dot(xk, t0)
-                    a1 = p1 + _ordered_dot(xk, t1)
-                    pred = (a1 > a0).astype(float)
-                    if spec.kind == "bayes_class":
-                        score = pred
-                    else:
-                        score = 1.0 / (1.0 + np.exp(np.clip(a0 - a1, -700.0, 700.0)))
-                # a score that is no number is null
-                scored = [pa.repeat(spec.model, n), pa.repeat(pa.scalar(spec.k, pa.int32()), n), label]
-                scored += [pa.array(score, from_pandas=True), pa.array(pred)]
-                yield pa.RecordBatch.from_arrays(scored, names=["model", "k", "label", "score", "prediction"])
+        for i, label, score, pred in scored_batches(batches, specs, columns):
+            n = len(label)
+            # a score that is no number is null
+            scored = [pa.repeat(specs[i].model, n), pa.repeat(pa.scalar(specs[i].k, pa.int32()), n), label]
+            scored += [pa.array(score, from_pandas=True), pa.array(pred)]
+            yield pa.RecordBatch.from_arrays(scored, names=["model", "k", "label", "score", "prediction"])
 
     return df.select(*[F.col(c).cast("double").alias(c) for c in (label_col, *columns)]).mapInArrow(per_partition, SCORED_SCHEMA)

@@ -18,11 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sieveline.operators.blocks import block_sums, held_blocks
 from sieveline.operators.chisquare import chi_square_scores, select_top_k
-from sieveline.operators.metrics import curve_areas
+from sieveline.operators.model_areas import model_areas
 from sieveline.operators.models import (
     bayes_spec,
     distinct_rows,
@@ -32,7 +31,6 @@ from sieveline.operators.models import (
     ScoreSpec,
     logistic_spec,
     naive_bayes_sums,
-    score_many,
     svm_spec,
     weighted_views,
 )
@@ -47,8 +45,9 @@ def feature_sets(prepared: PreparedSet, ks: Sequence[int], with_chi: bool = True
     """Selected features per k, in descriptor order (all features without ranking)."""
     if not with_chi:
         return {k: tuple(prepared.features) for k in ks}
-    scores = chi_square_scores(train if train is not None else prepared.train(), prepared.features)
-    return {k: tuple(select_top_k(scores, k)) for k in ks}
+    if prepared.scores is None:
+        prepared.scores = chi_square_scores(train if train is not None else prepared.train(), prepared.features)
+    return {k: tuple(select_top_k(prepared.scores, k)) for k in ks}
 
 
 @dataclass
@@ -124,7 +123,7 @@ def sweep_by_model(
 ) -> Iterator[tuple[str, DataFrame]]:
     """Each model's rows (as in ``sweep``) as soon as it is fitted."""
     for model, fitted in fit_each_model(prepared, wanted, with_chi, ledgers):
-        yield model, evaluate(score_many(prepared.test(), fitted.specs(model, wanted[model])))
+        yield model, evaluate(prepared.test(), fitted.specs(model, wanted[model]))
 
 
 def sweep(
@@ -136,12 +135,9 @@ def sweep(
     """One row per (model, k): auroc, aupr and accuracy on the test rows."""
     ks = list(dict.fromkeys(int(k) for k in ks))
     fitted = fit_sweep_models(prepared, ks, with_chi, models)
-    return evaluate(score_many(prepared.test(), [spec for m in models for spec in fitted.specs(m, ks)]))
+    return evaluate(prepared.test(), [spec for m in models for spec in fitted.specs(m, ks)])
 
 
-def evaluate(scored: DataFrame) -> DataFrame:
-    """Exact ROC/PR areas and accuracy per (model, k) from (model, k, label, score, prediction) rows, read once."""
-    right = scored.withColumn("right", (F.col("prediction") == F.col("label")).cast("long"))
-    areas = curve_areas(right, ["model", "k"], summed=["right"])
-    accuracy = F.col("right") / (F.col("P") + F.col("N"))
-    return areas.select("model", F.col("k").cast("int").alias("k"), "auroc", "aupr", accuracy.alias("accuracy"))
+def evaluate(test: DataFrame, specs: Sequence[ScoreSpec]) -> DataFrame:
+    """Exact ROC/PR areas and accuracy of each model and k on the test rows."""
+    return test.sparkSession.createDataFrame(model_areas(test, specs), "model string, k int, auroc double, aupr double, accuracy double")

@@ -31,6 +31,7 @@ class PreparedSet:
     id_col: str
     codes: CategoryCodes | None = None
     divisors: dict[str, float | None] | None = None
+    scores: list[dict] | None = None  # chi-square scores of the train rows, once they are known
 
     def train(self) -> DataFrame:
         return self.frame.where(F.col("is_train"))
